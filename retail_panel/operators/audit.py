@@ -153,8 +153,10 @@ def holiday_reconciliation(train: DataFrame, stores: DataFrame, holidays: DataFr
                .unionByName(flagged_national.select("scope", "place", "date"))
                .groupBy("scope", "place").agg(F.count_distinct("date").alias("flagged_days")))
     calendar = cal.groupBy("scope", "place").agg(F.count(F.lit(1)).alias("calendar_days"))
-    return (calendar.join(flagged, ["scope", "place"], "left")
-            .select("scope", "place", "calendar_days",
+    # The national row has a null place, so the key match is null-safe.
+    on = (calendar["scope"] == flagged["scope"]) & calendar["place"].eqNullSafe(flagged["place"])
+    return (calendar.join(flagged, on, "left")
+            .select(calendar["scope"], calendar["place"], "calendar_days",
                     F.coalesce("flagged_days", F.lit(0)).cast("bigint").alias("flagged_days"))
             .withColumn("unmatched_days", F.col("calendar_days") - F.col("flagged_days")))
 
