@@ -11,7 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 #: Packages that hold reference SQL files.
-_PACKAGES = ("retail_panel.operators", "retail_panel.plans", "retail_panel.streaming")
+_PACKAGES = ("retail_panel.operators", "retail_panel.plans", "retail_panel.sources",
+             "retail_panel.streaming")
 
 
 def available() -> dict[str, str]:

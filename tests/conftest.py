@@ -56,3 +56,13 @@ def duck_small(small_dir):
 @pytest.fixture(scope="session")
 def duck_medium(medium_dir):
     return duck_for(medium_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)

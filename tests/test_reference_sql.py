@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retail_panel import sql_reference
-from retail_panel.plans import enrichment, reports
+from retail_panel.plans import enrichment, forecasting, loading, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 JOBS = {
@@ -14,6 +14,9 @@ JOBS = {
     "join_row_audit": enrichment.join_row_audit,
     "hierarchy_sales_averages": enrichment.hierarchy_sales_averages,
     "member_sales_averages": enrichment.member_sales_averages,
+    "train_ingest": loading.train_ingest,
+    "dimension_ingest": loading.dimension_ingest,
+    "train_restatement_merge": loading.train_restatement_merge,
     **{name: getattr(reports, name) for name in [
         "observed_holidays", "city_holiday_labels", "state_holiday_labels", "national_holiday_labels",
         "ranked_duplicates", "holiday_day_counts", "holiday_reconciliation", "scope_collisions",
@@ -49,3 +52,14 @@ def test_matches_reference_sql_medium(name, spark, medium_dir, duck_medium):
     df = JOBS[name](spark, medium_dir)
     assert_same_rows(spark_rows(df), duck_rows(duck_medium, sql_reference.sql_for(name)),
                      rel=1e-7, columns=df.columns)
+
+
+@pytest.mark.parametrize("name", sorted(sql_reference.available()))
+def test_matches_reference_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
+    df = JOBS[name](spark, odd_dir)
+    got, want = spark_rows(df), duck_rows(duck_odd, sql_reference.sql_for(name))
+    if name in TIED_ORDER:
+        drop = [df.columns.index(c) for c in TIED_ORDER[name]]
+        got = [tuple(v for i, v in enumerate(r) if i not in drop) for r in got]
+        want = [tuple(v for i, v in enumerate(r) if i not in drop) for r in want]
+    assert_same_rows(got, want, rel=1e-7, columns=df.columns)
