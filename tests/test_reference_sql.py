@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retail_panel import sql_reference
-from retail_panel.plans import enrichment, forecasting, loading, reports
+from retail_panel.plans import enrichment, forecasting, loading, reports, streams
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 JOBS = {
@@ -17,6 +17,10 @@ JOBS = {
     "train_ingest": loading.train_ingest,
     "dimension_ingest": loading.dimension_ingest,
     "train_restatement_merge": loading.train_restatement_merge,
+    "streaming_wide_table": streams.streaming_wide_table,
+    "streaming_store_daily_totals": streams.streaming_store_daily_totals,
+    "streaming_city_sales": streams.streaming_city_sales,
+    "streaming_train_quarantine": streams.streaming_train_quarantine,
     **{name: getattr(reports, name) for name in [
         "observed_holidays", "city_holiday_labels", "state_holiday_labels", "national_holiday_labels",
         "ranked_duplicates", "holiday_day_counts", "holiday_reconciliation", "scope_collisions",
