@@ -6,10 +6,11 @@ probability ``p`` the position is ``p (n - 1)`` counted from 0.
 * :func:`series_quantiles` suits groups bounded in size (one store's days):
   Spark's exact ``percentile`` keeps a per-group value count map.
 * :func:`exact_quantiles` suits groups of any size (every Tuesday of every
-  store).  A first pass gets each group's count and approximate quantiles
-  at ``p +- margin``; those bracket the exact order statistics, so a second
-  pass only ranks the few values between the brackets -- never a whole
-  group in one task.  Small groups take their whole range as the bracket.
+  store).  A first pass counts each group.  Groups up to
+  ``whole_group_rows`` go to the exact ``percentile``.  For larger ones a
+  second pass gets approximate quantiles at ``p +- margin``; those bracket
+  the exact order statistics, so a third pass only ranks the few values
+  between the brackets -- never a whole group in one task.
 * :func:`approx_quantiles` returns ``percentile_approx`` values directly.
 """
 
@@ -60,30 +61,36 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """Exact linear quantiles per group, for groups of any size."""
     cols = _names(probs, names)
     keys = list(keys)
+    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
+            .filter(F.col("_v").isNotNull()))
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    small_keys = sizes.filter(F.col("n") <= whole_group_rows).select(*keys)
+    large_keys = sizes.filter(F.col("n") > whole_group_rows).select(*keys)
+    small = series_quantiles(vals.join(bounded_broadcast(small_keys), keys, "left_semi"),
+                             keys, "_v", probs, cols)
+    large_vals = vals.join(bounded_broadcast(large_keys), keys, "left_semi")
+    return small.unionByName(_bracketed(large_vals, keys, probs, cols, accuracy))
+
+
+def _bracketed(vals: DataFrame, keys: list[str], probs: Sequence[float], cols: list[str],
+               accuracy: int) -> DataFrame:
+    """Exact quantiles of large groups from sketch brackets."""
     margin = 5.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
-    v = F.col(value).cast("double")
-    vals = df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
-
-    # Pass 1: count, range and brackets per group.
     sketch = F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy)
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"),
-                                    F.max("_v").alias("_max"), sketch.alias("_b"))
+    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_b"))
     k = len(probs)
-    small = F.col("n") <= F.lit(whole_group_rows)
     bounds = stats.select(*keys, "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_pi"), F.lit(float(p)).alias("_p"),
-                 F.when(small, F.col("_min")).otherwise(F.col("_b")[i]).alias("_lo"),
-                 F.when(small, F.col("_max")).otherwise(F.col("_b")[k + i]).alias("_hi"))
+                 F.col("_b")[i].alias("_lo"), F.col("_b")[k + i].alias("_hi"))
         for i, p in enumerate(probs)])).alias("_s")).select(*keys, "n", "_s.*")
     pos = F.col("_p") * (F.col("n") - 1)
     bounds = (bounds.withColumn("_r_lo", F.floor(pos).cast("long"))
               .withColumn("_r_hi", F.ceil(pos).cast("long"))
               .withColumn("_frac", pos - F.floor(pos)))
-
-    # Pass 2: values below each bracket are only counted; values inside are
-    # ranked within (group, probability).
+    # Values below a bracket are only counted; values inside are ranked
+    # within (group, probability).
     joined = vals.join(bounded_broadcast(bounds), keys)
     below = joined.groupBy(*keys, "_pi").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
     band = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))

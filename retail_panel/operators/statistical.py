@@ -34,75 +34,65 @@ _GAMMAS = (0.05, 0.1, 0.3)
 FORECAST_SCHEMA = "store_nbr long, fold int, model string, date date, h int, forecast double"
 
 
-def _ses(y: np.ndarray, alpha: float) -> tuple[float, float]:
-    level, sse = y[0], 0.0
+def _ses_grid(y: np.ndarray, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Final level and one-step SSE for every alpha at once."""
+    level = np.full(len(alphas), y[0])
+    sse = np.zeros(len(alphas))
     for v in y[1:]:
         err = v - level
         sse += err * err
-        level += alpha * err
+        level += alphas * err
     return level, sse
 
 
 def fit_ses(y: np.ndarray, horizon: int) -> np.ndarray:
-    best = min((_ses(y, a) + (a,) for a in _ALPHAS), key=lambda t: t[1])
-    return np.full(horizon, best[0])
+    level, sse = _ses_grid(y, np.array(_ALPHAS))
+    return np.full(horizon, level[np.argmin(sse)])
 
 
-def _holt(y, alpha, beta, phi=0.98):
-    level, trend, sse = y[0], (y[1] - y[0]) if len(y) > 1 else 0.0, 0.0
+def fit_holt(y: np.ndarray, horizon: int, phi: float = 0.98) -> np.ndarray:
+    """Damped additive trend; the (alpha, beta) grid is searched in one pass."""
+    a, b = (g.ravel() for g in np.meshgrid(_ALPHAS, _BETAS, indexing="ij"))
+    level = np.full(len(a), y[0])
+    trend = np.full(len(a), (y[1] - y[0]) if len(y) > 1 else 0.0)
+    sse = np.zeros(len(a))
     for v in y[1:]:
         pred = level + phi * trend
         err = v - pred
         sse += err * err
-        new_level = pred + alpha * err
-        trend = phi * trend + beta * (new_level - level - phi * trend)
+        new_level = pred + a * err
+        trend = phi * trend + b * (new_level - level - phi * trend)
         level = new_level
-    return level, trend, sse
-
-
-def fit_holt(y: np.ndarray, horizon: int, phi: float = 0.98) -> np.ndarray:
-    best = None
-    for a in _ALPHAS:
-        for b in _BETAS:
-            level, trend, sse = _holt(y, a, b, phi)
-            if best is None or sse < best[2]:
-                best = (level, trend, sse)
+    i = np.argmin(sse)
     steps = np.cumsum(phi ** np.arange(1, horizon + 1))
-    return best[0] + steps * best[1]
-
-
-def _holt_winters(y, alpha, beta, gamma, m):
-    level = y[:m].mean()
-    trend = (y[m:2 * m].mean() - y[:m].mean()) / m if len(y) >= 2 * m else 0.0
-    season = list(y[:m] - level)
-    sse = 0.0
-    for t in range(m, len(y)):
-        s = season[t - m]
-        pred = level + trend + s
-        err = y[t] - pred
-        sse += err * err
-        new_level = alpha * (y[t] - s) + (1 - alpha) * (level + trend)
-        trend = beta * (new_level - level) + (1 - beta) * trend
-        season.append(gamma * (y[t] - new_level) + (1 - gamma) * s)
-        level = new_level
-    return level, trend, season, sse
+    return level[i] + steps * trend[i]
 
 
 def fit_holt_winters(y: np.ndarray, horizon: int, m: int = SEASON) -> np.ndarray:
+    """Additive trend and season of length ``m``; grid searched in one pass."""
     if len(y) < 2 * m:
         return fit_holt(y, horizon)
-    best = None
-    for a in (0.1, 0.3, 0.5):
-        for b in (0.01, 0.05):
-            for g in _GAMMAS:
-                fit = _holt_winters(y, a, b, g, m)
-                if best is None or fit[3] < best[3]:
-                    best = fit
-    level, trend, season, _ = best
+    a, b, g = (x.ravel() for x in np.meshgrid((0.1, 0.3, 0.5), (0.01, 0.05), _GAMMAS, indexing="ij"))
+    k = len(a)
     n = len(y)
+    level = np.full(k, y[:m].mean())
+    trend = np.full(k, (y[m:2 * m].mean() - y[:m].mean()) / m)
+    season = np.empty((n, k))
+    season[:m] = (y[:m] - y[:m].mean())[:, None]
+    sse = np.zeros(k)
+    for t in range(m, n):
+        s_prev = season[t - m]
+        pred = level + trend + s_prev
+        err = y[t] - pred
+        sse += err * err
+        new_level = a * (y[t] - s_prev) + (1 - a) * (level + trend)
+        trend = b * (new_level - level) + (1 - b) * trend
+        season[t] = g * (y[t] - new_level) + (1 - g) * s_prev
+        level = new_level
+    i = np.argmin(sse)
     h = np.arange(1, horizon + 1)
-    seas = np.array([season[n - m + ((k - 1) % m)] for k in h])
-    return level + h * trend + seas
+    seas = season[n - m + ((h - 1) % m), i]
+    return level[i] + h * trend[i] + seas
 
 
 def fit_theta(y: np.ndarray, horizon: int) -> np.ndarray:
