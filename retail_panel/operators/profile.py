@@ -53,7 +53,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     nums = _long(tables, numeric=True)
     if nums is not None:
-        nums = nums.filter(F.col("value").isNotNull())
+        from retail_panel.plans.output import materialize
+        nums = materialize(nums.filter(F.col("value").isNotNull()))
         stats = nums.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("n_distinct"),
             F.count_if(F.col("value") == 0).alias("n_zero"), F.min("value").alias("min"),

@@ -35,12 +35,30 @@ def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
 
 def series_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                      names: Sequence[str] | None = None) -> DataFrame:
-    """Exact quantiles of ``value`` per group, for groups of bounded size."""
+    """Exact quantiles of ``value`` per group, for groups of bounded size.
+
+    One sort per group ranks the values; only the two order statistics
+    around each quantile position are kept and interpolated.
+    """
     cols = _names(probs, names)
-    q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
-    agg = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(value).alias("n"), q.alias("_q"))
-    return agg.select(*keys, "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(cols)])
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    ordered = Window.partitionBy(*keys).orderBy("_v")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
+              .select(*keys, "_v", (F.row_number().over(ordered) - 1).alias("_r"),
+                      F.count(F.lit(1)).over(whole).alias("n")))
+    pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    wanted = F.lit(False)
+    for x in pos:
+        wanted = wanted | (F.col("_r") == F.floor(x)) | (F.col("_r") == F.ceil(x))
+    picked = ranked.filter(wanted).groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        *[F.max(F.when(F.col("_r") == F.floor(x), F.col("_v"))).alias(f"_a{i}") for i, x in enumerate(pos)],
+        *[F.max(F.when(F.col("_r") == F.ceil(x), F.col("_v"))).alias(f"_z{i}") for i, x in enumerate(pos)])
+    out = [(F.col(f"_a{i}") + (x - F.floor(x)) * (F.col(f"_z{i}") - F.col(f"_a{i}"))).alias(c)
+           for i, (x, c) in enumerate(zip(pos, cols))]
+    return picked.select(*keys, "n", *out)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],

@@ -113,8 +113,11 @@ def seasonal_box_stats(daily: DataFrame, approximate: bool = False,
     bracketed exact quantiles (or ``percentile_approx`` when
     ``approximate``), never from one task holding a whole group.
     """
+    from retail_panel.plans.output import materialize
     keys = ["grouping", "grp", "measure"]
-    longv = _long_measures(daily).filter(F.col("value").isNotNull())
+    # The long values feed the count, quantile and whisker passes: write
+    # them once instead of re-aggregating the sales lines for each pass.
+    longv = materialize(_long_measures(daily).filter(F.col("value").isNotNull()))
     probs, names = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
     if approximate:
         quart = approx_quantiles(longv, keys, "value", probs, names, accuracy)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
 from retail_panel.operators import diagnostics, forecast, regression, series, statistical
-from retail_panel.plans.output import table_dir
+from retail_panel.plans.output import python_parallelism, table_dir
 from retail_panel.session import ship_package
 from retail_panel.sources.tables import Tables
 
@@ -42,6 +42,10 @@ def statistical_candidates(grid: DataFrame, windows: DataFrame) -> DataFrame:
         horizon = int((pdf["test_end"].iloc[0] - pdf["cutoff"].iloc[0]).days)
         return statistical.forecast_group(pdf, horizon)
 
+    # Model fitting is CPU-heavy per byte: spread the groups over an explicit
+    # number of partitions (adaptive execution would merge the small shuffle
+    # into one task); the grouping then reuses this partitioning.
+    rows = rows.repartition(python_parallelism(grid.sparkSession), "store_nbr", "fold")
     return rows.groupBy("store_nbr", "fold").applyInPandas(fit, statistical.FORECAST_SCHEMA)
 
 

@@ -38,3 +38,26 @@ def output_dir(spark: SparkSession) -> str:
 def table_dir(spark: SparkSession, name: str) -> str:
     """Folder of produced table ``name``."""
     return f"{output_dir(spark)}/{name}"
+
+
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` as Parquet under the shared output folder and read it back.
+
+    Used where one intermediate feeds several passes, so the upstream work
+    runs once, later passes read columns instead of recomputing, and
+    lineage stays short if an executor is lost.  Each call writes a fresh
+    folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{output_dir(spark)}/_work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def python_parallelism(spark: SparkSession) -> int:
+    """Partitions for grouped pandas work: at least the configured shuffle
+    partitions and the cluster's default parallelism."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
