@@ -6,8 +6,9 @@ one with a row per store when stores number in the millions.  Here the rows
 are range-partitioned and sorted within partitions by the order keys, so
 partition ``i`` holds the ``i``-th slice of the order; the slice sizes give
 each partition's offset, and a row's number is its offset plus its
-position in the partition.  The sorted rows are checkpointed first, so the
-sizes and the numbering read the same partitions.
+position in the partition.  Partition ids and positions are taken as
+columns and written once, so the sizes and the numbering agree even if the
+rows are read back in another layout.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_panel.plans.output import output_dir
+from retail_panel.plans.output import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -29,14 +30,11 @@ def _orders(order: Sequence[Column | str]) -> list[Column]:
 def numbered(df: DataFrame, order: Sequence[Column | str], name: str = "row_num",
              partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order``, computed in parallel."""
-    spark = df.sparkSession
-    output_dir(spark)  # makes sure a checkpoint folder is set
     cols = _orders(order)
     ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    sorted_parts = (ranged.sortWithinPartitions(*cols)
-                    .withColumn("_pid", F.spark_partition_id())
-                    .withColumn("_mid", F.monotonically_increasing_id())
-                    .checkpoint(eager=True))
+    sorted_parts = materialize(ranged.sortWithinPartitions(*cols)
+                               .withColumn("_pid", F.spark_partition_id())
+                               .withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     sizes = sorted_parts.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
 from retail_panel.operators import diagnostics, forecast, regression, series, statistical
-from retail_panel.plans.output import python_parallelism, table_dir
+from retail_panel.plans.output import materialize, python_parallelism
 from retail_panel.session import ship_package
 from retail_panel.sources.tables import Tables
 
@@ -65,15 +65,10 @@ def _regression_inputs(t: Tables, future: DataFrame | None = None) -> DataFrame:
 def regression_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     grid = _grid(t)
-    features = _regression_inputs(t).checkpoint(eager=True) if _ckpt(spark) else _regression_inputs(t)
+    features = materialize(_regression_inputs(t), "features")
     return regression.fit_and_forecast(features, series.backtest_folds(grid))
 
 
-def _ckpt(spark: SparkSession) -> bool:
-    table_dir(spark, "_")  # makes sure a shared checkpoint folder is set
-    return True
-
-
 def all_candidates(spark: SparkSession, t: Tables, grid: DataFrame, windows: DataFrame,
                    features: DataFrame) -> DataFrame:
     cols = forecast.FORECAST_COLUMNS
@@ -86,10 +81,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate (baselines, statistical models, the regression) ranked
     per store by mean backtest RMSLE."""
     t = Tables(spark, data_dir)
-    _ckpt(spark)
-    grid = _grid(t).checkpoint(eager=True)
+    grid = materialize(_grid(t), "grid")
     folds = series.backtest_folds(grid)
-    features = _regression_inputs(t).checkpoint(eager=True)
+    features = materialize(_regression_inputs(t), "features")
     errors = forecast.forecast_errors(all_candidates(spark, t, grid, folds, features), grid)
     return forecast.leaderboard(errors).select("store_nbr", "model", "folds", "mean_rmsle", "rank", "is_best")
 
@@ -135,11 +129,10 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     up to its last sales day, testing up to the last requested day.
     """
     t = Tables(spark, data_dir)
-    _ckpt(spark)
-    grid = _grid(t).checkpoint(eager=True)
+    grid = materialize(_grid(t), "grid")
     folds = series.backtest_folds(grid)
     future = _future_days(t)
-    features = _regression_inputs(t, future).checkpoint(eager=True)
+    features = materialize(_regression_inputs(t, future), "features")
     board = forecast.leaderboard(forecast.forecast_errors(
         all_candidates(spark, t, grid, folds, features), grid))
     winners = board.filter("is_best").select("store_nbr", F.col("model").alias("winner"))
@@ -203,6 +196,7 @@ def sales_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     answers = request_forecasts(t.train, t.forecast_requests)
+    from retail_panel.plans.output import table_dir
     path = table_dir(spark, "sales_submission")
     answers.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("id long, sales double").option("header", True).csv(path)
