@@ -25,3 +25,12 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when a size check already passed.
+
+    Lets one bounded count of a source table cover every side derived from
+    it by filters and aggregates, which can only be smaller.
+    """
+    return F.broadcast(df) if small else df

@@ -26,7 +26,8 @@ def approx_family_counts(train: DataFrame, stores: DataFrame, rsd: float = DISTI
                  .select(F.lit("families_per_store").alias("kind"),
                          F.col("store_nbr").cast("string").alias("member"),
                          F.col("approx_count").cast("bigint").alias("approx_count")))
-    per_city = (train.select("store_nbr")
+    # Distinct stores of the lines are few; only they meet the store list.
+    per_city = (train.select("store_nbr").distinct()
                 .join(bounded_broadcast(stores.select("store_nbr", "city")), "store_nbr")
                 .groupBy("city")
                 .agg(F.approx_count_distinct("store_nbr", rsd).alias("approx_count"))

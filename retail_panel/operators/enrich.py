@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_panel.functions.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from retail_panel.functions.sizing import (DEFAULT_BROADCAST_ROWS, bounded_broadcast, broadcast_when,
+                                          has_at_most)
 from retail_panel.operators import holidays as hol
 
 #: Column order of the enriched table.
@@ -66,13 +67,17 @@ def wide_table(train: DataFrame, stores: DataFrame, holidays: DataFrame, oil: Da
     nation_labels = (hol.national_holiday_labels(holidays, start, end)
                      .select("date", F.col("type").alias("nation_hols_type")))
 
+    # Each lookup is no larger than the table it comes from, so one bounded
+    # count per source table decides all of its broadcasts.
+    small_calendar = has_at_most(holidays, broadcast_rows)
     enriched = (train
                 .join(bounded_broadcast(store_lookup(stores), broadcast_rows), "store_nbr", "left")
-                .join(bounded_broadcast(city_labels, broadcast_rows), ["date", "city"], "left")
-                .join(bounded_broadcast(state_labels, broadcast_rows), ["date", "state"], "left")
-                .join(bounded_broadcast(nation_labels, broadcast_rows), "date", "left")
-                .join(bounded_broadcast(oil_by_date(oil), broadcast_rows), "date", "left")
-                .join(bounded_broadcast(transactions_by_store_day(transactions), broadcast_rows),
+                .join(broadcast_when(city_labels, small_calendar), ["date", "city"], "left")
+                .join(broadcast_when(state_labels, small_calendar), ["date", "state"], "left")
+                .join(broadcast_when(nation_labels, small_calendar), "date", "left")
+                .join(broadcast_when(oil_by_date(oil), has_at_most(oil, broadcast_rows)), "date", "left")
+                .join(broadcast_when(transactions_by_store_day(transactions),
+                                     has_at_most(transactions, broadcast_rows)),
                       ["date", "store_nbr"], "left"))
     return (enriched
             .withColumn("city_hols", _flag("city_hols_type"))

@@ -15,32 +15,38 @@ from retail_panel.functions.sizing import bounded_broadcast, has_at_most
 
 
 def _numbered(df: DataFrame, *order_cols: str) -> DataFrame:
+    """Number a report with few rows (one per city or state) in one window."""
     row_num = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
     return df.select(row_num.cast("int").alias("row_num"), *df.columns)
 
 
-def _with_store_city(train: DataFrame, stores: DataFrame) -> DataFrame:
-    return train.join(bounded_broadcast(stores.select("store_nbr", "city")), "store_nbr", "left")
-
-
 def city_timeline(train: DataFrame, stores: DataFrame) -> DataFrame:
-    """First and last sales date per city (null city: unlisted stores)."""
-    spans = (_with_store_city(train.select("store_nbr", "date"), stores)
+    """First and last sales date per city (null city: unlisted stores).
+
+    Spans are taken per store first, so only one row per store meets the
+    store list.
+    """
+    per_store = train.groupBy("store_nbr").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    spans = (per_store.join(bounded_broadcast(stores.select("store_nbr", "city")), "store_nbr", "left")
              .groupBy("city")
-             .agg(F.min("date").alias("city_start_date"), F.max("date").alias("city_end_date")))
+             .agg(F.min("_first").alias("city_start_date"), F.max("_last").alias("city_end_date")))
     return _numbered(spans, "city")
 
 
 def store_observations(train: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales rows per (city, store) of the store list; unlisted stores form
-    one group with null city and store."""
+    one group with null city and store.  Rows are counted per store before
+    the store list is joined, and the numbering (one row per store) runs in
+    parallel."""
+    from retail_panel.functions.ranking import numbered
+
+    per_store = train.groupBy("store_nbr").agg(F.count(F.lit(1)).alias("_n"))
     listed = stores.select(F.col("store_nbr").alias("_sn"), "city", F.col("store_nbr").alias("listed_nbr"))
-    counts = (train.select("store_nbr")
-              .join(bounded_broadcast(listed), F.col("store_nbr") == F.col("_sn"), "left")
+    counts = (per_store.join(bounded_broadcast(listed), F.col("store_nbr") == F.col("_sn"), "left")
               .groupBy("city", "listed_nbr")
-              .agg(F.count(F.lit(1)).alias("time_points"))
+              .agg(F.sum("_n").cast("bigint").alias("time_points"))
               .select("city", F.col("listed_nbr").alias("store_nbr"), "time_points"))
-    return _numbered(counts, "city", "store_nbr")
+    return numbered(counts, [F.col("city").asc_nulls_first(), F.col("store_nbr").asc_nulls_first()])
 
 
 def state_footprint(stores: DataFrame) -> DataFrame:

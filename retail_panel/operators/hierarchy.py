@@ -28,10 +28,16 @@ def _sum_sales(col: str = "sales"):
 
 
 def sales_by_place_day(train: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sales per (state, city, date); unlisted stores form the null place."""
+    """Sales per (state, city, date); unlisted stores form the null place.
+
+    Lines are first summed per store-day (map-side combined, so a store
+    holding a large share of lines is reduced before any shuffle); only
+    those sums meet the store list.
+    """
+    per_store_day = (train.groupBy("store_nbr", "date")
+                     .agg(F.sum("sales").alias("sales")))
     places = bounded_broadcast(stores.select("store_nbr", "state", "city"))
-    return (train.select("store_nbr", "date", "sales")
-            .join(places, "store_nbr", "left")
+    return (per_store_day.join(places, "store_nbr", "left")
             .groupBy("state", "city", "date")
             .agg(_sum_sales().alias("sales")))
 

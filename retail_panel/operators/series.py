@@ -115,9 +115,9 @@ def seasonal_box_stats(daily: DataFrame, approximate: bool = False,
     """
     from retail_panel.plans.output import materialize
     keys = ["grouping", "grp", "measure"]
-    # The long values feed the count, quantile and whisker passes: write
-    # them once instead of re-aggregating the sales lines for each pass.
-    longv = materialize(_long_measures(daily).filter(F.col("value").isNotNull()))
+    # The store-day totals feed the count, quantile and whisker passes:
+    # write them once instead of re-aggregating the sales lines each pass.
+    longv = _long_measures(materialize(daily, "store_day_totals")).filter(F.col("value").isNotNull())
     probs, names = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
     if approximate:
         quart = approx_quantiles(longv, keys, "value", probs, names, accuracy)
