@@ -6,11 +6,11 @@ probability ``p`` the position is ``p (n - 1)`` counted from 0.
 * :func:`series_quantiles` suits groups bounded in size (one store's days):
   Spark's exact ``percentile`` keeps a per-group value count map.
 * :func:`exact_quantiles` suits groups of any size (every Tuesday of every
-  store).  A first pass counts each group.  Groups up to
-  ``whole_group_rows`` go to the exact ``percentile``.  For larger ones a
-  second pass gets approximate quantiles at ``p +- margin``; those bracket
-  the exact order statistics, so a third pass only ranks the few values
-  between the brackets -- never a whole group in one task.
+  store).  A first pass counts each group and sketches approximate
+  quantiles at ``p +- margin``.  Groups up to ``whole_group_rows`` are
+  ranked whole.  In larger ones the sketch values bracket the exact order
+  statistics, so a second pass only ranks the few values between the
+  brackets -- never a whole group in one task.
 * :func:`approx_quantiles` returns ``percentile_approx`` values directly.
 """
 
@@ -77,27 +77,30 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
                     names: Sequence[str] | None = None, accuracy: int = SKETCH_ACCURACY,
                     whole_group_rows: int = WHOLE_GROUP_ROWS) -> DataFrame:
     """Exact linear quantiles per group, for groups of any size."""
+    from retail_panel.plans.output import materialize
+
     cols = _names(probs, names)
     keys = list(keys)
     vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
             .filter(F.col("_v").isNotNull()))
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    small_keys = sizes.filter(F.col("n") <= whole_group_rows).select(*keys)
-    large_keys = sizes.filter(F.col("n") > whole_group_rows).select(*keys)
-    small = series_quantiles(vals.join(bounded_broadcast(small_keys), keys, "left_semi"),
-                             keys, "_v", probs, cols)
-    large_vals = vals.join(bounded_broadcast(large_keys), keys, "left_semi")
-    return small.unionByName(_bracketed(large_vals, keys, probs, cols, accuracy))
-
-
-def _bracketed(vals: DataFrame, keys: list[str], probs: Sequence[float], cols: list[str],
-               accuracy: int) -> DataFrame:
-    """Exact quantiles of large groups from sketch brackets."""
     margin = 5.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
     sketch = F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy)
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_b"))
+    # Pass 1: size and brackets of every group, one row per group, written
+    # once so the routing below does not recompute it.
+    stats = materialize(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_b")),
+                        "quantile_brackets")
+    small_keys = stats.filter(F.col("n") <= whole_group_rows).select(*keys)
+    large = stats.filter(F.col("n") > whole_group_rows)
+    small = series_quantiles(vals.join(bounded_broadcast(small_keys), keys, "left_semi"),
+                             keys, "_v", probs, cols)
+    return small.unionByName(_bracketed(vals, large, keys, probs, cols))
+
+
+def _bracketed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: Sequence[float],
+               cols: list[str]) -> DataFrame:
+    """Exact quantiles of large groups from their sketch brackets ``_b``."""
     k = len(probs)
     bounds = stats.select(*keys, "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_pi"), F.lit(float(p)).alias("_p"),
