@@ -47,15 +47,24 @@ def holiday_flags(stores: DataFrame, holidays: DataFrame) -> tuple[DataFrame, Da
     return nat, reg, loc
 
 
+#: Days past the last trading day over which the last price is carried.
+OIL_CARRY_DAYS = 400
+
+
 def oil_filled(oil: DataFrame) -> DataFrame:
-    """Largest price per date, carried forward over missing prices.
+    """The latest price on or before each calendar day.
 
     The oil series is a fixed-size calendar (one row per trading day), so
-    its forward fill runs as one ordered window.
+    the daily calendar from its first day to ``OIL_CARRY_DAYS`` past its
+    last is small; one ordered window carries the last price forward over
+    weekends, gaps and days after the series ends.
     """
     daily = oil.groupBy("date").agg(F.max("dcoilwtico").alias("oil"))
+    span = daily.agg(F.min("date").alias("_a"), F.max("date").alias("_b"))
+    days = span.select(F.explode(F.sequence("_a", F.date_add("_b", OIL_CARRY_DAYS))).alias("date"))
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select("date", F.last("oil", ignorenulls=True).over(w).alias("oil_price"))
+    return (days.join(daily, "date", "left")
+            .select("date", F.last("oil", ignorenulls=True).over(w).alias("oil_price")))
 
 
 FEATURES = (["lag28", "lag35", "lag42", "mean_28_34", "mean_28_55", "has_lag", "tickets_lag28",
