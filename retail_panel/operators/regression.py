@@ -20,7 +20,7 @@ rows however many series there are.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +103,24 @@ def regression_features(days: DataFrame, stores: DataFrame, holidays: DataFrame,
                     *[(month == m).cast("double").alias(f"month_{m}") for m in range(1, 13)]))
 
 
+def estimator(model_name: str, reg_param: float = 1e-3):
+    """The MLlib regressor behind a candidate name.
+
+    ``linear_regression`` solves the normal equations in one pass;
+    ``random_forest`` and ``gradient_boosted_trees`` grow trees with one
+    distributed pass per level (slower, but they capture interactions).
+    """
+    if model_name == "linear_regression":
+        return LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+                                elasticNetParam=0.0, solver="normal")
+    if model_name == "random_forest":
+        return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=30,
+                                     maxDepth=8, seed=123)
+    if model_name == "gradient_boosted_trees":
+        return GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=123)
+    raise ValueError(f"unknown regression model {model_name!r}")
+
+
 def fit_and_forecast(features: DataFrame, windows: DataFrame, model_name: str = "linear_regression",
                      reg_param: float = 1e-3) -> DataFrame:
     """Fit one model per fold on every store's training days and forecast
@@ -121,8 +139,7 @@ def fit_and_forecast(features: DataFrame, windows: DataFrame, model_name: str =
         train = assembler.transform(rows.filter((F.col("date") <= F.col("cutoff"))
                                                 & F.col("label").isNotNull()))
         test = assembler.transform(rows.filter(F.col("date").between(F.col("test_start"), F.col("test_end"))))
-        model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                                 elasticNetParam=0.0, solver="normal").fit(train)
+        model = estimator(model_name, reg_param).fit(train)
         pred = model.transform(test)
         outputs.append(pred.select(
             "store_nbr", F.col("fold").cast("int").alias("fold"), F.lit(model_name).alias("model"), "date",

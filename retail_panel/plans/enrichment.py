@@ -17,9 +17,15 @@ def build_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
                              t.store_transactions)
 
 
-def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched sales lines, published as the temporary view ``wide_table``."""
+def wide_table(spark: SparkSession, data_dir: str, sort_by_id: bool = False) -> DataFrame:
+    """Enriched sales lines, published as the temporary view ``wide_table``.
+
+    ``sort_by_id`` orders the output by line id (a global sort, so only on
+    request).
+    """
     wide = build_wide_table(spark, data_dir)
+    if sort_by_id:
+        wide = wide.orderBy("id")
     wide.createOrReplaceTempView(WIDE_VIEW)
     return spark.table(WIDE_VIEW)
 
@@ -42,10 +48,12 @@ def join_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                  t.store_transactions)
 
 
-def hierarchy_sales_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales and trailing means for the country, every state and city."""
+def hierarchy_sales_averages(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFrame:
+    """Daily sales and trailing means for the country, every state and city;
+    ``sort`` orders the rows by level, member and date."""
     t = Tables(spark, data_dir)
-    return hierarchy.hierarchy_sales_averages(t.train, t.stores)
+    out = hierarchy.hierarchy_sales_averages(t.train, t.stores)
+    return out.orderBy("level", "member", "date") if sort else out
 
 
 def member_sales_averages(spark: SparkSession, data_dir: str, level: str = "city",

@@ -33,7 +33,7 @@ def dimension_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_dimensions(spark, paths, base)
 
 
-def train_restatement_merge(spark: SparkSession, data_dir: str, n_batches: int = 8) -> DataFrame:
+def train_restatement_merge(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
     """Current row per (date, store, family), merged in id-ordered batches."""
     target = table_dir(spark, f"train_restatement_merge/{source_tag(data_dir)}-{n_batches}")
     return merge.merge_in_batches(spark, read_table(spark, data_dir, "train"), target, n_batches)

@@ -37,18 +37,27 @@ def committed_batches(spark: SparkSession, target: str) -> set[int]:
     return {r[0] for r in marks.select("batch").distinct().collect()}
 
 
+#: Default batch size when the number of batches is not given.
+ROWS_PER_BATCH = 50_000_000
+
+
 def merge_in_batches(spark: SparkSession, source: DataFrame, target: str,
-                     n_batches: int = 8, stop_after: int | None = None) -> DataFrame:
-    """Apply ``source`` to ``target`` in ``n_batches`` ascending id ranges.
+                     n_batches: int | None = None, stop_after: int | None = None,
+                     rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Apply ``source`` to ``target`` in ascending id ranges.
 
-    Lines with a null sales value are ignored.  ``stop_after`` stops once
-    that many batches were applied in this run (to exercise restarts).
-    Returns the current table.
+    ``n_batches`` ranges of equal id width, or by default as many as give
+    about ``rows_per_batch`` lines each.  Lines with a null sales value are
+    ignored.  ``stop_after`` stops once that many batches were applied in
+    this run (to exercise restarts).  Returns the current table.
     """
-    bounds = source.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    bounds = source.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
+                        F.count(F.lit(1)).alias("n")).first()
     if bounds["lo"] is None:
         return current_table(spark, target)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    if n_batches is None:
+        n_batches = max(1, -(-int(bounds["n"]) // rows_per_batch))
     width = max(1, -(-(hi - lo + 1) // n_batches))
     done = committed_batches(spark, target)
     applied = 0

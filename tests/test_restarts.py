@@ -111,3 +111,30 @@ def test_jdbc_range_read_round_trip(spark):
         back = jdbc.read_by_id_ranges(spark, url, "LINES", "id", parts, opts)
         assert back.schema.simpleString() == data.schema.simpleString()
         assert_same_rows(spark_rows(back), spark_rows(data))
+
+
+def test_csv_ingest_matches_parquet_ingest(spark):
+    from retail_panel.sources import ingest
+    data = _lines(spark)
+    base = tempfile.mkdtemp(prefix="rp-csv-")
+    data.write.option("header", True).csv(f"{base}/raw_csv")
+    data.write.parquet(f"{base}/raw_parquet")
+    from_csv = ingest.ingest_train(spark, f"{base}/raw_csv", f"{base}/out_csv", f"{base}/q_csv", fmt="csv")
+    from_parquet = ingest.ingest_train(spark, f"{base}/raw_parquet", f"{base}/out_pq", f"{base}/q_pq")
+    assert_same_rows(spark_rows(from_csv), spark_rows(from_parquet))
+    ids = sorted(r["id"] for r in from_parquet.collect())
+    assert ids == [1, 2, 3, 6, 7]  # the copy of 3 loads once; lines with a null are quarantined
+    quarantined = spark.read.parquet(f"{base}/q_pq")
+    assert sorted(r["id"] for r in quarantined.collect()) == [4, 5]
+
+
+def test_tree_regressor_candidate(spark):
+    from retail_panel.operators import regression
+    feats = spark.createDataFrame(
+        [(1, D(2016, 1, 1) + dt.timedelta(days=i), float(i % 7)) + (0.0,) * (len(regression.FEATURES))
+         for i in range(60)],
+        "store_nbr long, date date, label double, " + ", ".join(f"{c} double" for c in regression.FEATURES))
+    windows = spark.createDataFrame([(1, 1, D(2016, 2, 15), D(2016, 2, 16), D(2016, 2, 20))],
+                                    "store_nbr long, fold int, cutoff date, test_start date, test_end date")
+    out = regression.fit_and_forecast(feats, windows, "random_forest").collect()
+    assert len(out) == 5 and all(r["forecast"] >= 0 for r in out)
