@@ -49,15 +49,7 @@ def _flag(col: str):
     return F.when(F.col(col).isNull(), F.lit("No")).otherwise(F.lit("Yes"))
 
 
-def wide_table(train: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame,
-               transactions: DataFrame, start=hol.SALES_START, end=hol.SALES_END,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """One enriched row per sales line, repeats included, in :data:`WIDE_COLUMNS`.
-
-    City, state, store type and cluster come from ``stores`` (null for an
-    unlisted store).  Holiday labels match by date and exact place name; the
-    national label by date alone.  Flags are ``'Yes'`` when a label matched.
-    """
+def _labels(holidays: DataFrame, start, end) -> tuple[DataFrame, DataFrame, DataFrame]:
     city_labels = (hol.city_holiday_labels(holidays, start, end)
                    .select("date", F.col("locale_name").alias("city"),
                            F.col("hols_type").alias("city_hols_type")))
@@ -66,19 +58,56 @@ def wide_table(train: DataFrame, stores: DataFrame, holidays: DataFrame, oil: Da
                             F.col("hols_type").alias("state_hols_type")))
     nation_labels = (hol.national_holiday_labels(holidays, start, end)
                      .select("date", F.col("type").alias("nation_hols_type")))
+    return city_labels, state_labels, nation_labels
 
-    # Each lookup is no larger than the table it comes from, so one bounded
-    # count per source table decides all of its broadcasts.
+
+def _attach(rows: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame,
+            transactions: DataFrame, start, end, broadcast_rows: int, small_stores: bool,
+            small_transactions: bool) -> DataFrame:
+    """Left-join every lookup to ``rows`` (which carry date and store_nbr)."""
+    city_labels, state_labels, nation_labels = _labels(holidays, start, end)
+    # Each label table is no larger than the holiday table, so one bounded
+    # count of that table decides all three broadcasts.
     small_calendar = has_at_most(holidays, broadcast_rows)
-    enriched = (train
-                .join(bounded_broadcast(store_lookup(stores), broadcast_rows), "store_nbr", "left")
-                .join(broadcast_when(city_labels, small_calendar), ["date", "city"], "left")
-                .join(broadcast_when(state_labels, small_calendar), ["date", "state"], "left")
-                .join(broadcast_when(nation_labels, small_calendar), "date", "left")
-                .join(broadcast_when(oil_by_date(oil), has_at_most(oil, broadcast_rows)), "date", "left")
-                .join(broadcast_when(transactions_by_store_day(transactions),
-                                     has_at_most(transactions, broadcast_rows)),
-                      ["date", "store_nbr"], "left"))
+    return (rows
+            .join(broadcast_when(store_lookup(stores), small_stores), "store_nbr", "left")
+            .join(broadcast_when(city_labels, small_calendar), ["date", "city"], "left")
+            .join(broadcast_when(state_labels, small_calendar), ["date", "state"], "left")
+            .join(broadcast_when(nation_labels, small_calendar), "date", "left")
+            .join(broadcast_when(oil_by_date(oil), has_at_most(oil, broadcast_rows)), "date", "left")
+            .join(broadcast_when(transactions_by_store_day(transactions), small_transactions),
+                  ["date", "store_nbr"], "left"))
+
+
+def wide_table(train: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame,
+               transactions: DataFrame, start=hol.SALES_START, end=hol.SALES_END,
+               broadcast_rows: int = DEFAULT_BROADCAST_ROWS, streaming: bool | None = None) -> DataFrame:
+    """One enriched row per sales line, repeats included, in :data:`WIDE_COLUMNS`.
+
+    City, state, store type and cluster come from ``stores`` (null for an
+    unlisted store).  Holiday labels match by date and exact place name; the
+    national label by date alone.  Flags are ``'Yes'`` when a label matched.
+
+    When the store list and the transaction counts are small, every lookup
+    is broadcast and the lines are never shuffled.  Otherwise the lookups
+    are first attached to the distinct store-days of the lines (a
+    map-side-combined aggregate, far smaller than the lines), and the lines
+    join that store-day table once on ``(date, store_nbr)``: one shuffle of
+    the lines, on a key no store can make hot.
+    """
+    small_stores = has_at_most(stores, broadcast_rows)
+    small_transactions = has_at_most(transactions, broadcast_rows)
+    streaming = train.isStreaming if streaming is None else streaming
+    if (small_stores and small_transactions) or streaming:
+        enriched = _attach(train, stores, holidays, oil, transactions, start, end, broadcast_rows,
+                           small_stores, small_transactions)
+    else:
+        store_days = train.groupBy("date", "store_nbr").agg(F.count(F.lit(1)).alias("_lines"))
+        lookup = _attach(store_days, stores, holidays, oil, transactions, start, end, broadcast_rows,
+                         small_stores, small_transactions).drop("_lines")
+        # A null date or store never matches a lookup row; such lines keep
+        # null lookups through the left join.
+        enriched = train.join(lookup, ["date", "store_nbr"], "left")
     return (enriched
             .withColumn("city_hols", _flag("city_hols_type"))
             .withColumn("state_hols", _flag("state_hols_type"))

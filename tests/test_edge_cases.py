@@ -193,3 +193,15 @@ def test_numbered_is_a_dense_sequence(spark):
     by_num = sorted((r["row_num"], r["v"]) for r in out)
     assert [n for n, _ in by_num] == list(range(1, 5001))
     assert [v for _, v in by_num] == sorted((v for _, v in by_num), reverse=True)
+
+
+def test_wide_table_store_day_plan_matches_broadcast_plan(spark, small_dir):
+    from retail_panel.sources.tables import read_table
+    t = {n: read_table(spark, small_dir, n) for n in
+         ("train", "stores", "holidays_events", "oil_prices", "store_transactions")}
+    args = (t["train"], t["stores"], t["holidays_events"], t["oil_prices"], t["store_transactions"])
+    direct = enrich.wide_table(*args)
+    # A bound of one row forces the store-day lookup plan.
+    via_store_days = enrich.wide_table(*args, broadcast_rows=1)
+    assert via_store_days.count() == direct.count()
+    assert via_store_days.exceptAll(direct).count() == 0 and direct.exceptAll(via_store_days).count() == 0
