@@ -75,7 +75,7 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, accuracy: int = SKETCH_ACCURACY,
-                    whole_group_rows: int = WHOLE_GROUP_ROWS) -> DataFrame:
+                    whole_group_rows: int = WHOLE_GROUP_ROWS, max_band: int | None = None) -> DataFrame:
     """Exact linear quantiles per group, for groups of any size."""
     from retail_panel.plans.output import materialize
 
@@ -95,13 +95,32 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     large = stats.filter(F.col("n") > whole_group_rows)
     small = series_quantiles(vals.join(bounded_broadcast(small_keys), keys, "left_semi"),
                              keys, "_v", probs, cols)
-    return small.unionByName(_bracketed(vals, large, keys, probs, cols))
+    band = MAX_BAND_ROWS if max_band is None else max_band
+    return small.unionByName(_bracketed(vals, large, keys, probs, cols, max_band=band))
+
+
+#: Largest bracket ranked in one task; wider brackets are refined first.
+MAX_BAND_ROWS = 1_000_000
+#: Buckets of each refinement histogram, and the most refinement rounds.
+REFINE_BUCKETS = 4096
+MAX_REFINE_ROUNDS = 6
 
 
 def _bracketed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: Sequence[float],
-               cols: list[str]) -> DataFrame:
-    """Exact quantiles of large groups from their sketch brackets ``_b``."""
+               cols: list[str], max_band: int = MAX_BAND_ROWS, buckets: int = REFINE_BUCKETS,
+               max_rounds: int = MAX_REFINE_ROUNDS) -> DataFrame:
+    """Exact quantiles of large groups from their sketch brackets ``_b``.
+
+    For each (group, probability) the bracket ``[lo, hi]`` holds the order
+    statistics sought.  One pass counts the values below it and inside it.
+    While a bracket holds more than ``max_band`` distinct-valued rows, an
+    equal-width histogram of its values narrows it to the bucket(s) holding
+    the sought ranks.  The final brackets are ranked with a window.
+    """
+    from retail_panel.plans.output import materialize
+
     k = len(probs)
+    kp = keys + ["_pi"]
     bounds = stats.select(*keys, "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_pi"), F.lit(float(p)).alias("_p"),
                  F.col("_b")[i].alias("_lo"), F.col("_b")[k + i].alias("_hi"))
@@ -110,24 +129,76 @@ def _bracketed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: Sequen
     bounds = (bounds.withColumn("_r_lo", F.floor(pos).cast("long"))
               .withColumn("_r_hi", F.ceil(pos).cast("long"))
               .withColumn("_frac", pos - F.floor(pos)))
-    # Values below a bracket are only counted; values inside are ranked
-    # within (group, probability).
-    joined = vals.join(bounded_broadcast(bounds), keys)
-    below = joined.groupBy(*keys, "_pi").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    in_band = F.row_number().over(Window.partitionBy(*keys, "_pi").orderBy("_v")) - 1
-    ranked = (band.select(*keys, "_pi", "_v", "_r_lo", "_r_hi", "_frac", in_band.alias("_rb"))
-              .join(below, keys + ["_pi"])
-              .withColumn("_rank", F.col("_rb") + F.col("_below")))
-    picked = (ranked.filter((F.col("_rank") == F.col("_r_lo")) | (F.col("_rank") == F.col("_r_hi")))
-              .groupBy(*keys, "_pi")
-              .agg(F.max(F.when(F.col("_rank") == F.col("_r_lo"), F.col("_v"))).alias("_a"),
-                   F.max(F.when(F.col("_rank") == F.col("_r_hi"), F.col("_v"))).alias("_z"),
+
+    def in_band(v):
+        return (v >= F.col("_lo")) & (v <= F.col("_hi"))
+
+    v = F.col("_v")
+
+    def count_brackets(b: DataFrame) -> DataFrame:
+        joined = vals.join(bounded_broadcast(b.select(*kp, "_lo", "_hi")), keys)
+        counts = joined.groupBy(*kp).agg(
+            F.count_if(v < F.col("_lo")).alias("_below"), F.count_if(in_band(v)).alias("_band_n"),
+            F.min(F.when(in_band(v), v)).alias("_bmin"), F.max(F.when(in_band(v), v)).alias("_bmax"))
+        return b.join(counts, kp)
+
+    state = materialize(count_brackets(bounds), "quantile_state")
+    # A bracket that misses a sought rank (the sketch's error bound is not
+    # met) is widened to the whole group and refined like any other.
+    missed = (F.col("_below") > F.col("_r_lo")) | (F.col("_below") + F.col("_band_n") <= F.col("_r_hi"))
+    if not state.filter(missed).isEmpty():
+        widened = (state.filter(missed).select(*bounds.columns)
+                   .withColumn("_lo", F.lit(float("-inf"))).withColumn("_hi", F.lit(float("inf"))))
+        state = materialize(state.filter(~missed).unionByName(
+            count_brackets(widened).select(*state.columns)), "quantile_state")
+
+    for _ in range(max_rounds):
+        wide = (F.col("_band_n") > max_band) & (F.col("_bmin") < F.col("_bmax"))
+        big = state.filter(wide)
+        if big.isEmpty():
+            break
+        width = (F.col("_bmax") - F.col("_bmin")) / F.lit(float(buckets))
+        bucket = F.least(F.floor((v - F.col("_bmin")) / width), F.lit(buckets - 1)).cast("int")
+        hist = (vals.join(bounded_broadcast(big.select(*kp, "_bmin", "_bmax")), keys)
+                .filter((v >= F.col("_bmin")) & (v <= F.col("_bmax")))
+                .groupBy(*kp, bucket.alias("_bk"))
+                .agg(F.count(F.lit(1)).alias("_c"), F.min(v).alias("_cmin"), F.max(v).alias("_cmax")))
+        before = F.coalesce(F.sum("_c").over(Window.partitionBy(*kp).orderBy("_bk")
+                                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        hist = hist.withColumn("_before", before).join(
+            big.select(*kp, "_below", "_r_lo", "_r_hi"), kp)
+        # Buckets that hold a sought rank; ranks are consecutive, so they
+        # are one bucket or two adjacent non-empty ones.
+        local_lo = F.col("_r_lo") - F.col("_below")
+        local_hi = F.col("_r_hi") - F.col("_below")
+        holds = ((F.col("_before") <= local_hi) & (F.col("_before") + F.col("_c") > local_lo))
+        narrowed = (hist.filter(holds).groupBy(*kp).agg(
+            F.min("_cmin").alias("_bmin"), F.max("_cmax").alias("_bmax"),
+            F.min("_before").alias("_skip"), F.sum("_c").alias("_band_n")))
+        refined = (big.drop("_bmin", "_bmax", "_band_n").join(narrowed, kp)
+                   .withColumn("_below", F.col("_below") + F.col("_skip")).drop("_skip")
+                   .withColumn("_lo", F.col("_bmin")).withColumn("_hi", F.col("_bmax")))
+        state = materialize(state.filter(~wide).unionByName(refined.select(*state.columns)),
+                            "quantile_state")
+
+    # Brackets of one repeated value need no ranking.
+    single = state.filter(F.col("_bmin") == F.col("_bmax")).select(*kp, F.col("_bmin").alias("_q"))
+    to_rank = state.filter(F.col("_bmin") < F.col("_bmax"))
+    band = (vals.join(bounded_broadcast(to_rank.select(*kp, "_bmin", "_bmax", "_below", "_r_lo", "_r_hi",
+                                                       "_frac")), keys)
+            .filter((v >= F.col("_bmin")) & (v <= F.col("_bmax"))))
+    rank = F.row_number().over(Window.partitionBy(*kp).orderBy("_v")) - 1 + F.col("_below")
+    picked = (band.withColumn("_rank", rank)
+              .filter((F.col("_rank") == F.col("_r_lo")) | (F.col("_rank") == F.col("_r_hi")))
+              .groupBy(*kp)
+              .agg(F.max(F.when(F.col("_rank") == F.col("_r_lo"), v)).alias("_a"),
+                   F.max(F.when(F.col("_rank") == F.col("_r_hi"), v)).alias("_z"),
                    F.first("_frac").alias("_frac"))
-              .withColumn("_q", F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a"))))
-    wide = picked.groupBy(*keys).agg(*[
+              .select(*kp, (F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a"))).alias("_q")))
+    per_p = single.unionByName(picked)
+    wide_q = per_p.groupBy(*keys).agg(*[
         F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(c) for i, c in enumerate(cols)])
-    return stats.select(*keys, "n").join(wide, keys, "left").select(*keys, "n", *cols)
+    return stats.select(*keys, "n").join(wide_q, keys, "left").select(*keys, "n", *cols)
 
 
 def box_stats(values: DataFrame, keys: Sequence[str], value: str, quartiles: DataFrame) -> DataFrame:
