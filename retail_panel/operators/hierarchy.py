@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_panel.functions.sizing import bounded_broadcast
+from retail_panel.functions.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast, has_at_most
 from retail_panel.operators.rolling import with_trailing_means
 
 #: Hierarchy level -> the store column naming its members (None: one member).
@@ -30,16 +30,18 @@ def _sum_sales(col: str = "sales"):
 def sales_by_place_day(train: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales per (state, city, date); unlisted stores form the null place.
 
-    Lines are first summed per store-day (map-side combined, so a store
-    holding a large share of lines is reduced before any shuffle); only
-    those sums meet the store list.
+    A small store list is broadcast to the lines, which are then summed
+    once.  Otherwise the lines are first summed per store-day (map-side
+    combined, so a store holding a large share of lines is reduced before
+    any shuffle) and only those sums meet the store list.
     """
-    per_store_day = (train.groupBy("store_nbr", "date")
-                     .agg(F.sum("sales").alias("sales")))
-    places = bounded_broadcast(stores.select("store_nbr", "state", "city"))
-    return (per_store_day.join(places, "store_nbr", "left")
-            .groupBy("state", "city", "date")
-            .agg(_sum_sales().alias("sales")))
+    places = stores.select("store_nbr", "state", "city")
+    if has_at_most(places, DEFAULT_BROADCAST_ROWS):
+        located = train.select("store_nbr", "date", "sales").join(F.broadcast(places), "store_nbr", "left")
+    else:
+        located = (train.groupBy("store_nbr", "date").agg(F.sum("sales").alias("sales"))
+                   .join(places, "store_nbr", "left"))
+    return located.groupBy("state", "city", "date").agg(_sum_sales().alias("sales"))
 
 
 def hierarchy_sales(train: DataFrame, stores: DataFrame, levels=("country", "state", "city")) -> DataFrame:
