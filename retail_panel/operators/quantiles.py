@@ -93,10 +93,19 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
                         "quantile_brackets")
     small_keys = stats.filter(F.col("n") <= whole_group_rows).select(*keys)
     large = stats.filter(F.col("n") > whole_group_rows)
-    small = series_quantiles(vals.join(bounded_broadcast(small_keys), keys, "left_semi"),
-                             keys, "_v", probs, cols)
-    band = MAX_BAND_ROWS if max_band is None else max_band
-    return small.unionByName(_bracketed(vals, large, keys, probs, cols, max_band=band))
+    parts = []
+    if not small_keys.isEmpty():
+        parts.append(series_quantiles(vals.join(bounded_broadcast(small_keys), keys, "left_semi"),
+                                      keys, "_v", probs, cols))
+    if not large.isEmpty():
+        band = MAX_BAND_ROWS if max_band is None else max_band
+        parts.append(_bracketed(vals, large, keys, probs, cols, max_band=band))
+    if not parts:
+        return stats.select(*keys, "n", *[F.lit(None).cast("double").alias(c) for c in cols])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 #: Largest bracket ranked in one task; wider brackets are refined first.

@@ -52,11 +52,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers.
+    """Make this package importable in local-mode Python workers.
 
-    Grouped pandas functions are pickled by reference, so executors must be
-    able to import ``retail_panel``.  When it is not installed there, a zip
-    of the package is distributed with ``addPyFile`` (once per context).
+    Grouped pandas functions are pickled by reference, so workers must be
+    able to import ``retail_panel``.  On a cluster the package is shipped
+    the usual way (``spark-submit --py-files`` or installed on the
+    executors); in local mode a zip of it is added with ``addPyFile``, once
+    per context.
     """
     import os
     import tempfile
@@ -64,7 +66,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)

@@ -205,3 +205,15 @@ def test_wide_table_store_day_plan_matches_broadcast_plan(spark, small_dir):
     via_store_days = enrich.wide_table(*args, broadcast_rows=1)
     assert via_store_days.count() == direct.count()
     assert via_store_days.exceptAll(direct).count() == 0 and direct.exceptAll(via_store_days).count() == 0
+
+
+def test_numeric_downcast_writes_narrow_types(spark, small_dir):
+    from retail_panel.plans import reports
+    from retail_panel.plans.output import table_dir
+    plan = {r["column_name"]: r["chosen_type"] for r in reports.numeric_downcast(spark, small_dir).collect()}
+    written = spark.read.parquet(table_dir(spark, "clean_wide_table_narrow"))
+    types = dict(written.dtypes)
+    names = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "BIGINT": "bigint",
+             "FLOAT": "float", "DOUBLE": "double"}
+    assert plan and all(types[c] == names[t] for c, t in plan.items())
+    assert written.count() == spark.read.parquet(f"{small_dir}/train.parquet").count()
