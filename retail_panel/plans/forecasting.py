@@ -150,41 +150,31 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("store_nbr", "date", "model", "h", "forecast"))
 
 
-#: Days of history behind the level and weekday profile of the answer file.
-RECENT_DAYS = 56
-LEVEL_DAYS = 28
+#: Days of history behind each request's forecast.
+HISTORY_DAYS = 365
 
 
-def request_forecasts(train: DataFrame, requests: DataFrame, recent_days: int = RECENT_DAYS,
-                      level_days: int = LEVEL_DAYS) -> DataFrame:
-    """A forecast for every request id from recent store-family history.
+def request_forecasts(train: DataFrame, requests: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """A forecast for every request id from its store and family's history.
 
-    On the ``log1p`` scale, a series' level is its mean over the last
-    ``level_days`` days and its weekday effect the weekday mean over the last
-    ``recent_days`` minus the overall mean; days without a line count as zero
-    sales.  A store and family without recent history is forecast as 0.
-    Only the recent days are read (the date filter reaches the scan), and
-    everything is a grouped aggregate over store-family-days.
+    Squared log error is smallest, for a constant forecast, at the mean of
+    ``log1p(sales)``; so each request gets ``expm1`` of that mean over its
+    store and family's days with a line in the last ``history_days`` days.
+    Lines are sparse (a store-day carries only some families), so a day
+    without a line is not read as zero.  A store and family without recent
+    lines is forecast as 0.  Only the recent days are read (the date filter
+    reaches the scan); the rest is a grouped aggregate and one join.
     """
     last = train.agg(F.max("date").alias("d")).first()["d"]
-    since = F.date_sub(F.lit(last), recent_days - 1)
-    level_since = F.date_sub(F.lit(last), level_days - 1)
-    days = (train.filter(F.col("date") >= since)
-            .groupBy("store_nbr", "family", "date")
-            .agg(F.sum("sales").cast("double").alias("s"))
-            .withColumn("ly", F.log1p(F.greatest(F.coalesce("s", F.lit(0.0)), F.lit(0.0))))
-            .withColumn("dow", F.dayofweek("date")))
-    weeks = recent_days / 7.0
-    level = days.groupBy("store_nbr", "family").agg(
-        (F.sum(F.when(F.col("date") >= level_since, F.col("ly")).otherwise(0.0)) / level_days).alias("level"),
-        (F.sum("ly") / recent_days).alias("overall"))
-    weekday = days.groupBy("store_nbr", "family", "dow").agg((F.sum("ly") / weeks).alias("dow_mean"))
-    req = requests.select("id", "store_nbr", "family", F.dayofweek("date").alias("dow"))
-    log_f = (F.coalesce(F.col("level"), F.lit(0.0))
-             + F.coalesce(F.col("dow_mean"), F.lit(0.0)) - F.coalesce(F.col("overall"), F.lit(0.0)))
-    return (req.join(level, ["store_nbr", "family"], "left")
-            .join(weekday, ["store_nbr", "family", "dow"], "left")
-            .select("id", F.expm1(F.greatest(log_f, F.lit(0.0))).alias("sales"))
+    since = F.date_sub(F.lit(last), history_days - 1)
+    level = (train.filter(F.col("date") >= since)
+             .groupBy("store_nbr", "family", "date")
+             .agg(F.sum("sales").cast("double").alias("s"))
+             .groupBy("store_nbr", "family")
+             .agg(F.avg(F.log1p(F.greatest(F.coalesce("s", F.lit(0.0)), F.lit(0.0)))).alias("level")))
+    return (requests.select("id", "store_nbr", "family")
+            .join(level, ["store_nbr", "family"], "left")
+            .select("id", F.expm1(F.coalesce(F.col("level"), F.lit(0.0))).alias("sales"))
             .dropDuplicates(["id"]))
 
 

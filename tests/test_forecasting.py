@@ -96,3 +96,28 @@ def test_regression_features_only_look_back_28_days(spark):
     assert math.isclose(feats[d]["lag28"], math.log1p(32.0))
     assert math.isclose(feats[d]["mean_28_34"], np.mean(np.log1p(np.arange(26, 33, dtype=float))))
     assert feats[d]["oil_price"] == 30.0
+
+
+def test_request_forecasts_beat_simple_rules_on_held_out_days(spark):
+    train = read_table(spark, _dir("sf0.01"), "train")
+    last = train.agg(F.max("date")).first()[0]
+    cut = last - dt.timedelta(days=16)
+    history = train.filter(F.col("date") <= F.lit(cut))
+    held = (train.filter(F.col("date") > F.lit(cut))
+            .groupBy("store_nbr", "family", "date")
+            .agg(F.greatest(F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("actual"))
+            .withColumn("id", F.xxhash64("store_nbr", "family", "date")))
+    requests = held.select("id", "date", "store_nbr", "family", F.lit(0).alias("onpromotion"))
+    ours = forecasting.request_forecasts(history, requests)
+    recent = (history.filter(F.col("date") > F.lit(cut - dt.timedelta(days=28)))
+              .groupBy("store_nbr", "family").agg((F.sum("sales").cast("double") / 28).alias("m")))
+    scored = (held.join(ours, "id")
+              .join(recent, ["store_nbr", "family"], "left")
+              .select("actual", "sales", F.coalesce("m", F.lit(0.0)).alias("mean28")))
+
+    def rmsle(col):
+        return F.sqrt(F.avg(F.pow(F.log1p(F.greatest(col, F.lit(0.0))) - F.log1p("actual"), 2)))
+
+    row = scored.agg(rmsle(F.col("sales")).alias("ours"), rmsle(F.lit(0.0)).alias("zero"),
+                     rmsle(F.col("mean28")).alias("mean28")).first()
+    assert row["ours"] < row["zero"] and row["ours"] < row["mean28"], row
