@@ -94,7 +94,9 @@ def ranked_duplicates(holidays: DataFrame, dates: list[dt.date] | None = None,
     """Number the competing observed national holidays on the given dates.
 
     By default the dates are those with more than one observed national row.
-    ``rn`` counts 1, 2, ... within a date in order of ``type``.
+    ``rn`` counts 1, 2, ... within a date in order of ``type``; rows of one
+    type are further ordered by name and description, so the numbering is
+    reproducible.
     """
     national = observed_holidays(holidays, start, end, NATIONAL)
     if dates is None:
@@ -103,7 +105,7 @@ def ranked_duplicates(holidays: DataFrame, dates: list[dt.date] | None = None,
                     .filter(F.col("_n") > 1).drop("_n"))
     else:
         national = national.filter(F.col("date").isin(list(dates)))
-    rn = F.row_number().over(Window.partitionBy("date").orderBy("type"))
+    rn = F.row_number().over(Window.partitionBy("date").orderBy("type", "locale_name", "description"))
     return national.select("date", rn.cast("int").alias("rn"), "type", "locale_name", "description")
 
 

@@ -6,6 +6,6 @@ WITH obs AS (
 ),
 nat AS (SELECT * FROM obs WHERE locale = 'National'),
 multi AS (SELECT date FROM nat GROUP BY date HAVING count(*) > 1)
-SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY type) AS INTEGER) AS rn,
+SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY type, locale_name, description) AS INTEGER) AS rn,
        type, locale_name, description
 FROM nat WHERE date IN (SELECT date FROM multi)

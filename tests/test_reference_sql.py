@@ -34,8 +34,8 @@ JOBS = {
         "baseline_leaderboard"]},
 }
 
-#: Rows whose order numbers tie are allowed to swap; compare without them.
-TIED_ORDER = {"ranked_duplicates": ["rn", "locale_name", "description"]}
+#: Columns left out of the comparison, per job (none at present).
+TIED_ORDER: dict[str, list[str]] = {}
 
 
 @pytest.mark.parametrize("name", sorted(sql_reference.available()))
