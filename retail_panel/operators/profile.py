@@ -26,22 +26,34 @@ PROFILE_COLUMNS = ["table_name", "column_name", "n", "n_distinct", "n_zero", "mi
                    "stddev", "q1", "median", "q3", "skewness", "kurtosis"]
 
 
-def _long(tables: Mapping[str, DataFrame], numeric: bool) -> DataFrame | None:
-    parts = []
+def _long(tables: Mapping[str, DataFrame], numeric: bool) -> tuple[DataFrame | None, list[tuple[str, str]]]:
+    """``(_col, value)`` rows for every column of one kind, and the
+    ``(table_name, column_name)`` of each ``_col`` index.  A small integer
+    key keeps the exploded rows narrow; names are put back at the end."""
+    parts, names = [], []
     for name, df in tables.items():
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC) == numeric]
         if not cols:
             continue
         vtype = "double" if numeric else "string"
-        parts.append(df.select(F.explode(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(c).cast(vtype).alias("value")) for c in cols])).alias("s")).select("s.*"))
+        entries = []
+        for c in cols:
+            entries.append(F.struct(F.lit(len(names)).alias("_col"), F.col(c).cast(vtype).alias("value")))
+            names.append((name, c))
+        parts.append(df.select(F.explode(F.array(*entries)).alias("s")).select("s.*"))
     if not parts:
-        return None
+        return None, names
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out, names
+
+
+def _named(df: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
+    tables = F.array(*[F.lit(t) for t, _ in names])
+    columns = F.array(*[F.lit(c) for _, c in names])
+    return df.withColumn("table_name", F.element_at(tables, F.col("_col") + 1)) \
+             .withColumn("column_name", F.element_at(columns, F.col("_col") + 1))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,26 +61,26 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Date and text columns get only ``n`` and ``n_distinct``.
     """
-    keys = ["table_name", "column_name"]
     parts = []
-    nums = _long(tables, numeric=True)
+    nums, num_names = _long(tables, numeric=True)
     if nums is not None:
         nums = nums.filter(F.col("value").isNotNull())
-        stats = nums.groupBy(*keys).agg(
+        stats = nums.groupBy("_col").agg(
             F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("n_distinct"),
             F.count_if(F.col("value") == 0).alias("n_zero"), F.min("value").alias("min"),
             F.max("value").alias("max"), F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("stddev"), F.skewness("value").alias("skewness"),
             F.kurtosis("value").alias("kurtosis"))
-        quart = exact_quantiles(nums, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
-        parts.append(stats.join(quart, keys, "left").select(*PROFILE_COLUMNS))
-    texts = _long(tables, numeric=False)
+        quart = exact_quantiles(nums, ["_col"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+        parts.append(_named(stats.join(quart, "_col", "left"), num_names).select(*PROFILE_COLUMNS))
+    texts, text_names = _long(tables, numeric=False)
     if texts is not None:
-        tstats = (texts.filter(F.col("value").isNotNull()).groupBy(*keys)
+        tstats = (texts.filter(F.col("value").isNotNull()).groupBy("_col")
                   .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("n_distinct")))
         null_d = F.lit(None).cast("double")
-        parts.append(tstats.select(*keys, "n", "n_distinct", F.lit(None).cast("bigint").alias("n_zero"),
-                                   *[null_d.alias(c) for c in PROFILE_COLUMNS[5:]]))
+        parts.append(_named(tstats, text_names).select(
+            "table_name", "column_name", "n", "n_distinct", F.lit(None).cast("bigint").alias("n_zero"),
+            *[null_d.alias(c) for c in PROFILE_COLUMNS[5:]]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
