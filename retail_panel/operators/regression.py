@@ -25,7 +25,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_panel.functions.sizing import bounded_broadcast
+from retail_panel.functions.sizing import (DEFAULT_BROADCAST_ROWS, bounded_broadcast, broadcast_when,
+                                          has_at_most)
 from retail_panel.operators import holidays as hol
 
 LAG_DAYS = (28, 35, 42)
@@ -89,10 +90,13 @@ def regression_features(days: DataFrame, stores: DataFrame, holidays: DataFrame,
         F.log1p(F.greatest(F.coalesce(F.col("onpromotion_sum").cast("double"), F.lit(0.0)),
                            F.lit(0.0))).alias("promo"))
     nat, reg, loc = holiday_flags(stores, holidays)
+    # The flag tables come from the holiday table and can only be smaller.
+    # The filled oil calendar grows with the date span, so it is counted.
+    small_calendar = has_at_most(holidays, DEFAULT_BROADCAST_ROWS)
     feats = (feats.join(bounded_broadcast(stores.select("store_nbr", "city", "state")), "store_nbr", "left")
-             .join(bounded_broadcast(nat), "date", "left")
-             .join(bounded_broadcast(reg), ["date", "state"], "left")
-             .join(bounded_broadcast(loc), ["date", "city"], "left")
+             .join(broadcast_when(nat, small_calendar), "date", "left")
+             .join(broadcast_when(reg, small_calendar), ["date", "state"], "left")
+             .join(broadcast_when(loc, small_calendar), ["date", "city"], "left")
              .join(bounded_broadcast(oil_filled(oil)), "date", "left"))
     fill = {c: 0.0 for c in ["lag28", "lag35", "lag42", "mean_28_34", "mean_28_55", "tickets_lag28",
                              "hol_national", "hol_regional", "hol_local", "oil_price"]}
