@@ -84,13 +84,31 @@ def test_approx_sales_deciles_within_rank_bound(spark):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_approx_box_stats_close_to_exact(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    exact = {(r[0], r[1], r[2]): r for r in reports.seasonal_box_stats(spark, data_dir).collect()}
-    approx_rows = {(r[0], r[1], r[2]): r for r in reports.approx_seasonal_box_stats(spark, data_dir).collect()}
-    assert exact.keys() == approx_rows.keys()
-    for k, r in exact.items():
-        assert approx_rows[k]["n"] == r["n"]
+def test_approx_box_stats_follow_the_rank_rule(spark):
+    from retail_panel.operators import series
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    daily = series.store_daily_totals(read_table(spark, data_dir, "train"),
+                                      read_table(spark, data_dir, "store_transactions"))
+    values = series._long_measures(daily).filter("value is not null").toPandas()
+    got = reports.approx_seasonal_box_stats(spark, data_dir).toPandas()
+    exact = reports.seasonal_box_stats(spark, data_dir).toPandas().set_index(["grouping", "grp", "measure"])
+    for _, r in got.iterrows():
+        xs = np.sort(values[(values.grouping == r.grouping) & (values.grp == r.grp)
+                            & (values.measure == r.measure)]["value"].to_numpy())
+        n = len(xs)
+        assert r.n == n == exact.loc[(r.grouping, r.grp, r.measure), "n"]
+        for col, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            v = r[col]
+            lo, hi = np.searchsorted(xs, v, "left"), np.searchsorted(xs, v, "right") - 1
+            assert hi >= lo, "quartile must be one of the group's values"
+            target = p * (n - 1)
+            assert lo - 0.01 * n - 1e-9 <= target <= hi + 0.01 * n + 1e-9
+        iqr = r.q3 - r.q1
+        lf, uf = r.q1 - 1.5 * iqr, r.q3 + 1.5 * iqr
+        assert math.isclose(r.lower_fence, lf, abs_tol=1e-9) and math.isclose(r.upper_fence, uf, abs_tol=1e-9)
+        inside = xs[(xs >= lf) & (xs <= uf)]
+        assert r.whisker_low == inside.min() and r.whisker_high == inside.max()
+        assert r.outliers == n - len(inside)
 
 
 def _group(values, cutoff="2016-03-01"):
