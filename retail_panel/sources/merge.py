@@ -8,8 +8,10 @@ restart skips the batches with a marker and redoes the rest, so no batch
 is lost or applied twice.  Because the current row is the highest id,
 batches commute: the merged view does not depend on how the ids are split.
 
-The current table is read as the newest row per key across the batch
-folders (merge on read).
+The current table is read as the newest row per key across the latest
+snapshot and the batch folders after it (merge on read); :func:`compact`
+folds the committed batches into a new snapshot, which is recorded only
+once it is completely written.
 """
 
 from __future__ import annotations
@@ -41,15 +43,21 @@ def committed_batches(spark: SparkSession, target: str) -> set[int]:
 ROWS_PER_BATCH = 50_000_000
 
 
+#: Batches allowed after the latest snapshot before a merge compacts.
+COMPACT_AFTER = 16
+
+
 def merge_in_batches(spark: SparkSession, source: DataFrame, target: str,
                      n_batches: int | None = None, stop_after: int | None = None,
-                     rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                     rows_per_batch: int = ROWS_PER_BATCH, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Apply ``source`` to ``target`` in ascending id ranges.
 
     ``n_batches`` ranges of equal id width, or by default as many as give
     about ``rows_per_batch`` lines each.  Lines with a null sales value are
     ignored.  ``stop_after`` stops once that many batches were applied in
-    this run (to exercise restarts).  Returns the current table.
+    this run (to exercise restarts).  When more than ``compact_after``
+    batches follow the latest snapshot, the batches are compacted.  Returns
+    the current table.
     """
     bounds = source.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
                         F.count(F.lit(1)).alias("n")).first()
@@ -73,13 +81,46 @@ def merge_in_batches(spark: SparkSession, source: DataFrame, target: str,
                                F.lit(end).alias("id_to"))
          .write.mode("overwrite").parquet(f"{target}/_progress/b={b}"))
         applied += 1
+    done = committed_batches(spark, target)
+    snaps = [s for s in _snapshots(spark, target) if s in done]
+    if len([b for b in done if b > (snaps[-1] if snaps else -1)]) > compact_after:
+        return compact(spark, target)
     return current_table(spark, target)
 
 
+def _snapshots(spark: SparkSession, target: str) -> list[int]:
+    try:
+        marks = spark.read.parquet(f"{target}/_snapshots")
+    except Exception:  # no snapshot recorded yet
+        return []
+    return sorted({r[0] for r in marks.select("through_batch").distinct().collect()})
+
+
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """Newest row per key across all committed batches."""
+    """Newest row per key across the latest snapshot and later batches."""
     done = committed_batches(spark, target)
-    if not done:
+    snaps = [s for s in _snapshots(spark, target) if s in done]
+    through = snaps[-1] if snaps else -1
+    paths = [f"{target}/batches/batch={b}" for b in sorted(done) if b > through]
+    if through >= 0:
+        paths.append(f"{target}/snapshots/through={through}")
+    if not paths:
         return spark.createDataFrame([], TRAIN)
-    paths = [f"{target}/batches/batch={b}" for b in sorted(done)]
     return _winners(spark.read.schema(TRAIN).parquet(*paths))
+
+
+def compact(spark: SparkSession, target: str) -> DataFrame:
+    """Fold every committed batch into one snapshot and return the table.
+
+    The snapshot is written first and recorded afterwards, so a stop in
+    between leaves the previous state in force; compacting again redoes it.
+    """
+    done = committed_batches(spark, target)
+    if not done:
+        return current_table(spark, target)
+    through = max(done)
+    path = f"{target}/snapshots/through={through}"
+    current_table(spark, target).write.mode("overwrite").parquet(path)
+    (spark.range(1).select(F.lit(through).alias("through_batch"))
+     .write.mode("overwrite").parquet(f"{target}/_snapshots/s={through}"))
+    return current_table(spark, target)

@@ -101,6 +101,17 @@ def test_merge_independent_of_batches_and_restarts(spark):
     assert keys[(D(2016, 1, 1), 1, "A")] == 6  # the restated line wins
 
 
+def test_merge_compaction_keeps_the_table(spark):
+    data = _lines(spark)
+    want = spark_rows(merge.merge_in_batches(spark, data, tempfile.mkdtemp(prefix="rp-m1-"), n_batches=1))
+    target = tempfile.mkdtemp(prefix="rp-m2-")
+    merge.merge_in_batches(spark, data, target, n_batches=4, stop_after=2)
+    assert_same_rows(spark_rows(merge.compact(spark, target)), spark_rows(merge.current_table(spark, target)))
+    resumed = merge.merge_in_batches(spark, data, target, n_batches=4)
+    assert_same_rows(spark_rows(resumed), want)
+    assert_same_rows(spark_rows(merge.compact(spark, target)), want)
+
+
 def test_jdbc_range_read_round_trip(spark):
     import uuid
     data = _lines(spark)
@@ -138,3 +149,12 @@ def test_tree_regressor_candidate(spark):
                                     "store_nbr long, fold int, cutoff date, test_start date, test_end date")
     out = regression.fit_and_forecast(feats, windows, "random_forest").collect()
     assert len(out) == 5 and all(r["forecast"] >= 0 for r in out)
+
+
+def test_merge_compacts_when_batches_pile_up(spark):
+    data = _lines(spark)
+    target = tempfile.mkdtemp(prefix="rp-m3-")
+    out = merge.merge_in_batches(spark, data, target, n_batches=5, compact_after=2)
+    assert merge._snapshots(spark, target)
+    want = spark_rows(merge.merge_in_batches(spark, data, tempfile.mkdtemp(prefix="rp-m4-"), n_batches=1))
+    assert_same_rows(spark_rows(out), want)
