@@ -133,18 +133,21 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = series.backtest_folds(grid)
     future = _future_days(t)
     features = materialize(_regression_inputs(t, future), "features")
-    board = forecast.leaderboard(forecast.forecast_errors(
-        all_candidates(spark, t, grid, folds, features), grid))
-    winners = board.filter("is_best").select("store_nbr", F.col("model").alias("winner"))
     last = grid.groupBy("store_nbr").agg(F.max("date").alias("cutoff"))
     end = future.groupBy("store_nbr").agg(F.max("date").alias("test_end"))
     refit = (last.join(end, "store_nbr")
              .filter(F.col("test_end") > F.col("cutoff"))
              .select("store_nbr", F.lit(0).cast("int").alias("fold"), "cutoff",
                      F.date_add("cutoff", 1).alias("test_start"), "test_end"))
-    forecasts = all_candidates(spark, t, grid, refit, features)
+    windows = folds.select(*refit.columns).unionByName(refit)
+    # One run of every candidate over the backtest folds and the refit
+    # window (fold 0) together, written once and read twice.
+    forecasts = materialize(all_candidates(spark, t, grid, windows, features), "candidate_forecasts")
+    board = forecast.leaderboard(forecast.forecast_errors(forecasts.filter(F.col("fold") > 0), grid))
+    winners = board.filter("is_best").select("store_nbr", F.col("model").alias("winner"))
     requested = future.select("store_nbr", "date")
-    return (forecasts.join(bounded_broadcast(winners), "store_nbr")
+    return (forecasts.filter(F.col("fold") == 0)
+            .join(bounded_broadcast(winners), "store_nbr")
             .filter(F.col("model") == F.col("winner"))
             .join(requested, ["store_nbr", "date"], "left_semi")
             .select("store_nbr", "date", "model", "h", "forecast"))
