@@ -1,8 +1,9 @@
 """Loading jobs: typed ingestion with quarantine and the restatement merge.
 
 Targets live under the session's output folder, in a sub-folder named by a
-fingerprint of the source folder, so a rerun on the same source resumes or
-replaces its own target and never mixes two sources.
+fingerprint of the source folder and the library version, so a rerun on the
+same source resumes or replaces its own target and never mixes two sources
+or the output of two versions.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retail_panel import __version__
+
 from retail_panel.plans.output import table_dir
 from retail_panel.sources import ingest, merge
 from retail_panel.sources.tables import read_table, table_path
 
 
 def source_tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    key = f"{data_dir.rstrip('/')}|{__version__}"
+    return hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
 
 
 def train_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
