@@ -13,7 +13,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_panel import __version__
-
 from retail_panel.plans.output import table_dir
 from retail_panel.sources import ingest, merge
 from retail_panel.sources.tables import read_table, table_path
