@@ -212,6 +212,13 @@ def approx_seasonal_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.seasonal_box_stats(_daily(spark, data_dir), approximate=True)
 
 
+def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lift per store and holiday scope against nearby same weekdays."""
+    from retail_panel.operators.holiday_effect import holiday_effect as effect
+    t = Tables(spark, data_dir)
+    return effect(_daily(spark, data_dir), t.stores, t.holidays_events)
+
+
 def treat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.treat_outliers(_daily(spark, data_dir))
 
