@@ -143,3 +143,23 @@ def calendar_parts(train: DataFrame) -> DataFrame:
 def store_slice(train: DataFrame, store_nbr: int) -> DataFrame:
     """All sales lines of one store (the filter reaches the Parquet scan)."""
     return train.filter(F.col("store_nbr") == F.lit(store_nbr))
+
+
+def promotion_lift(train: DataFrame) -> DataFrame:
+    """Sales on promotion days against other days, per store and family.
+
+    Lines are summed per store-family-day first (a day is a promotion day
+    when any of its lines has items on promotion); days without a sales
+    value are left out.  ``lift`` is ``expm1`` of the difference of mean
+    ``log1p`` sales, null when either kind of day is missing.
+    """
+    days = (train.groupBy("store_nbr", "family", "date")
+            .agg(F.sum("sales").cast("double").alias("_s"), F.sum("onpromotion").alias("_p"))
+            .filter(F.col("_s").isNotNull())
+            .withColumn("_ly", F.log1p(F.greatest("_s", F.lit(0.0))))
+            .withColumn("_promo", F.coalesce(F.col("_p") > 0, F.lit(False))))
+    out = days.groupBy("store_nbr", "family").agg(
+        F.count_if("_promo").alias("promo_days"), F.count_if(~F.col("_promo")).alias("base_days"),
+        F.avg(F.when(F.col("_promo"), F.col("_ly"))).alias("promo_mean_log"),
+        F.avg(F.when(~F.col("_promo"), F.col("_ly"))).alias("base_mean_log"))
+    return out.withColumn("lift", F.expm1(F.col("promo_mean_log") - F.col("base_mean_log")))

@@ -95,6 +95,10 @@ def store_family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.store_family_totals(Tables(spark, data_dir).train)
 
 
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.promotion_lift(Tables(spark, data_dir).train)
+
+
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.value_counts(Tables(spark, data_dir).train, "store_nbr")
 

@@ -27,6 +27,7 @@ JOBS = {
         "ranked_duplicates", "holiday_day_counts", "holiday_reconciliation", "scope_collisions",
         "city_timeline", "store_observations", "state_footprint", "city_footprint", "distinct_members",
         "families_sold", "families_not_sold", "family_counts", "store_family_totals", "value_counts",
+        "promotion_lift",
         "calendar_parts", "store_slice", "geocode_places", "table_shapes", "null_counts",
         "duplicate_keys", "constraint_violations", "column_profile", "correlation_profile",
         "oil_sales_correlation", "numeric_downcast", "store_daily_totals", "year_slice", "daily_grid",
