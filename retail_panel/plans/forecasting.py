@@ -193,3 +193,34 @@ def sales_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_dir(spark, "sales_submission")
     answers.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("id long, sales double").option("header", True).csv(path)
+
+
+#: Days held out when backtesting the request forecaster.
+HOLDOUT_DAYS = 16
+
+
+def request_backtest(train: DataFrame, holdout_days: int = HOLDOUT_DAYS,
+                     history_days: int = HISTORY_DAYS) -> DataFrame:
+    """RMSLE of the request forecaster on the last ``holdout_days`` days.
+
+    Every store-family-day with lines in the held-out window becomes a
+    request, forecast from the history before the window only, and is
+    scored against its summed sales (negatives as 0).  One row per store
+    and family: ``n_days`` scored and ``rmsle``.
+    """
+    last = train.agg(F.max("date").alias("d")).first()["d"]
+    cut = F.date_sub(F.lit(last), holdout_days)
+    held = (train.filter(F.col("date") > cut)
+            .groupBy("store_nbr", "family", "date")
+            .agg(F.greatest(F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("actual"))
+            .withColumn("id", F.xxhash64("store_nbr", "family", "date")))
+    answers = request_forecasts(train.filter(F.col("date") <= cut), held, history_days)
+    scored = held.join(answers, "id")
+    err = F.pow(F.log1p("sales") - F.log1p("actual"), 2)
+    return (scored.groupBy("store_nbr", "family")
+            .agg(F.count(F.lit(1)).alias("n_days"), F.sqrt(F.avg(err)).alias("rmsle")))
+
+
+def submission_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the answer-file method forecasts the last 16 days of history."""
+    return request_backtest(Tables(spark, data_dir).train)

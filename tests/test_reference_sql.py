@@ -18,6 +18,7 @@ JOBS = {
     "dimension_ingest": loading.dimension_ingest,
     "train_restatement_merge": loading.train_restatement_merge,
     "series_autocorrelation": forecasting.series_autocorrelation,
+    "submission_backtest": forecasting.submission_backtest,
     "streaming_wide_table": streams.streaming_wide_table,
     "streaming_store_daily_totals": streams.streaming_store_daily_totals,
     "streaming_city_sales": streams.streaming_city_sales,
