@@ -126,3 +126,18 @@ def metric_errors(forecasts: DataFrame, grid: DataFrame,
              .filter(F.col("_actual").isNotNull() & F.col("forecast").isNotNull()))
     return pairs.groupBy(*keys).agg(*[fn(F.col("_actual"), F.col("forecast")).alias(name)
                                       for name, fn in metrics.items()])
+
+
+def linear_trend_forecasts(grid: DataFrame, folds: DataFrame, value: str = "sales_sum") -> DataFrame:
+    """A least-squares line through each (store, fold)'s training values,
+    extended over the test days (``regr_slope`` and ``regr_intercept`` on
+    the day number), floored at zero."""
+    train = training_rows(grid, folds, value).withColumn("_x", F.unix_date("date").cast("double"))
+    fit = train.groupBy("store_nbr", "fold").agg(
+        F.regr_slope(F.col(value), F.col("_x")).alias("_b"),
+        F.regr_intercept(F.col(value), F.col("_x")).alias("_a"),
+        F.avg(value).alias("_mean"))
+    line = F.coalesce(F.col("_a") + F.col("_b") * F.unix_date("date").cast("double"), F.col("_mean"))
+    return (test_days(folds).join(fit, ["store_nbr", "fold"])
+            .select("store_nbr", F.col("fold").cast("int").alias("fold"), F.lit("linear_trend").alias("model"),
+                    "date", "h", F.greatest(line, F.lit(0.0)).alias("forecast")))

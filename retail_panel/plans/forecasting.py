@@ -73,6 +73,7 @@ def all_candidates(spark: SparkSession, t: Tables, grid: DataFrame, windows: Dat
                    features: DataFrame) -> DataFrame:
     cols = forecast.FORECAST_COLUMNS
     return (forecast.baseline_forecasts(grid, windows).select(*cols)
+            .unionByName(forecast.linear_trend_forecasts(grid, windows).select(*cols))
             .unionByName(statistical_candidates(grid, windows).select(*cols))
             .unionByName(regression.fit_and_forecast(features, windows).select(*cols)))
 

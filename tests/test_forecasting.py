@@ -121,3 +121,13 @@ def test_request_forecasts_beat_simple_rules_on_held_out_days(spark):
     row = scored.agg(rmsle(F.col("sales")).alias("ours"), rmsle(F.lit(0.0)).alias("zero"),
                      rmsle(F.col("mean28")).alias("mean28")).first()
     assert row["ours"] < row["zero"] and row["ours"] < row["mean28"], row
+
+
+def test_linear_trend_extends_a_line(spark):
+    days = [dt.date(2016, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    grid = spark.createDataFrame([(1, d, 10.0 + 2 * i) for i, d in enumerate(days)],
+                                 "store_nbr long, date date, sales_sum double")
+    folds = spark.createDataFrame([(1, 1, days[29], days[30], days[39])],
+                                  "store_nbr long, fold int, cutoff date, test_start date, test_end date")
+    out = {r["h"]: r["forecast"] for r in forecast.linear_trend_forecasts(grid, folds).collect()}
+    assert len(out) == 10 and all(math.isclose(out[h], 10.0 + 2 * (29 + h), rel_tol=1e-9) for h in out)
