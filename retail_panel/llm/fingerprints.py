@@ -27,20 +27,24 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def packed(items: Iterator[tuple[int, np.ndarray, np.ndarray | None]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack (owner, fingerprints, places) into blocks; a place is any fixed-size item beside a fingerprint, or None."""
+def packed(items: Iterator[tuple[int, np.ndarray, np.ndarray | None]], buckets: int, kind: type = np.uint64) -> Iterator[pa.RecordBatch]:
+    """Pack (owner, fingerprints, places) into blocks; a place is any fixed-size item beside a fingerprint, or None.
+
+    With ``kind`` uint32, buckets hold half of each fingerprint.  Together with
+    the bucket that is enough where a chance match does no harm.
+    """
     held, size = [], 0
     for item in items:
         held.append(item)
         size += len(item[1])
         if size >= AT_ONCE:
-            yield _pack(held, buckets)
+            yield _pack(held, buckets, kind)
             held, size = [], 0
     if size:
-        yield _pack(held, buckets)
+        yield _pack(held, buckets, kind)
 
 
-def _pack(items: list[tuple[int, np.ndarray, np.ndarray | None]], buckets: int) -> pa.RecordBatch:
+def _pack(items: list[tuple[int, np.ndarray, np.ndarray | None]], buckets: int, kind: type) -> pa.RecordBatch:
     prints = np.concatenate([item[1] for item in items])
     places = None if items[0][2] is None else np.concatenate([item[2] for item in items])
     owner = np.repeat(np.arange(len(items)), [len(item[1]) for item in items])
@@ -54,16 +58,16 @@ def _pack(items: list[tuple[int, np.ndarray, np.ndarray | None]], buckets: int)
         if len(rows):
             starts = np.flatnonzero(np.diff(owner[rows], prepend=-1))
             counts = np.diff(starts, append=len(rows)).astype(np.uint32)
-            for column, value in zip(columns, (b, owners[owner[rows[starts]]].tobytes(), counts.tobytes(), prints[rows].tobytes(), b"" if places is None else places[rows].tobytes()), strict=True):
+            for column, value in zip(columns, (b, owners[owner[rows[starts]]].tobytes(), counts.tobytes(), prints[rows].astype(kind).tobytes(), b"" if places is None else places[rows].tobytes()), strict=True):
                 column.append(value)
     kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
     return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["bucket", "owners", "counts", "prints", "places"])
 
 
-def equal_ones(blocks: pd.DataFrame, place: np.dtype | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+def equal_ones(blocks: pd.DataFrame, place: np.dtype | None = None, kind: type = np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """The fingerprints of a bucket that occur twice or more: their group numbers (ascending), owners and places."""
     joined = lambda name, kind: np.frombuffer(b"".join(blocks[name]), kind)
-    prints = joined("prints", np.uint64)
+    prints = joined("prints", kind)
     order = np.argsort(prints, kind="stable")
     ordered = prints[order]
     same = ordered[1:] == ordered[:-1]

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_panel.functions.sizing import bounded_broadcast
 from retail_panel.llm.components import components
 from retail_panel.llm.fingerprints import BLOCK_SCHEMA, equal_ones, mixed, packed
 from retail_panel.plans.output import materialize, python_parallelism
@@ -34,7 +35,7 @@ from retail_panel.plans.output import materialize, python_parallelism
 WORDS = 5
 #: Frequent shingles are looked for in one of so many documents, and at most so many are set aside.
 #: This only steers which signatures are made; the links found are the same with any list.
-FREQUENT_IN, FREQUENT_TIMES, FREQUENT_MOST = 32, 8, 1_000_000
+FREQUENT_IN, FREQUENT_TIMES, FREQUENT_MOST = 8, 4, 1_000_000
 
 
 class WordHashes(dict):
@@ -149,10 +150,10 @@ def _groups(texts: DataFrame) -> DataFrame:
                     features = shingles(text.as_py())
                     marks = signatures(features, frequent.value)
                     yield set_key(features), marks, None
-        yield from packed(items(), buckets)
+        yield from packed(items(), buckets, np.uint32)
 
     def grouped(blocks: pd.DataFrame) -> pd.DataFrame:
-        group, owners, _ = equal_ones(blocks)
+        group, owners, _ = equal_ones(blocks, kind=np.uint32)
         order = np.lexsort((owners, group))
         group, owners = group[order], owners[order]
         new = np.ones(len(group), bool)
@@ -175,12 +176,25 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([similar(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
 
+def sketch(features: np.ndarray) -> bytes:
+    """How many shingles begin with each byte, up to 255."""
+    return np.minimum(np.bincount((features >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def _may_be_similar(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+    """False where the sketches alone differ in more than a seventh of the joint size."""
+    counts = [np.frombuffer(b"".join(side), np.uint8).reshape(-1, 256).astype(np.int16) for side in (left, right)]
+    return pd.Series(7 * np.abs(counts[0] - counts[1]).sum(axis=1, dtype=np.int64) <= sizes.to_numpy())
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the (a, b) pairs of set keys whose sets are similar."""
-    sized = sets.select("set_key", "n")
-    fit = pairs.join(sized.toDF("a", "n_a"), "a").join(sized.toDF("b", "n_b"), "b").where("4 * n_a >= 3 * n_b AND 4 * n_b >= 3 * n_a")
+    """Those of the (a, b) pairs of set keys whose sets are similar; whole sets are fetched for likely pairs only."""
+    sized = sets.select("set_key", "n", "sketch")
+    likely = (pairs.join(sized.toDF("a", "n_a", "sketch_a"), "a").join(sized.toDF("b", "n_b", "sketch_b"), "b")
+              .where("4 * n_a >= 3 * n_b AND 4 * n_b >= 3 * n_a")
+              .where(F.pandas_udf(_may_be_similar, "boolean")("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))))
     full = sets.select("set_key", "features")
-    return (fit.select("a", "b").join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+    return (likely.select("a", "b").join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
             .where(F.pandas_udf(_similar, "boolean")("left", "right")).select("a", "b"))
 
 
@@ -201,15 +215,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = materialize(_groups(texts), "signature_groups")
     members = groups.select(F.explode("members").alias("set_key")).distinct()
     chosen = docs.join(members, "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
+    chosen = bounded_broadcast(materialize(chosen.select("text_key"), "texts_to_compare"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py()) for text in batch["text"]]
             yield pa.record_batch([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "n", "features"])
+                                   pa.array([sketch(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  ["set_key", "n", "sketch", "features"])
 
-    sets = materialize(texts.join(chosen.select("text_key"), "text_key", "left_semi").select("text")
-                       .mapInArrow(listed, "set_key long, n long, features binary").dropDuplicates(["set_key"]), "shingles")
+    sets = materialize(texts.join(chosen, "text_key", "left_semi").select("text")
+                       .mapInArrow(listed, "set_key long, n long, sketch binary, features binary").dropDuplicates(["set_key"]), "shingles")
     stars = groups.select(F.col("members")[0].alias("a"), F.explode("members").alias("b")).where("a <> b").distinct()
     links = materialize(_linked(stars, sets), "star_links")
     joined = materialize(components(links), "star_components")
