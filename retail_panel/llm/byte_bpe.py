@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How the rank files' vocabularies split text before encoding.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded pre-tokens that a worker keeps.
-MAX_KEPT = 1_000_000
+MAX_KEPT = 400_000
 
 
 class PerfectHash:

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 BLOCK_SCHEMA = "bucket int, owners binary, counts binary, prints binary, places binary"
 #: Fingerprints that a task packs at once.
-AT_ONCE = 2_000_000
+AT_ONCE = 400_000
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -27,9 +27,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def packed(items: Iterator[tuple[int, np.ndarray, np.ndarray | None]], buckets: int, kind: type = np.uint64) -> Iterator[pa.RecordBatch]:
+def packed(items: Iterator[tuple], buckets: int, kind: type = np.uint64) -> Iterator[pa.RecordBatch]:
     """Pack (owner, fingerprints, places) into blocks; a place is any fixed-size item beside a fingerprint, or None.
 
+    A fourth array may name the values that choose the buckets; equal
+    fingerprints must have equal ones.
+
     With ``kind`` uint32, buckets hold half of each fingerprint.  Together with
     the bucket that is enough where a chance match does no harm.
     """
@@ -44,12 +47,13 @@ def packed(items: Iterator[tuple[int, np.ndarray, np.ndarray | None]], buckets:
         yield _pack(held, buckets, kind)
 
 
-def _pack(items: list[tuple[int, np.ndarray, np.ndarray | None]], buckets: int, kind: type) -> pa.RecordBatch:
+def _pack(items: list[tuple], buckets: int, kind: type) -> pa.RecordBatch:
     prints = np.concatenate([item[1] for item in items])
     places = None if items[0][2] is None else np.concatenate([item[2] for item in items])
     owner = np.repeat(np.arange(len(items)), [len(item[1]) for item in items])
     owners = np.array([item[0] for item in items], np.int64)
-    bucket = (prints >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    homes = np.concatenate([item[3] for item in items]) if len(items[0]) > 3 else prints
+    bucket = (homes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     order = np.argsort(bucket.astype(np.uint16 if buckets < 65_536 else np.uint32), kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     columns: list[list] = [[], [], [], [], []]

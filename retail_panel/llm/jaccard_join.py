@@ -42,7 +42,7 @@ class WordHashes(dict):
     """64-bit hashes of words met before."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return value
@@ -104,6 +104,12 @@ def signatures(features: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, where much is held for every row."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
@@ -112,7 +118,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 def _frequent(texts: DataFrame) -> np.ndarray:
     """Shingles that many documents have, sorted."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [shingles(text.as_py()) for text in batch["text"]]
             yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["shingle"])
 
@@ -126,9 +132,13 @@ def _set_table(texts: DataFrame) -> DataFrame:
     """Size and key of each document's shingle set; equal sets have equal keys."""
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py()) for text in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], batch["text_key"], pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([set_key(s) for s in sets], pa.int64())], ["doc_id", "text_key", "n_shingles", "set_key"])
+            sizes, keys = [], []
+            for text in batch["text"]:
+                features = shingles(text.as_py())
+                sizes.append(len(features))
+                keys.append(set_key(features))
+            yield pa.record_batch([batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                                  ["doc_id", "text_key", "n_shingles", "set_key"])
 
     doc_id = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(sized, f"doc_id {doc_id}, text_key long, n_shingles long, set_key long")
@@ -144,7 +154,7 @@ def _groups(texts: DataFrame) -> DataFrame:
     frequent, buckets = spark.sparkContext.broadcast(_frequent(texts)), python_parallelism(spark)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def items() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        def items() -> Iterator[tuple]:
             for batch in batches:
                 for text in batch["text"]:
                     features = shingles(text.as_py())
@@ -218,7 +228,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     chosen = bounded_broadcast(materialize(chosen.select("text_key"), "texts_to_compare"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(text.as_py()) for text in batch["text"]]
             yield pa.record_batch([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                                    pa.array([sketch(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],

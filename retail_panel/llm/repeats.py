@@ -25,7 +25,7 @@ from retail_panel.llm.fingerprints import BLOCK_SCHEMA, equal_ones, mixed, packe
 from retail_panel.plans.output import materialize, python_parallelism
 
 #: Windows of a long text that are hashed at once.
-AT_ONCE = 1 << 18
+AT_ONCE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 #: What is known of a stretch: hash of all its bytes, first window, number of windows.
 STRETCH = np.dtype([("whole", np.uint64), ("start", np.uint32), ("size", np.uint32)])
@@ -59,6 +59,10 @@ class Hasher:
         for start in range(0, len(data) - self.length + 1, AT_ONCE):
             yield start, data[start:start + AT_ONCE + self.length - 1]
 
+    def least(self, inner: np.ndarray) -> np.ndarray:
+        """The smallest inner hash of every window."""
+        return sliding(np.minimum, inner, self.length - self.inner + 1, np.uint64(2**64 - 1))
+
     def stretches(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The smallest inner hash of each stretch of windows, and its :data:`STRETCH`."""
         keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, STRETCH)]
@@ -66,7 +70,7 @@ class Hasher:
             sums = self.sums(data)
             inner = self.strings(sums, self.inner)
             span = self.length - self.inner + 1
-            least = sliding(np.minimum, inner, span, np.uint64(2**64 - 1))
+            least = self.least(inner)
             first = np.flatnonzero(np.diff(least, prepend=~least[:1]))
             size = np.diff(first, append=len(least))
             stop = first + size - 1 + self.length
@@ -84,16 +88,16 @@ class Hasher:
             places += [place, own]
         return np.concatenate(keys), np.concatenate(places)
 
-    def windows(self, text: bytes, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and places of the windows in ``stretches`` (pairs of start and size)."""
-        hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
+    def windows(self, text: bytes, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes, places and smallest inner hashes of the windows in ``stretches`` (pairs of start and size)."""
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint64))]
         for offset, data in self.parts(text):
             here = stretches[(stretches[:, 0] >= offset) & (stretches[:, 0] < offset + AT_ONCE)]
             if len(here):
-                at = np.concatenate([np.arange(start, start + size) for start, size in here])
-                hashes.append(self.strings(self.sums(data), self.length)[at - offset])
-                places.append(at.astype(np.uint32))
-        return np.concatenate(hashes), np.concatenate(places)
+                at, sums = np.concatenate([np.arange(start, start + size) for start, size in here]), self.sums(data)
+                least = self.least(self.strings(sums, self.inner))
+                found.append((self.strings(sums, self.length)[at - offset], at.astype(np.uint32), mixed(least[at - offset])))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def sliding(pick: np.ufunc, values: np.ndarray, width: int, fill: np.uint64) -> np.ndarray:
@@ -163,7 +167,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(length)
 
-        def items() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        def items() -> Iterator[tuple]:
             for batch in batches:
                 for key, text, compared in zip(batch["text_key"], batch["bytes"], batch["compared"], strict=True):
                     chosen = np.unique(np.frombuffer(b"".join(compared.as_py()), np.int64).reshape(-1, 2), axis=0)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters in a chunk, compiled states, and counted words kept in memory.
-CHUNK, MAX_STATES, MAX_WORDS = 65_536, 300_000, 1_000_000
+CHUNK, MAX_STATES, MAX_WORDS = 65_536, 150_000, 400_000
 
 
 class ChunkMap(NamedTuple):
