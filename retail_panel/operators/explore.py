@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_panel.functions.calendar import calendar_parts as _calendar_parts
-from retail_panel.functions.sizing import bounded_broadcast, has_at_most
+from retail_panel.functions.sizing import bounded_broadcast
 
 
 def _numbered(df: DataFrame, *order_cols: str) -> DataFrame:
@@ -82,31 +82,20 @@ def families_sold(train: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("family")).alias("family_sold")))
 
 
-#: Largest family catalogue handled as one array literal per row.
-MAX_CATALOGUE = 100_000
-
-
-def family_catalogue(train: DataFrame, max_families: int = MAX_CATALOGUE) -> list[str]:
-    """Sorted distinct families, fetched after a bounded size check."""
-    fams = train.select("family").filter(F.col("family").isNotNull()).distinct()
-    if not has_at_most(fams, max_families):
-        raise ValueError(f"more than {max_families} distinct families; the catalogue is "
-                         "meant to be a small dimension")
-    return sorted(r[0] for r in fams.collect())
-
-
 def families_not_sold(train: DataFrame, catalogue: list[str] | None = None) -> DataFrame:
     """Per store, the catalogue families it never has a row for, sorted.
 
-    The catalogue (every family of the sales lines unless given) is a small,
-    fixed dimension; it enters the plan as one array literal, so each
-    store's complement is a single ``array_except`` with no join at all.
+    The catalogue is every family of the sales lines unless given.  It is one
+    sorted list, computed once by a scalar subquery, so each store's complement
+    is a single ``array_except`` with no join at all.
     """
-    fams = family_catalogue(train) if catalogue is None else sorted(set(catalogue))
-    cat = F.array(*[F.lit(f) for f in fams]) if fams else F.array().cast("array<string>")
+    if catalogue is None:
+        families = train.agg(F.collect_set("family").alias("families")).scalar()
+    else:
+        families = F.array(*map(F.lit, catalogue)).cast("array<string>")
     return (families_sold(train)
             .select("store_nbr",
-                    F.array_sort(F.array_except(cat, F.col("family_sold"))).alias("family_not_sold")))
+                    F.sort_array(F.array_except(families, F.col("family_sold"))).alias("family_not_sold")))
 
 
 def family_counts(train: DataFrame) -> DataFrame:

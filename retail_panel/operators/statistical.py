@@ -45,9 +45,15 @@ def _ses_grid(y: np.ndarray, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return level, sse
 
 
-def fit_ses(y: np.ndarray, horizon: int) -> np.ndarray:
+def _best_ses(y: np.ndarray) -> tuple[float, float]:
+    """Final level and smoothing weight with the smallest one-step error."""
     level, sse = _ses_grid(y, np.array(_ALPHAS))
-    return np.full(horizon, level[np.argmin(sse)])
+    best = np.argmin(sse)
+    return level[best], _ALPHAS[best]
+
+
+def fit_ses(y: np.ndarray, horizon: int) -> np.ndarray:
+    return np.full(horizon, _best_ses(y)[0])
 
 
 def fit_holt(y: np.ndarray, horizon: int, phi: float = 0.98) -> np.ndarray:
@@ -99,9 +105,9 @@ def fit_theta(y: np.ndarray, horizon: int) -> np.ndarray:
     n = len(y)
     t = np.arange(n, dtype=float)
     slope = np.polyfit(t, y, 1)[0] if n > 1 else 0.0
-    base = fit_ses(y, horizon)
+    level, alpha = _best_ses(y)
     h = np.arange(1, horizon + 1)
-    return base + 0.5 * slope * (h - 1 + n / 2.0)
+    return level + 0.5 * slope * (h - 1 + (1 - (1 - alpha) ** n) / alpha)
 
 
 def fit_croston(y: np.ndarray, horizon: int, alpha: float = 0.1) -> np.ndarray:

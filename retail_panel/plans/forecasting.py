@@ -154,28 +154,28 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("store_nbr", "date", "model", "h", "forecast"))
 
 
-#: Days of history behind each request's forecast.
-HISTORY_DAYS = 365
+#: Days after which a day of history counts half as much in a request's forecast.
+HALF_LIFE = 240
 
 
-def request_forecasts(train: DataFrame, requests: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
+def request_forecasts(train: DataFrame, requests: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
     """A forecast for every request id from its store and family's history.
 
     Squared log error is smallest, for a constant forecast, at the mean of
-    ``log1p(sales)``; so each request gets ``expm1`` of that mean over its
-    store and family's days with a line in the last ``history_days`` days.
+    ``log1p(sales)``; so each request gets ``expm1`` of that mean over all days
+    on which its store and family have a line, recent days weighing more.
     Lines are sparse (a store-day carries only some families), so a day
-    without a line is not read as zero.  A store and family without recent
-    lines is forecast as 0.  Only the recent days are read (the date filter
-    reaches the scan); the rest is a grouped aggregate and one join.
+    without a line is not read as zero.  Only a store and family that never
+    had a line is forecast as 0.
     """
     last = train.agg(F.max("date").alias("d")).first()["d"]
-    since = F.date_sub(F.lit(last), history_days - 1)
-    level = (train.filter(F.col("date") >= since)
-             .groupBy("store_nbr", "family", "date")
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), "date") / half_life)
+    level = (train.groupBy("store_nbr", "family", "date")
              .agg(F.sum("sales").cast("double").alias("s"))
+             .withColumn("w", weight)
              .groupBy("store_nbr", "family")
-             .agg(F.avg(F.log1p(F.greatest(F.coalesce("s", F.lit(0.0)), F.lit(0.0)))).alias("level")))
+             .agg((F.sum(F.col("w") * F.log1p(F.greatest(F.coalesce("s", F.lit(0.0)), F.lit(0.0))))
+                   / F.sum("w")).alias("level")))
     return (requests.select("id", "store_nbr", "family")
             .join(level, ["store_nbr", "family"], "left")
             .select("id", F.expm1(F.coalesce(F.col("level"), F.lit(0.0))).alias("sales"))
@@ -201,7 +201,7 @@ HOLDOUT_DAYS = 16
 
 
 def request_backtest(train: DataFrame, holdout_days: int = HOLDOUT_DAYS,
-                     history_days: int = HISTORY_DAYS) -> DataFrame:
+                     half_life: float = HALF_LIFE) -> DataFrame:
     """RMSLE of the request forecaster on the last ``holdout_days`` days.
 
     Every store-family-day with lines in the held-out window becomes a
@@ -215,7 +215,7 @@ def request_backtest(train: DataFrame, holdout_days: int = HOLDOUT_DAYS,
             .groupBy("store_nbr", "family", "date")
             .agg(F.greatest(F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("actual"))
             .withColumn("id", F.xxhash64("store_nbr", "family", "date")))
-    answers = request_forecasts(train.filter(F.col("date") <= cut), held, history_days)
+    answers = request_forecasts(train.filter(F.col("date") <= cut), held, half_life)
     scored = held.join(answers, "id")
     err = F.pow(F.log1p("sales") - F.log1p("actual"), 2)
     return (scored.groupBy("store_nbr", "family")

@@ -21,7 +21,8 @@ def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.read_sales_stream(spark, data_dir, glob="train.parquet")
+    # A pattern finds the table whether it is one file or a folder of files.
+    return jobs.read_sales_stream(spark, f"{data_dir}/train.parque[t]")
 
 
 def streaming_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

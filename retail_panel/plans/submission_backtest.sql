@@ -1,10 +1,11 @@
--- RMSLE per store and family of the year-long log-mean forecast on the last 16 days of history.
+-- RMSLE per store and family of the log-mean forecast, recent days weighing more, on the last 16 days of history.
 WITH h AS (SELECT max(date) - 16 AS cut FROM train),
 e AS (SELECT max(date) AS hist_end FROM train, h WHERE date <= cut),
 hist AS (
-    SELECT store_nbr, family, avg(ln(1 + greatest(coalesce(s, 0), 0))) AS level FROM (
-        SELECT store_nbr, family, date, CAST(sum(sales) AS DOUBLE) AS s FROM train, h, e
-        WHERE date <= cut AND date >= hist_end - 364 GROUP BY store_nbr, family, date)
+    SELECT store_nbr, family, sum(w * ln(1 + greatest(coalesce(s, 0), 0))) / sum(w) AS level FROM (
+        SELECT store_nbr, family, date, CAST(sum(sales) AS DOUBLE) AS s,
+               power(0.5, (any_value(hist_end) - date) / 240.0) AS w FROM train, h, e
+        WHERE date <= cut GROUP BY store_nbr, family, date)
     GROUP BY store_nbr, family
 ),
 held AS (

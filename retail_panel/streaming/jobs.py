@@ -27,8 +27,8 @@ from retail_panel.sources.tables import TRAIN
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                      files_per_batch: int = 1) -> DataFrame:
-    """Sales lines as a stream of Parquet files in ``source_dir``."""
+                      files_per_batch: int = 1000) -> DataFrame:
+    """Sales lines as a stream of Parquet files in ``source_dir``, which may be a path pattern."""
     return (spark.readStream.schema(TRAIN)
             .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", files_per_batch)

@@ -131,3 +131,21 @@ def test_linear_trend_extends_a_line(spark):
                                   "store_nbr long, fold int, cutoff date, test_start date, test_end date")
     out = {r["h"]: r["forecast"] for r in forecast.linear_trend_forecasts(grid, folds).collect()}
     assert len(out) == 10 and all(math.isclose(out[h], 10.0 + 2 * (29 + h), rel_tol=1e-9) for h in out)
+
+
+def test_theta_follows_a_straight_line():
+    from retail_panel.operators.statistical import fit_theta
+    for n in (200, 1600):
+        line = np.arange(100.0, 100.0 + n)
+        assert abs(fit_theta(line, 1)[0] - (100 + n)) < 0.01 * (100 + n)
+
+
+def test_old_history_still_gives_a_forecast(spark):
+    from datetime import date
+
+    from retail_panel.plans.forecasting import request_forecasts
+    lines = spark.createDataFrame([(1, "A", date(2015, 1, 5), 50.0), (2, "A", date(2017, 8, 1), 9.0)],
+                                  "store_nbr long, family string, date date, sales double")
+    asked = spark.createDataFrame([(7, 1, "A"), (8, 3, "A")], "id long, store_nbr long, family string")
+    got = {row.id: row.sales for row in request_forecasts(lines, asked).collect()}
+    assert abs(got[7] - 50) < 1e-6 and got[8] == 0

@@ -158,3 +158,16 @@ def test_merge_compacts_when_batches_pile_up(spark):
     assert merge._snapshots(spark, target)
     want = spark_rows(merge.merge_in_batches(spark, data, tempfile.mkdtemp(prefix="rp-m4-"), n_batches=1))
     assert_same_rows(spark_rows(out), want)
+
+
+def test_streams_read_a_folder_of_files(spark, small_dir, tmp_path):
+    import os
+
+    from retail_panel.plans import enrichment, streams
+    for name in os.listdir(small_dir):
+        if name != "train.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    spark.read.parquet(f"{small_dir}/train.parquet").repartition(3).write.parquet(str(tmp_path / "train.parquet"))
+    for folder in (small_dir, str(tmp_path)):
+        assert streams.streaming_wide_table(spark, folder).count() == enrichment.wide_table(spark, folder).count() > 0
+    assert streams.streaming_city_sales(spark, str(tmp_path)).count() == streams.streaming_city_sales(spark, small_dir).count() > 0
