@@ -155,11 +155,14 @@ def _groups(texts: DataFrame) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def items() -> Iterator[tuple]:
+            seen = set()
             for batch in batches:
                 for text in batch["text"]:
                     features = shingles(text.as_py())
-                    marks = signatures(features, frequent.value)
-                    yield set_key(features), marks, None
+                    key = set_key(features)
+                    if key not in seen:  # a large group of copies is sent once a task
+                        seen.add(key)
+                        yield key, signatures(features, frequent.value), None
         yield from packed(items(), buckets, np.uint32)
 
     def grouped(blocks: pd.DataFrame) -> pd.DataFrame:
