@@ -16,9 +16,9 @@ shingles, and if these are too few as well, one for each shingle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -36,34 +36,61 @@ WORDS = 5
 #: Frequent shingles are looked for in one of so many documents, and at most so many are set aside.
 #: This only steers which signatures are made; the links found are the same with any list.
 FREQUENT_IN, FREQUENT_TIMES, FREQUENT_MOST = 8, 4, 1_000_000
+#: Odd factor of the polynomial that joins the word hashes of a shingle.
+FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words met before."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 250_000:
-            self.clear()
-        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
+#: Bytes of a text whose words are hashed at once; a longer word is hashed as a whole.
+PIECE = 1 << 18
+WHITE = re.compile(rb"[\x20\x09-\x0D]")
+BASE = 0x9E3779B97F4A7C15
+_IS_WORD = np.ones(256, bool)
+_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+_BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 @lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse."""
+    both = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        factors = np.full(size, base, np.uint64)
+        factors[0] = 1
+        both.append(np.multiply.accumulate(factors))
+    return both[0], both[1]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of a text's words in order: polynomials over their bytes, from running sums."""
+    found, start = [np.zeros(0, np.uint64)], 0
+    while start < len(text):
+        white = WHITE.search(text, start + PIECE)
+        stop = white.end() if white else len(text)
+        data = np.frombuffer(text, np.uint8, stop - start, start)
+        up, down = powers(max(2 * PIECE, 1 << len(data).bit_length()))
+        edges = np.flatnonzero(np.diff(_IS_WORD[data], prepend=False, append=False))
+        first, last = edges[::2], edges[1::2]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
+        found.append(mixed((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64)))
+        start = stop
+    return np.concatenate(found)
 
 
 def shingles(text: str) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; A-Z count as a-z, and short texts are one shingle."""
-    words = text.encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
+    hashes = word_hashes(text.encode("utf-8", "replace").lower())
     if not len(hashes):
         return hashes
     size = min(WORDS, len(hashes))
     joined = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
-        joined = mixed(joined + hashes[i:len(hashes) - size + 1 + i])
-    return np.unique(joined)
+        joined = joined * FACTOR + hashes[i:len(hashes) - size + 1 + i]
+    joined = mixed(joined)
+    joined.sort()
+    new = np.ones(len(joined), bool)
+    np.not_equal(joined[1:], joined[:-1], out=new[1:])
+    return joined[new]
 
 
 def band_limits(largest: int) -> list[int]:
@@ -94,7 +121,7 @@ def signatures(features: np.ndarray, frequent: np.ndarray) -> np.ndarray:
                 return chosen
             part = (chosen >> np.uint64(32)) * parts >> np.uint64(32)  # ascending, as the shingles are
             starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
-            return mixed(np.add.reduceat(mixed(chosen), starts) + mixed(part[starts] * np.uint64(4096) + np.uint64(4 * level + kind)))
+            return mixed(np.add.reduceat(chosen, starts) + mixed(part[starts] * np.uint64(4096) + np.uint64(4 * level + kind)))
 
         found.append(of_parts(rare, 0))
         if len(found[-1]) <= differ:
@@ -112,7 +139,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa
 
 def _texts(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
+    return documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
 
 
 def _frequent(texts: DataFrame) -> np.ndarray:
@@ -122,26 +149,27 @@ def _frequent(texts: DataFrame) -> np.ndarray:
             found = [shingles(text.as_py()) for text in batch["text"]]
             yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["shingle"])
 
-    some = texts.where(F.pmod("text_key", F.lit(FREQUENT_IN)) == 0).select("text")
+    some = texts.where(F.pmod("row_key", F.lit(FREQUENT_IN)) == 0).select("text")
     counts = some.mapInArrow(listed, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT_TIMES)
     rows = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_MOST).select("shingle").toArrow()
     return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def _set_table(texts: DataFrame) -> DataFrame:
-    """Size and key of each document's shingle set; equal sets have equal keys."""
+    """Size, key and sketch of each document's shingle set; equal sets have equal keys."""
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, keys = [], []
+        for batch in in_slices(batches, 2000):
+            sizes, keys, sketches = [], [], []
             for text in batch["text"]:
                 features = shingles(text.as_py())
                 sizes.append(len(features))
                 keys.append(set_key(features))
-            yield pa.record_batch([batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                                  ["doc_id", "text_key", "n_shingles", "set_key"])
+                sketches.append(sketch(features))
+            yield pa.record_batch([batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())],
+                                  ["doc_id", "row_key", "n_shingles", "set_key", "sketch"])
 
     doc_id = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sized, f"doc_id {doc_id}, text_key long, n_shingles long, set_key long")
+    return texts.mapInArrow(sized, f"doc_id {doc_id}, row_key long, n_shingles long, set_key long, sketch binary")
 
 
 def set_key(features: np.ndarray) -> int:
@@ -200,14 +228,26 @@ def _may_be_similar(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.S
     return pd.Series(7 * np.abs(counts[0] - counts[1]).sum(axis=1, dtype=np.int64) <= sizes.to_numpy())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the (a, b) pairs of set keys whose sets are similar; whole sets are fetched for likely pairs only."""
-    sized = sets.select("set_key", "n", "sketch")
-    likely = (pairs.join(sized.toDF("a", "n_a", "sketch_a"), "a").join(sized.toDF("b", "n_b", "sketch_b"), "b")
-              .where("4 * n_a >= 3 * n_b AND 4 * n_b >= 3 * n_a")
-              .where(F.pandas_udf(_may_be_similar, "boolean")("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))))
-    full = sets.select("set_key", "features")
-    return (likely.select("a", "b").join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the (a, b) pairs of set keys whose sets are similar; whole sets are made for likely pairs only."""
+    sized = members.select("set_key", "n", "sketch")
+    likely = materialize(
+        pairs.join(sized.toDF("a", "n_a", "sketch_a"), "a").join(sized.toDF("b", "n_b", "sketch_b"), "b")
+        .where("4 * n_a >= 3 * n_b AND 4 * n_b >= 3 * n_a")
+        .where(F.pandas_udf(_may_be_similar, "boolean")("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b")))
+        .select("a", "b"), "likely_pairs")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    rows = bounded_broadcast(materialize(members.join(needed, "set_key").select("row_key"), "texts_to_compare"))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            sets = [shingles(text.as_py()) for text in batch["text"]]
+            yield pa.record_batch([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  ["set_key", "features"])
+
+    sets = materialize(texts.join(rows, "row_key", "left_semi").select("text").mapInArrow(listed, "set_key long, features binary"), "shingles")
+    full = sets.dropDuplicates(["set_key"])
+    return (likely.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
             .where(F.pandas_udf(_similar, "boolean")("left", "right")).select("a", "b"))
 
 
@@ -219,29 +259,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Equal sets are handled as one.  Texts without a word (null and empty ones
     too) have no shingles and link with nothing.  Repeated rows stay.
 
-    Groups that share a signature are first compared with one member each,
-    which joins most copies; only pairs still apart are then compared, so a
-    large group of copies does not cost a comparison for every pair.
+    In groups that share a signature, each member is first compared with the
+    next one, which joins most copies; only pairs still apart are then
+    compared, so a large group of copies does not cost a comparison for every
+    pair, and no member is in many pairs.
     """
     texts = _texts(documents)
     docs = materialize(_set_table(texts), "shingle_sets")
     groups = materialize(_groups(texts), "signature_groups")
-    members = groups.select(F.explode("members").alias("set_key")).distinct()
-    chosen = docs.join(members, "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
-    chosen = bounded_broadcast(materialize(chosen.select("text_key"), "texts_to_compare"))
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            sets = [shingles(text.as_py()) for text in batch["text"]]
-            yield pa.record_batch([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([sketch(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  ["set_key", "n", "sketch", "features"])
+    keys = groups.select(F.explode("members").alias("set_key")).distinct()
+    members = materialize(docs.join(keys, "set_key").groupBy("set_key").agg(
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "signature_members")
 
-    sets = materialize(texts.join(chosen, "text_key", "left_semi").select("text")
-                       .mapInArrow(listed, "set_key long, n long, sketch binary, features binary").dropDuplicates(["set_key"]), "shingles")
-    stars = groups.select(F.col("members")[0].alias("a"), F.explode("members").alias("b")).where("a <> b").distinct()
-    links = materialize(_linked(stars, sets), "star_links")
-    joined = materialize(components(links), "star_components")
+    neighbours = (groups.select(F.explode(F.arrays_zip(F.expr("slice(members, 1, size(members) - 1)").alias("a"),
+                                                       F.expr("slice(members, 2, size(members) - 1)").alias("b"))).alias("pair"))
+                  .select("pair.a", "pair.b").distinct())
+    links = materialize(_linked(neighbours, members, texts), "neighbour_links")
+    joined = materialize(components(links), "neighbour_components")
 
     inside = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("node"))
     apart = materialize(inside.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "apart")
@@ -249,11 +283,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     apart = apart.join(split.select("group"), "group", "left_semi")
     side = lambda name: apart.select("group", F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
     pairs = side("a").join(side("b"), "group").where("a < b AND of_a <> of_b")
-    more = _linked(pairs.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), sets)
+    more = _linked(pairs.select("a", "b").distinct().join(neighbours, ["a", "b"], "left_anti"), members, texts)
     found = components(links.unionByName(more))
 
     labelled = (docs.join(found, F.col("set_key") == F.col("node"), "left")
-                .withColumn("component", F.coalesce("component", "set_key")).drop("node", "set_key", "text_key"))
+                .withColumn("component", F.coalesce("component", "set_key")).drop("node", "set_key", "row_key", "sketch"))
     names = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(names, (F.col("n_shingles") > 0) & (labelled["component"] == names["component"]), "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
