@@ -228,8 +228,31 @@ def _may_be_similar(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.S
     return pd.Series(7 * np.abs(counts[0] - counts[1]).sum(axis=1, dtype=np.int64) <= sizes.to_numpy())
 
 
+def parities(features: np.ndarray) -> bytes:
+    """A bit for each of 2 to 4 bins a shingle: whether the bin's number of shingles is odd."""
+    bins = max(8, 2 << len(features).bit_length())
+    return np.packbits(np.bincount((features & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1).tobytes()
+
+
+def _close(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+    """False where more bins differ in parity than similar sets can differ in shingles."""
+    def differing(a: bytes, b: bytes) -> int:
+        x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+        if len(x) < len(y):
+            x, y = y, x
+        while len(x) > len(y):  # half as many bins: each takes the shingles of two
+            x = x[:len(x) // 2] ^ x[len(x) // 2:]
+        return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+    return pd.Series([7 * differing(a, b) <= n for a, b, n in zip(left, right, sizes, strict=True)], dtype=bool)
+
+
 def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the (a, b) pairs of set keys whose sets are similar; whole sets are made for likely pairs only."""
+    """Those of the (a, b) pairs of set keys whose sets are similar.
+
+    Sketches of growing size rule out most other pairs, so whole sets are
+    made and moved for few.
+    """
     sized = members.select("set_key", "n", "sketch")
     likely = materialize(
         pairs.join(sized.toDF("a", "n_a", "sketch_a"), "a").join(sized.toDF("b", "n_b", "sketch_b"), "b")
@@ -242,12 +265,16 @@ def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets = [shingles(text.as_py()) for text in batch["text"]]
-            yield pa.record_batch([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  ["set_key", "features"])
-
-    sets = materialize(texts.join(rows, "row_key", "left_semi").select("text").mapInArrow(listed, "set_key long, features binary"), "shingles")
-    full = sets.dropDuplicates(["set_key"])
-    return (likely.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+            yield pa.record_batch([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                                   pa.array([parities(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  ["set_key", "n", "parities", "features"])
+
+    sets = materialize(texts.join(rows, "row_key", "left_semi").select("text").mapInArrow(listed, "set_key long, n long, parities binary, features binary"), "shingles")
+    short = sets.select("set_key", "n", "parities").dropDuplicates(["set_key"])
+    close = (likely.join(short.toDF("a", "n_a", "left"), "a").join(short.toDF("b", "n_b", "right"), "b")
+             .where(F.pandas_udf(_close, "boolean")("left", "right", F.col("n_a") + F.col("n_b"))).select("a", "b"))
+    full = sets.select("set_key", "features").dropDuplicates(["set_key"])
+    return (close.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
             .where(F.pandas_udf(_similar, "boolean")("left", "right")).select("a", "b"))
 
 
