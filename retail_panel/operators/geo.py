@@ -18,8 +18,10 @@ DEFAULT_COUNTRY = "XV"
 
 
 def normalised_name(col: Column) -> Column:
-    """Outer white space removed, lower case."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    """Outer white space of any kind removed, case folded (sharp s counts as ss)."""
+    # Spark's upper() leaves a sharp s as it is.
+    trimmed = F.regexp_replace(col, r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$", "")
+    return F.replace(F.lower(F.upper(F.lower(trimmed))), F.lit("ß"), F.lit("ss"))
 
 
 def geocode_places(stores: DataFrame, places: DataFrame, country_code: str = DEFAULT_COUNTRY) -> DataFrame:

@@ -59,24 +59,24 @@ def _named(df: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Counts, distinct values, zeros, range, moments and quartiles per column.
 
-    Date and text columns get only ``n`` and ``n_distinct``.
+    Date and text columns get only ``n`` and ``n_distinct``.  A column of
+    nulls alone has a row with counts of 0.
     """
     parts = []
     nums, num_names = _long(tables, numeric=True)
     if nums is not None:
-        nums = nums.filter(F.col("value").isNotNull())
         stats = nums.groupBy("_col").agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("n_distinct"),
+            F.count("value").alias("n"), F.count_distinct("value").alias("n_distinct"),
             F.count_if(F.col("value") == 0).alias("n_zero"), F.min("value").alias("min"),
             F.max("value").alias("max"), F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("stddev"), F.skewness("value").alias("skewness"),
             F.kurtosis("value").alias("kurtosis"))
-        quart = exact_quantiles(nums, ["_col"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+        quart = exact_quantiles(nums.filter(F.col("value").isNotNull()), ["_col"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
         parts.append(_named(stats.join(quart, "_col", "left"), num_names).select(*PROFILE_COLUMNS))
     texts, text_names = _long(tables, numeric=False)
     if texts is not None:
-        tstats = (texts.filter(F.col("value").isNotNull()).groupBy("_col")
-                  .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("n_distinct")))
+        tstats = (texts.groupBy("_col")
+                  .agg(F.count("value").alias("n"), F.count_distinct("value").alias("n_distinct")))
         null_d = F.lit(None).cast("double")
         parts.append(_named(tstats, text_names).select(
             "table_name", "column_name", "n", "n_distinct", F.lit(None).cast("bigint").alias("n_zero"),

@@ -1,12 +1,14 @@
 """Restartable merge of restated sales lines.
 
 The target holds one current row per (date, store_nbr, family): the row
-with the highest id.  Sales lines are applied in ascending id ranges; each
-range is one batch whose winners are written to the batch's own folder,
-replacing any earlier attempt, and then a progress marker is written.  A
-restart skips the batches with a marker and redoes the rest, so no batch
-is lost or applied twice.  Because the current row is the highest id,
-batches commute: the merged view does not depend on how the ids are split.
+with the highest id.  Sales lines are applied in id ranges; each range is one
+batch whose winners are written to the batch's own folder, replacing any
+earlier attempt, and then a progress marker is written.  A marker names the
+range with the count and digest of its lines.  A later merge plans batches for
+ids outside the marked ranges, and repeats a range whose lines have changed
+since, so a source that grows, or gets late lines, is merged in full.  Because
+the current row is the highest id, batches commute: the merged view does not
+depend on how the ids are split or where a run stops.
 
 The current table is read as the newest row per key across the latest
 snapshot and the batch folders after it (merge on read); :func:`compact`
@@ -16,6 +18,7 @@ once it is completely written.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +34,55 @@ def _winners(rows: DataFrame) -> DataFrame:
             .select("_r.*"))
 
 
-def committed_batches(spark: SparkSession, target: str) -> set[int]:
+def _marks(spark: SparkSession, path: str, schema: str) -> list:
+    """Rows of a folder of markers; none before the first one is written."""
     try:
-        marks = spark.read.parquet(f"{target}/_progress")
-    except Exception:  # no marker written yet
-        return set()
-    return {r[0] for r in marks.select("batch").distinct().collect()}
+        return spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def _progress(spark: SparkSession, target: str) -> list:
+    return _marks(spark, f"{target}/_progress", "batch int, id_from long, id_to long, n_lines long, digest string")
+
+
+def committed_batches(spark: SparkSession, target: str) -> set[int]:
+    return {mark["batch"] for mark in _progress(spark, target)}
+
+
+def _range_totals(source: DataFrame, ranges: list[tuple[int, int]]) -> list:
+    """Count, digest and id bounds of the lines in each of the sorted ``ranges`` and in the gaps between.
+
+    ``place`` is the number of ranges that start at or before the lines; ``inside`` tells
+    whether they lie in the last of these or in the gap after it.
+    """
+    starts, ends = (F.array(*[F.lit(r[side]) for r in ranges]).cast("array<long>") for side in (0, 1))
+    placed = source.withColumn("_place", F.size(F.filter(starts, lambda start: start <= F.col("id"))))
+    inside = F.coalesce(F.col("id") < F.get(ends, F.col("_place") - 1), F.lit(False))
+    return (placed.groupBy(F.col("_place").alias("place"), inside.alias("inside"))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.min("id").alias("lo"), F.max("id").alias("hi"),
+                 F.sum(F.xxhash64(*COLUMNS).cast("decimal(38,0)")).cast("string").alias("digest")).collect())
+
+
+def _open_ranges(source: DataFrame, marks: list, n_batches: int | None, rows_per_batch: int) -> list[tuple[int, int]]:
+    """Id ranges still to merge: changed ones as they were, and the gaps in even parts."""
+    latest = {(m["id_from"], m["id_to"]): m for m in sorted(marks, key=lambda m: m["batch"])}
+    ranges = sorted(latest)
+    totals = _range_totals(source.filter(F.col("id").isNotNull()), ranges)
+    new = sum(t["n_lines"] for t in totals if not t["inside"])
+    found = []
+    for t in totals:
+        if t["inside"]:
+            mark = latest[ranges[t["place"] - 1]]
+            if (t["n_lines"], t["digest"]) != (mark["n_lines"], mark["digest"]):
+                found.append(ranges[t["place"] - 1])
+            continue
+        parts = -(-t["n_lines"] * n_batches // new) if n_batches else -(-t["n_lines"] // rows_per_batch)
+        width = -(-(t["hi"] - t["lo"] + 1) // parts)
+        found += [(start, min(start + width, t["hi"] + 1)) for start in range(t["lo"], t["hi"] + 1, width)]
+    return sorted(found)
 
 
 #: Default batch size when the number of batches is not given.
@@ -52,35 +98,27 @@ def merge_in_batches(spark: SparkSession, source: DataFrame, target: str,
                      rows_per_batch: int = ROWS_PER_BATCH, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Apply ``source`` to ``target`` in ascending id ranges.
 
-    ``n_batches`` ranges of equal id width, or by default as many as give
-    about ``rows_per_batch`` lines each.  Lines with a null sales value are
+    Lines not merged yet are split into about ``n_batches`` ranges of ids, or
+    by default into as many as give about ``rows_per_batch`` lines each.
+    Lines without an id are left out; lines with a null sales value are
     ignored.  ``stop_after`` stops once that many batches were applied in
     this run (to exercise restarts).  When more than ``compact_after``
     batches follow the latest snapshot, the batches are compacted.  Returns
     the current table.
     """
-    bounds = source.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
-                        F.count(F.lit(1)).alias("n")).first()
-    if bounds["lo"] is None:
-        return current_table(spark, target)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    if n_batches is None:
-        n_batches = max(1, -(-int(bounds["n"]) // rows_per_batch))
-    width = max(1, -(-(hi - lo + 1) // n_batches))
-    done = committed_batches(spark, target)
-    applied = 0
-    for b in range(n_batches):
-        if b in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        start, end = lo + b * width, lo + (b + 1) * width
+    marks = _progress(spark, target)
+    ranges = _open_ranges(source, marks, n_batches, rows_per_batch)[:stop_after]
+    totals = {t["place"] - 1: t for t in _range_totals(source, ranges) if t["inside"]} if ranges else {}
+    first = max((mark["batch"] for mark in marks), default=-1) + 1
+    for place, (start, end) in enumerate(ranges):
+        b = first + place
         rows = source.filter((F.col("id") >= start) & (F.col("id") < end) & F.col("sales").isNotNull())
         _winners(rows).write.mode("overwrite").parquet(f"{target}/batches/batch={b}")
-        (spark.range(1).select(F.lit(b).alias("batch"), F.lit(start).alias("id_from"),
-                               F.lit(end).alias("id_to"))
+        n_lines, digest = (totals[place]["n_lines"], totals[place]["digest"]) if place in totals else (0, None)
+        (spark.range(1).select(F.lit(b).alias("batch"), F.lit(start).cast("long").alias("id_from"),
+                               F.lit(end).cast("long").alias("id_to"), F.lit(n_lines).cast("long").alias("n_lines"),
+                               F.lit(digest).cast("string").alias("digest"))
          .write.mode("overwrite").parquet(f"{target}/_progress/b={b}"))
-        applied += 1
     done = committed_batches(spark, target)
     snaps = [s for s in _snapshots(spark, target) if s in done]
     if len([b for b in done if b > (snaps[-1] if snaps else -1)]) > compact_after:
@@ -89,11 +127,7 @@ def merge_in_batches(spark: SparkSession, source: DataFrame, target: str,
 
 
 def _snapshots(spark: SparkSession, target: str) -> list[int]:
-    try:
-        marks = spark.read.parquet(f"{target}/_snapshots")
-    except Exception:  # no snapshot recorded yet
-        return []
-    return sorted({r[0] for r in marks.select("through_batch").distinct().collect()})
+    return sorted({mark["through_batch"] for mark in _marks(spark, f"{target}/_snapshots", "through_batch int")})
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from retail_panel.operators.geo import geocode_places
 from retail_panel.sources import jdbc, merge
 from retail_panel.sources.tables import STORE_TRANSACTIONS, STORES, TRAIN
 from retail_panel.streaming import jobs
@@ -171,3 +172,30 @@ def test_streams_read_a_folder_of_files(spark, small_dir, tmp_path):
     for folder in (small_dir, str(tmp_path)):
         assert streams.streaming_wide_table(spark, folder).count() == enrichment.wide_table(spark, folder).count() > 0
     assert streams.streaming_city_sales(spark, str(tmp_path)).count() == streams.streaming_city_sales(spark, small_dir).count() > 0
+
+
+def test_merge_takes_in_all_that_a_growing_source_brings(spark):
+    """Made-up lines: the source grows at both ends and gets late ids, and the batch count changes."""
+    def lines(ids):
+        return spark.createDataFrame([(i, D(2017, 1, 1 + i % 9), i % 7, "F", Decimal(i), 0) for i in ids], TRAIN)
+
+    target = tempfile.mkdtemp(prefix="rp-merge-")
+    early, late = [i for i in range(100, 200) if i != 150], range(50, 400)
+    merge.merge_in_batches(spark, lines(early), target, n_batches=5, stop_after=2)
+    merge.merge_in_batches(spark, lines(early), target, n_batches=2)
+    assert len(merge.committed_batches(spark, target)) == 4
+    merge.merge_in_batches(spark, lines(late), target, n_batches=3, stop_after=1)
+    out = merge.merge_in_batches(spark, lines(late), target, n_batches=2)
+    fresh = merge.merge_in_batches(spark, lines(late), tempfile.mkdtemp(prefix="rp-merge-"), n_batches=1)
+    assert_same_rows(spark_rows(out), spark_rows(fresh))
+    done = merge.committed_batches(spark, target)
+    merge.merge_in_batches(spark, lines(late), target, n_batches=9)
+    assert merge.committed_batches(spark, target) == done
+
+
+def test_names_match_without_regard_to_case_and_outer_space(spark):
+    """Made-up places."""
+    stores = spark.createDataFrame([("STRASSE\u00a0",), ("Quito",)], "city string")
+    places = spark.createDataFrame([(1, "stra\u00dfe", "XV", 1.0, 2.0, 5), (2, " QUITO", "XV", 3.0, 4.0, 6)],
+                                   "place_id long, name string, country_code string, lat double, lng double, population long")
+    assert {r["city"]: r["place_id"] for r in geocode_places(stores, places).collect()} == {"STRASSE\u00a0": 1, "Quito": 2}
