@@ -7,11 +7,12 @@ shingles into more parts than two such sets can differ in, so they agree on at
 least one part: the hash of a part's shingles is a signature, and only sets
 that share one are compared.
 
-Parts without a shingle say nothing, and shingles of boilerplate bring
-together documents with nothing else in common.  So signatures are first made
-of the less frequent shingles, leaving empty parts out.  A set that then fills
-too few parts for the argument to hold also gets signatures of all its
-shingles, and if these are too few as well, one for each shingle.
+Parts of boilerplate bring together documents with nothing else in common.  So
+there are several times more parts than two similar sets can differ in, and
+each set signs only its rarest ones: one more than that number.  If all sets
+rank parts in the same order, the rarest part that two similar sets agree on is
+signed by both.  Parts without a shingle rank last and are never signed; a set
+with too few others also gets a signature for each shingle.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
@@ -33,9 +34,17 @@ from retail_panel.plans.output import materialize, python_parallelism
 
 #: Words in a shingle.
 WORDS = 5
-#: Frequent shingles are looked for in one of so many documents, and at most so many are set aside.
+#: Parts for each shingle in which two similar sets can differ.
+PARTS = 4
+#: Frequent shingles are looked for in one of so many documents, and at most so many are ranked.
 #: This only steers which signatures are made; the links found are the same with any list.
-FREQUENT_IN, FREQUENT_TIMES, FREQUENT_MOST = 8, 4, 1_000_000
+FREQUENT_IN, FREQUENT_TIMES, FREQUENT_MOST = 8, 2, 1_000_000
+#: Columns of 64 parities each, by which a join can rule out pairs by itself.
+BITS = [f"bits_{i}" for i in range(8)]
+#: Whether sets a and b can be similar, going by size and by :data:`BITS`: each shingle that only one has flips one parity.
+MAY_LINK = " AND ".join([
+    "of_a <> of_b", "4 * n_a >= 3 * n_b", "4 * n_b >= 3 * n_a",
+    f"7 * ({' + '.join(f'bit_count({name}_a ^ {name}_b)' for name in BITS)}) <= n_a + n_b"])
 #: Odd factor of the polynomial that joins the word hashes of a shingle.
 FACTOR = np.uint64(0xD1342543DE82EF95)
 
@@ -104,30 +113,31 @@ def band_limits(largest: int) -> list[int]:
 LIMITS = np.array(band_limits(2**31))
 
 
-def signatures(features: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Signatures of a set; any two similar sets have one in common."""
+def signatures(features: np.ndarray, frequent: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Signatures of a set; any two similar sets have one in common.
+
+    ``frequent`` lists frequent shingles, sorted, and ``times`` how often each was seen.
+    """
     if not len(features):
         return features
     band = int(np.searchsorted(LIMITS, len(features), "right")) - 1
-    place = np.minimum(np.searchsorted(frequent, features), max(len(frequent) - 1, 0))
-    rare = features[frequent[place] != features] if len(frequent) else features
+    seen = np.zeros(len(features), np.uint64)
+    if len(frequent):
+        place = np.minimum(np.searchsorted(frequent, features), len(frequent) - 1)
+        seen = np.where(frequent[place] == features, times[place], seen)
     found = []
     for level in (band, band + 1):
         differ = 2 * (int(LIMITS[level + 1]) - 1) // 7
-        parts = np.uint64(differ + differ // 5 + 1)
-
-        def of_parts(chosen: np.ndarray, kind: int, level: int = level, parts: np.uint64 = parts) -> np.ndarray:
-            if not len(chosen):
-                return chosen
-            part = (chosen >> np.uint64(32)) * parts >> np.uint64(32)  # ascending, as the shingles are
-            starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
-            return mixed(np.add.reduceat(chosen, starts) + mixed(part[starts] * np.uint64(4096) + np.uint64(4 * level + kind)))
-
-        found.append(of_parts(rare, 0))
-        if len(found[-1]) <= differ:
-            found.append(of_parts(features, 1))
-            if len(found[-1]) <= differ:
-                found.append(mixed(features + np.uint64(4 * level + 2)))
+        parts = np.uint64(PARTS * differ + 1)
+        part = (features >> np.uint64(32)) * parts >> np.uint64(32)  # ascending, as the shingles are
+        starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
+        prints = mixed(np.add.reduceat(features, starts) + mixed(part[starts] * np.uint64(4096) + np.uint64(4 * level)))
+        if len(starts) > differ + 1:
+            order = np.minimum.reduceat(seen, starts) << np.uint64(40) | prints >> np.uint64(24)
+            prints = prints[np.argpartition(order, differ)[:differ + 1]]
+        elif len(starts) <= differ:  # two such sets may agree on empty parts alone
+            found.append(mixed(features + np.uint64(4 * level + 2)))
+        found.append(prints)
     return np.concatenate(found)
 
 
@@ -142,8 +152,8 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
 
 
-def _frequent(texts: DataFrame) -> np.ndarray:
-    """Shingles that many documents have, sorted."""
+def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents have, sorted, and how many have each."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = [shingles(text.as_py()) for text in batch["text"]]
@@ -151,25 +161,28 @@ def _frequent(texts: DataFrame) -> np.ndarray:
 
     some = texts.where(F.pmod("row_key", F.lit(FREQUENT_IN)) == 0).select("text")
     counts = some.mapInArrow(listed, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT_TIMES)
-    rows = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_MOST).select("shingle").toArrow()
-    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
+    rows = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_MOST).toArrow()
+    found, times = rows["shingle"].to_numpy().view(np.uint64), np.minimum(rows["count"].to_numpy(), 2**24 - 1).astype(np.uint64)
+    order = np.argsort(found)
+    return found[order], times[order]
 
 
 def _set_table(texts: DataFrame) -> DataFrame:
-    """Size, key and sketch of each document's shingle set; equal sets have equal keys."""
+    """Size, key and sketches of each document's shingle set; equal sets have equal keys."""
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 2000):
-            sizes, keys, sketches = [], [], []
+            sizes, keys, sketches, bits = [], [], [], [np.zeros((0, len(BITS)), np.int64)]
             for text in batch["text"]:
                 features = shingles(text.as_py())
                 sizes.append(len(features))
                 keys.append(set_key(features))
                 sketches.append(sketch(features))
-            yield pa.record_batch([batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())],
-                                  ["doc_id", "row_key", "n_shingles", "set_key", "sketch"])
+                bits.append(np.frombuffer(parities(features, 64 * len(BITS)), np.int64).reshape(1, -1))
+            yield pa.record_batch([batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary()),
+                                   *map(pa.array, np.concatenate(bits).T.copy())], ["doc_id", "row_key", "n_shingles", "set_key", "sketch", *BITS])
 
     doc_id = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sized, f"doc_id {doc_id}, row_key long, n_shingles long, set_key long, sketch binary")
+    return texts.mapInArrow(sized, f"doc_id {doc_id}, row_key long, n_shingles long, set_key long, sketch binary, {' long, '.join(BITS)} long")
 
 
 def set_key(features: np.ndarray) -> int:
@@ -190,7 +203,7 @@ def _groups(texts: DataFrame) -> DataFrame:
                     key = set_key(features)
                     if key not in seen:  # a large group of copies is sent once a task
                         seen.add(key)
-                        yield key, signatures(features, frequent.value), None
+                        yield key, signatures(features, *frequent.value), None
         yield from packed(items(), buckets, np.uint32)
 
     def grouped(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -228,9 +241,9 @@ def _may_be_similar(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.S
     return pd.Series(7 * np.abs(counts[0] - counts[1]).sum(axis=1, dtype=np.int64) <= sizes.to_numpy())
 
 
-def parities(features: np.ndarray) -> bytes:
-    """A bit for each of 2 to 4 bins a shingle: whether the bin's number of shingles is odd."""
-    bins = max(8, 2 << len(features).bit_length())
+def parities(features: np.ndarray, bins: int = 0) -> bytes:
+    """A bit for each bin (if not told, 2 to 4 bins a shingle): whether the bin's number of shingles is odd."""
+    bins = bins or max(8, 2 << len(features).bit_length())
     return np.packbits(np.bincount((features & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1).tobytes()
 
 
@@ -287,34 +300,42 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     too) have no shingles and link with nothing.  Repeated rows stay.
 
     In groups that share a signature, each member is first compared with the
-    next one, which joins most copies; only pairs still apart are then
-    compared, so a large group of copies does not cost a comparison for every
-    pair, and no member is in many pairs.
+    next one, in two orders, which joins most copies.  Only pairs still apart
+    are then compared, and the join that finds them keeps no pair whose sizes
+    or parities differ too much.
     """
     texts = _texts(documents)
     docs = materialize(_set_table(texts), "shingle_sets")
     groups = materialize(_groups(texts), "signature_groups")
-    keys = groups.select(F.explode("members").alias("set_key")).distinct()
-    members = materialize(docs.join(keys, "set_key").groupBy("set_key").agg(
-        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "signature_members")
-
-    neighbours = (groups.select(F.explode(F.arrays_zip(F.expr("slice(members, 1, size(members) - 1)").alias("a"),
-                                                       F.expr("slice(members, 2, size(members) - 1)").alias("b"))).alias("pair"))
-                  .select("pair.a", "pair.b").distinct())
-    links = materialize(_linked(neighbours, members, texts), "neighbour_links")
-    joined = materialize(components(links), "neighbour_components")
-
-    inside = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("node"))
-    apart = materialize(inside.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "apart")
-    split = apart.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = apart.join(split.select("group"), "group", "left_semi")
-    side = lambda name: apart.select("group", F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    pairs = side("a").join(side("b"), "group").where("a < b AND of_a <> of_b")
-    more = _linked(pairs.select("a", "b").distinct().join(neighbours, ["a", "b"], "left_anti"), members, texts)
+    inside = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("set_key"))
+    members = materialize(docs.join(inside.select("set_key").distinct(), "set_key").groupBy("set_key").agg(
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"),
+        *[F.first(name).alias(name) for name in ("sketch", *BITS)]), "signature_members")
+    known = members.select("set_key", "n", *BITS)
+
+    apart = inside.join(known, "set_key").withColumn("of", F.col("set_key"))
+    links = None
+    for step, order in enumerate((F.col("set_key"), F.xxhash64("group", "set_key"))):
+        following = Window.partitionBy("group").orderBy(order)
+        columns = ["set_key", "of", "n", *BITS]
+        beside = apart.select(*[F.col(name).alias(f"{name}_a") for name in columns],
+                              *[F.lead(name).over(following).alias(f"{name}_b") for name in columns])
+        pairs = beside.where(MAY_LINK).select(F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b"))
+        more = materialize(_linked(pairs.distinct(), members, texts), f"neighbour_links_{step}")
+        links = more if links is None else links.unionByName(more)
+        joined = materialize(components(links), f"neighbour_components_{step}")
+        labels = inside.join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+            "group", "set_key", F.coalesce("component", "set_key").alias("of"))
+        split = labels.groupBy("group").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high")
+        apart = materialize(labels.join(split.select("group"), "group", "left_semi").join(known, "set_key"), f"apart_{step}")
+
+    side = lambda name: apart.select("group", *[F.col(c).alias(f"{c}_{name}") for c in ("set_key", "of", "n", *BITS)])
+    pairs = side("a").join(side("b"), "group").where(f"set_key_a < set_key_b AND {MAY_LINK}")
+    more = _linked(pairs.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct(), members, texts)
     found = components(links.unionByName(more))
 
     labelled = (docs.join(found, F.col("set_key") == F.col("node"), "left")
-                .withColumn("component", F.coalesce("component", "set_key")).drop("node", "set_key", "row_key", "sketch"))
+                .withColumn("component", F.coalesce("component", "set_key")).drop("node", "set_key", "row_key", "sketch", *BITS))
     names = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(names, (F.col("n_shingles") > 0) & (labelled["component"] == names["component"]), "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
