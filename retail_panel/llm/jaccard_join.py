@@ -215,7 +215,7 @@ def _groups(texts: DataFrame) -> DataFrame:
         group, owners = group[new], owners[new]
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         several = {part.tobytes() for part in np.split(owners, starts[1:]) if len(part) > 1}
-        return pd.DataFrame({"members": [np.frombuffer(part, np.int64) for part in sorted(several)]})
+        return pd.DataFrame({"members": pd.Series([np.frombuffer(part, np.int64) for part in sorted(several)], dtype=object)})
 
     return (texts.select("text").mapInArrow(signed, BLOCK_SCHEMA).groupBy("bucket")
             .applyInPandas(grouped, "members array<long>").distinct())

@@ -156,6 +156,11 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got[None] == (0, None)
 
 
+def test_texts_with_nothing_in_common_stay_apart(spark):
+    table = spark.createDataFrame([(i, f"only{i} " * 9) for i in range(3)], "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_join.near_duplicates(table).collect())) == [(i, 1, i) for i in range(3)]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 50), (7, 7)], "a long, b long")
     assert {row.node: row.component for row in components(links).collect()} == {**dict.fromkeys(range(21), 0), 40: 40, 50: 40}
