@@ -195,3 +195,17 @@ def test_toxicity_on_held_out_documents(spark):
     held = [(row.predicted, dict(labels)[row.doc_id]) for row in scores if row.held_out and row.doc_id < 5000]
     assert len(held) > 200 and sum(a == b for a, b in held) >= 0.97 * len(held)
     assert len(scores) == 1201 and all(0 <= row.score <= 1 for row in scores)
+
+
+def test_toxicity_reads_signs_gaps_and_repeats_both_ways(spark):
+    # Mild insults in deliberately distorted spelling; made up for the test.
+    pick = random.Random(6)
+    plain = [f"common{chr(97 + i)}{chr(97 + j)}" for i in range(9) for j in range(9)]
+    rows = [(i, " ".join([*pick.choices(plain, k=20), *(["moron"] if i % 4 == 0 else [])])) for i in range(800)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    toxic = ["you/moron", "hello,moron", "moron;you", "such a m o r o n", "m o r o n a", "m o o r o n", "morron", "mooron", "you!m0r.on", "m\u200bo\u200bron"]
+    clean = ["you/more", "hello,common", "such a m o r e", "moor on", "a.m. or noon", ""]
+    rows += [(1000 + i, text) for i, text in enumerate([*toxic, *clean])]
+    scores = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    predicted = {row.doc_id: row.predicted for row in scores}
+    assert [text for i, text in enumerate([*toxic, *clean]) if predicted[1000 + i]] == toxic
