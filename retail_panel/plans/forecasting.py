@@ -122,12 +122,20 @@ def _future_days(t: Tables) -> DataFrame:
                     "onpromotion_sum", F.lit(None).cast("bigint").alias("transactions_sum")))
 
 
+#: Models for stores without a backtest winner, in order: the second needs no
+#: history of the store itself.
+FALLBACK_MODELS = ("seasonal_naive", "linear_regression")
+
+
 def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's backtest winner, refitted on its whole history, forecasting
     the requested days after the sales period.
 
     The refit is the same candidate run with one window per store: training
-    up to its last sales day, testing up to the last requested day.
+    up to its last sales day, testing up to the last requested day.  Stores
+    too young for a backtest, and winners that cannot be refitted, fall back
+    to the first of :data:`FALLBACK_MODELS` that has a forecast; a store that
+    never sold starts at the last day of all sales.
     """
     t = Tables(spark, data_dir)
     grid = materialize(_grid(t), "grid")
@@ -136,7 +144,9 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     features = materialize(_regression_inputs(t, future), "features")
     last = grid.groupBy("store_nbr").agg(F.max("date").alias("cutoff"))
     end = future.groupBy("store_nbr").agg(F.max("date").alias("test_end"))
-    refit = (last.join(end, "store_nbr")
+    sales_end = grid.agg(F.max("date").alias("d")).first()["d"]
+    refit = (end.join(last, "store_nbr", "left")
+             .withColumn("cutoff", F.coalesce("cutoff", F.lit(sales_end)))
              .filter(F.col("test_end") > F.col("cutoff"))
              .select("store_nbr", F.lit(0).cast("int").alias("fold"), "cutoff",
                      F.date_add("cutoff", 1).alias("test_start"), "test_end"))
@@ -147,11 +157,15 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     board = forecast.leaderboard(forecast.forecast_errors(forecasts.filter(F.col("fold") > 0), grid))
     winners = board.filter("is_best").select("store_nbr", F.col("model").alias("winner"))
     requested = future.select("store_nbr", "date")
-    return (forecasts.filter(F.col("fold") == 0)
-            .join(bounded_broadcast(winners), "store_nbr")
-            .filter(F.col("model") == F.col("winner"))
+    choice = F.when(F.col("model") == F.col("winner"), 0)
+    for place, name in enumerate(FALLBACK_MODELS, 1):
+        choice = choice.when(F.col("model") == name, place)
+    return (forecasts.filter((F.col("fold") == 0) & F.col("forecast").isNotNull())
+            .join(bounded_broadcast(winners), "store_nbr", "left")
+            .withColumn("choice", choice).filter(F.col("choice").isNotNull())
             .join(requested, ["store_nbr", "date"], "left_semi")
-            .select("store_nbr", "date", "model", "h", "forecast"))
+            .groupBy("store_nbr", "date").agg(F.min(F.struct("choice", "model", "h", "forecast")).alias("best"))
+            .select("store_nbr", "date", "best.model", "best.h", "best.forecast"))
 
 
 #: Days after which a day of history counts half as much in a request's forecast.

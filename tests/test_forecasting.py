@@ -149,3 +149,22 @@ def test_old_history_still_gives_a_forecast(spark):
     asked = spark.createDataFrame([(7, 1, "A"), (8, 3, "A")], "id long, store_nbr long, family string")
     got = {row.id: row.sales for row in request_forecasts(lines, asked).collect()}
     assert abs(got[7] - 50) < 1e-6 and got[8] == 0
+
+
+def test_young_and_new_stores_get_a_forecast_for_every_requested_day(spark, tmp_path):
+    # One requested store keeps 39 days of its history, another none.
+    for name in os.listdir(_dir()):
+        if name != "train.parquet":
+            os.symlink(os.path.join(_dir(), name), tmp_path / name)
+    train = read_table(spark, _dir(), "train")
+    asked = read_table(spark, _dir(), "forecast_requests").select("store_nbr", "date").distinct().toPandas()
+    last = {r.store_nbr: r.d for r in train.groupBy("store_nbr").agg(F.max("date").alias("d")).collect()}
+    young, new = sorted(set(asked["store_nbr"]) & set(last))[:2]
+    cut = last[young] - dt.timedelta(days=38)
+    train.filter((F.col("store_nbr") != new) & ((F.col("store_nbr") != young) | (F.col("date") >= F.lit(cut)))
+                 ).write.parquet(str(tmp_path / "train.parquet"))
+    got = forecasting.best_model_forecast(spark, str(tmp_path)).toPandas()
+    assert sorted(map(tuple, got[["store_nbr", "date"]].values)) == sorted(map(tuple, asked.values))
+    assert np.isfinite(got["forecast"]).all() and (got["forecast"] >= 0).all()
+    assert set(got[got.store_nbr == young].model) == {"seasonal_naive"}
+    assert set(got[got.store_nbr == new].model) == {"linear_regression"}
