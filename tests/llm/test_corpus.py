@@ -209,3 +209,13 @@ def test_toxicity_reads_signs_gaps_and_repeats_both_ways(spark):
     scores = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
     predicted = {row.doc_id: row.predicted for row in scores}
     assert [text for i, text in enumerate([*toxic, *clean]) if predicted[1000 + i]] == toxic
+
+
+def test_long_disguised_words_are_read_to_their_end():
+    # Mild insults in deliberately distorted spelling; made up for the test.
+    speller = toxicity.Speller(np.ones(28**3, np.int64))
+    evidence = toxicity.Evidence(toxicity.Features({"moron ": 1.0}))
+    far = "-".join(["ab", "cd"] * 200)
+    assert evidence["mo" + "o" * 300 + "ron"] == evidence[far + "-m0r0n"] == 1 and evidence[far] == 0
+    assert speller.plain(far + "-m0r0n") == "abcd" * 200 + "moron"
+    assert len(speller.plain("a1" * 200_000)) == 400_000
