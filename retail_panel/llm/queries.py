@@ -5,19 +5,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_panel.llm.ball_tree import top_by_inner_product
 from retail_panel.llm.byte_bpe import round_trip_digests
+from retail_panel.llm.centroids import cluster_vectors
 from retail_panel.llm.jaccard_join import near_duplicates
 from retail_panel.llm.line_spread import drop_widespread_lines
+from retail_panel.llm.merkle import folded, merkle_proofs, proof_text, row_digest
 from retail_panel.llm.mixing import mix_sources
 from retail_panel.llm.quality import quality_rules
 from retail_panel.llm.repeats import remove_repeats
 from retail_panel.llm.token_counts import count_tokens
 from retail_panel.llm.toxicity import score_toxicity
+from retail_panel.llm.url_rules import judge_urls
+from retail_panel.session import ship_package
+
+
+#: Hosts and paths whose pages are blocked or allowed.
+URL_RULES = """VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') AS rules(host, path, verdict)"""
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -65,3 +76,36 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     return score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule that decides about every page's URL, and whether the page is allowed."""
+    return judge_urls(read(spark, data_dir, "pages"), spark.sql(f"SELECT * FROM {URL_RULES}")).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest and a proof for every document, and how the proof takes a changed text.
+
+    Of the documents whose id's CRC-32 is divisible by five, the check gets the
+    text in lower case (A-Z only); their proofs must fail if that changed anything.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaves = read(spark, data_dir, "documents").select(
+        "doc_id", "source", row_digest([F.col(name) for name in columns]).alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
+               row_digest([*map(F.col, columns[:-1]), lower])).alias("changed_leaf"))
+    return (merkle_proofs(leaves, "source", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"),
+                    folded(F.coalesce("changed_leaf", "leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, its distance to the centroid, and the clusters' inertia."""
+    vectors, clusters = cluster_vectors(read(spark, data_dir, "embeddings"))
+    clusters = clusters.select("cluster", *[F.col(name).cast("long").alias(name) for name in ("cluster_inertia", "inertia")],
+                               F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
