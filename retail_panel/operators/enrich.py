@@ -79,40 +79,48 @@ def _attach(rows: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFr
                   ["date", "store_nbr"], "left"))
 
 
-def wide_table(train: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame,
-               transactions: DataFrame, start=hol.SALES_START, end=hol.SALES_END,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS, streaming: bool | None = None) -> DataFrame:
-    """One enriched row per sales line, repeats included, in :data:`WIDE_COLUMNS`.
-
-    City, state, store type and cluster come from ``stores`` (null for an
-    unlisted store).  Holiday labels match by date and exact place name; the
-    national label by date alone.  Flags are ``'Yes'`` when a label matched.
+def with_lookups(rows: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame,
+                 transactions: DataFrame, start=hol.SALES_START, end=hol.SALES_END,
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS, streaming: bool | None = None) -> DataFrame:
+    """Add every lookup column to ``rows``, which have ``date`` and ``store_nbr``.
 
     When the store list and the transaction counts are small, every lookup
-    is broadcast and the lines are never shuffled.  Otherwise the lookups
-    are first attached to the distinct store-days of the lines (a
-    map-side-combined aggregate, far smaller than the lines), and the lines
+    is broadcast and the rows are never shuffled.  Otherwise the lookups
+    are first attached to the distinct store-days of the rows (a
+    map-side-combined aggregate, far smaller than the rows), and the rows
     join that store-day table once on ``(date, store_nbr)``: one shuffle of
-    the lines, on a key no store can make hot.
+    the rows, on a key no store can make hot.
     """
     small_stores = has_at_most(stores, broadcast_rows)
     small_transactions = has_at_most(transactions, broadcast_rows)
-    streaming = train.isStreaming if streaming is None else streaming
+    streaming = rows.isStreaming if streaming is None else streaming
     if (small_stores and small_transactions) or streaming:
-        enriched = _attach(train, stores, holidays, oil, transactions, start, end, broadcast_rows,
+        enriched = _attach(rows, stores, holidays, oil, transactions, start, end, broadcast_rows,
                            small_stores, small_transactions)
     else:
-        store_days = train.groupBy("date", "store_nbr").agg(F.count(F.lit(1)).alias("_lines"))
+        store_days = rows.groupBy("date", "store_nbr").agg(F.count(F.lit(1)).alias("_lines"))
         lookup = _attach(store_days, stores, holidays, oil, transactions, start, end, broadcast_rows,
                          small_stores, small_transactions).drop("_lines")
-        # A null date or store never matches a lookup row; such lines keep
+        # A null date or store never matches a lookup row; such rows keep
         # null lookups through the left join.
-        enriched = train.join(lookup, ["date", "store_nbr"], "left")
+        enriched = rows.join(lookup, ["date", "store_nbr"], "left")
     return (enriched
             .withColumn("city_hols", _flag("city_hols_type"))
             .withColumn("state_hols", _flag("state_hols_type"))
-            .withColumn("nation_hols", _flag("nation_hols_type"))
-            .select(*WIDE_COLUMNS))
+            .withColumn("nation_hols", _flag("nation_hols_type")))
+
+
+def wide_table(train: DataFrame, stores: DataFrame, holidays: DataFrame, oil: DataFrame,
+               transactions: DataFrame, start=hol.SALES_START, end=hol.SALES_END,
+               broadcast_rows: int = DEFAULT_BROADCAST_ROWS, streaming: bool | None = None) -> DataFrame:
+    """One enriched row per sales line, repeats included, in :data:`WIDE_COLUMNS`.
+
+    City, state, store type and cluster come from ``stores`` (null for an
+    unlisted store).  Holiday labels match by date and exact place name; the
+    national label by date alone.  Flags are ``'Yes'`` when a label matched.
+    """
+    return with_lookups(train, stores, holidays, oil, transactions, start, end, broadcast_rows,
+                        streaming).select(*WIDE_COLUMNS)
 
 
 def clean_holiday_labels(wide: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_panel.functions.sizing import (DEFAULT_BROADCAST_ROWS, bounded_broadcast, broadcast_when,
+                                          has_at_most)
+
 #: The sales period: holidays outside it are not observed by default.
 SALES_START = dt.date(2013, 1, 1)
 SALES_END = dt.date(2017, 8, 15)
@@ -109,6 +112,24 @@ def ranked_duplicates(holidays: DataFrame, dates: list[dt.date] | None = None,
     return national.select("date", rn.cast("int").alias("rn"), "type", "locale_name", "description")
 
 
+def with_store_holidays(days: DataFrame, stores: DataFrame, holidays: DataFrame, start=SALES_START,
+                        end=SALES_END) -> DataFrame:
+    """Add ``is_holiday`` to rows with ``store_nbr`` and ``date``: whether the
+    store observes a national holiday, or one of its state or city, that day.
+    A store missing from ``stores`` observes the national ones."""
+    observed = observed_holidays(holidays, start, end)
+    small = has_at_most(holidays, DEFAULT_BROADCAST_ROWS)
+    places = {NATIONAL: ["date"], REGIONAL: ["date", "state"], LOCAL: ["date", "city"]}
+    out = days.join(bounded_broadcast(stores.select("store_nbr", "city", "state")), "store_nbr", "left")
+    for locale, keys in places.items():
+        flagged = (observed.filter(F.col("locale") == locale)
+                   .select("date", *[F.col("locale_name").alias(k) for k in keys[1:]]).distinct()
+                   .withColumn(f"_{locale}", F.lit(True)))
+        out = out.join(broadcast_when(flagged, small), keys, "left")
+    return (out.withColumn("is_holiday", F.coalesce(*[F.col(f"_{locale}") for locale in places], F.lit(False)))
+            .select(*days.columns, "is_holiday"))
+
+
 def holiday_day_counts(holidays: DataFrame, start=SALES_START, end=SALES_END) -> DataFrame:
     """Distinct observed holiday dates per ``(locale, locale_name)``, numbered.
 

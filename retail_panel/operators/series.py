@@ -10,11 +10,10 @@ exact quantiles of :mod:`retail_panel.operators.quantiles`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_panel.functions.calendar import in_year, weekday_name
-from retail_panel.functions.sizing import bounded_broadcast
 from retail_panel.operators import holidays as hol
 from retail_panel.operators.enrich import transactions_by_store_day
 from retail_panel.operators.quantiles import (approx_quantiles, box_stats, exact_quantiles,
@@ -60,16 +59,11 @@ def daily_grid(daily: DataFrame) -> DataFrame:
 def impute_series(grid: DataFrame) -> DataFrame:
     """Fill gaps per store: sales with the series median, promotions and
     transactions with the series mean; measures become doubles."""
-    stats = grid.groupBy("store_nbr").agg(
-        F.median("sales_sum").alias("_sales_fill"),
-        F.avg("onpromotion_sum").alias("_promo_fill"),
-        F.avg("transactions_sum").alias("_tx_fill"))
-    return (grid.join(bounded_broadcast(stats), "store_nbr", "left")
-            .select("store_nbr", "date",
-                    F.coalesce(F.col("sales_sum").cast("double"), "_sales_fill").alias("sales_sum"),
-                    F.coalesce(F.col("onpromotion_sum").cast("double"), "_promo_fill").alias("onpromotion_sum"),
-                    F.coalesce(F.col("transactions_sum").cast("double"), "_tx_fill").alias("transactions_sum"),
-                    "is_filled"))
+    series = Window.partitionBy("store_nbr")
+    fills = {"sales_sum": F.median, "onpromotion_sum": F.avg, "transactions_sum": F.avg}
+    return grid.select("store_nbr", "date", *[
+        F.coalesce(F.col(name).cast("double"), fill(name).over(series)).alias(name) for name, fill in fills.items()],
+        "is_filled")
 
 
 def backtest_folds(grid: DataFrame, horizon: int = HORIZON, n_folds: int = N_FOLDS,
@@ -128,20 +122,12 @@ def seasonal_box_stats(daily: DataFrame, approximate: bool = False,
 
 def treat_outliers(daily: DataFrame) -> DataFrame:
     """Flag and clip each store's daily sales at its Tukey fences."""
-    q = series_quantiles(daily, ["store_nbr"], "sales_sum", [0.25, 0.75], ["q1", "q3"])
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select("store_nbr", (F.col("q1") - 1.5 * iqr).alias("_lo"),
-                      (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    s = F.col("sales_sum")
-    return (daily.select("store_nbr", "date", "sales_sum")
-            .join(bounded_broadcast(fences), "store_nbr", "left")
-            .select("store_nbr", "date", "sales_sum",
-                    F.when(s.isNull(), F.lit(None).cast("boolean"))
-                     .otherwise((s < F.col("_lo")) | (s > F.col("_hi"))).alias("is_outlier"),
-                    F.when(s.isNull(), F.lit(None).cast("double"))
-                     .when(s < F.col("_lo"), F.col("_lo"))
-                     .when(s > F.col("_hi"), F.col("_hi"))
-                     .otherwise(s).alias("sales_clipped")))
+    s, series = F.col("sales_sum"), Window.partitionBy("store_nbr")
+    quartiles = F.percentile(s, F.array(F.lit(0.25), F.lit(0.75))).over(series)
+    fenced = daily.select("store_nbr", "date", "sales_sum", quartiles.alias("_q")).withColumn("_iqr", F.col("_q")[1] - F.col("_q")[0])
+    low, high = F.col("_q")[0] - 1.5 * F.col("_iqr"), F.col("_q")[1] + 1.5 * F.col("_iqr")
+    return fenced.select("store_nbr", "date", "sales_sum", ((s < low) | (s > high)).alias("is_outlier"),
+                         F.when(s < low, low).when(s > high, high).otherwise(s).alias("sales_clipped"))
 
 
 def store_activity(transactions: DataFrame, stores: DataFrame, holidays: DataFrame,
@@ -157,21 +143,9 @@ def store_activity(transactions: DataFrame, stores: DataFrame, holidays: DataFra
 
     rows = transactions.select("store_nbr", "date", "transactions").distinct()
     q = series_quantiles(rows, ["store_nbr"], "transactions", [0.25, 0.75], ["q1", "q3"])
-    obs = hol.observed_holidays(holidays, start, end)
-    national = obs.filter(F.col("locale") == hol.NATIONAL).select("date").distinct() \
-        .withColumn("_nat", F.lit(True))
-    regional = obs.filter(F.col("locale") == hol.REGIONAL) \
-        .select("date", F.col("locale_name").alias("state")).distinct().withColumn("_reg", F.lit(True))
-    local = obs.filter(F.col("locale") == hol.LOCAL) \
-        .select("date", F.col("locale_name").alias("city")).distinct().withColumn("_loc", F.lit(True))
-    zero = (rows.filter(F.col("transactions") == 0).select("store_nbr", "date").distinct()
-            .join(bounded_broadcast(stores.select("store_nbr", "city", "state")), "store_nbr", "left")
-            .join(bounded_broadcast(national), "date", "left")
-            .join(bounded_broadcast(regional), ["date", "state"], "left")
-            .join(bounded_broadcast(local), ["date", "city"], "left")
-            .groupBy("store_nbr")
-            .agg(F.count(F.lit(1)).alias("zero_days"),
-                 F.count_if(F.coalesce("_nat", "_reg", "_loc", F.lit(False))).alias("holiday_zero_days")))
+    closed = rows.filter(F.col("transactions") == 0).select("store_nbr", "date").distinct()
+    zero = (hol.with_store_holidays(closed, stores, holidays, start, end).groupBy("store_nbr")
+            .agg(F.count(F.lit(1)).alias("zero_days"), F.count_if("is_holiday").alias("holiday_zero_days")))
     nulls = (rows.filter(F.col("transactions").isNull()).groupBy("store_nbr")
              .agg(F.count_distinct("date").alias("null_days")))
     all_stores = rows.select("store_nbr").distinct()

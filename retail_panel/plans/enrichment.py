@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_panel.operators import enrich, hierarchy
-from retail_panel.plans.output import table_dir
+from retail_panel.plans.output import save_version, source_tag, table_dir
 from retail_panel.sources.tables import Tables
 
 WIDE_VIEW = "wide_table"
@@ -33,13 +33,11 @@ def wide_table(spark: SparkSession, data_dir: str, sort_by_id: bool = False) ->
 def clean_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched sales lines with tidied holiday labels, written as Parquet.
 
-    The written table is returned, so later steps read it instead of
-    recomputing the joins.
+    The written version is returned, so later steps read it instead of
+    recomputing the joins; later runs add versions and leave it readable.
     """
     clean = enrich.clean_holiday_labels(build_wide_table(spark, data_dir))
-    path = table_dir(spark, "clean_wide_table")
-    clean.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_version(clean, table_dir(spark, f"clean_wide_table/{source_tag(data_dir)}"))
 
 
 def join_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

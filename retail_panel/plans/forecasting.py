@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
-from retail_panel.operators import diagnostics, forecast, regression, series, statistical
-from retail_panel.plans.output import materialize, python_parallelism
+from retail_panel.operators import diagnostics, features, forecast, regression, series, statistical
+from retail_panel.plans.output import materialize, python_parallelism, save_version, source_tag, table_dir
 from retail_panel.session import ship_package
 from retail_panel.sources.tables import Tables
 
@@ -23,6 +23,14 @@ def _grid(t: Tables) -> DataFrame:
     return series.daily_grid(series.store_daily_totals(t.train, t.store_transactions))
 
 
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-ready table of past and requested series days, written for training."""
+    t = Tables(spark, data_dir)
+    rows = features.forecast_features(t.train, t.forecast_requests, t.stores, t.holidays_events, t.oil_prices,
+                                      t.store_transactions)
+    return save_version(rows, table_dir(spark, f"forecast_features/{source_tag(data_dir)}"))
+
+
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.autocorrelation(series.impute_series(_grid(Tables(spark, data_dir))))
 
@@ -65,17 +73,17 @@ def _regression_inputs(t: Tables, future: DataFrame | None = None) -> DataFrame:
 def regression_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     grid = _grid(t)
-    features = materialize(_regression_inputs(t), "features")
-    return regression.fit_and_forecast(features, series.backtest_folds(grid))
+    predictors = materialize(_regression_inputs(t), "features")
+    return regression.fit_and_forecast(predictors, series.backtest_folds(grid))
 
 
 def all_candidates(spark: SparkSession, t: Tables, grid: DataFrame, windows: DataFrame,
-                   features: DataFrame) -> DataFrame:
+                   predictors: DataFrame) -> DataFrame:
     cols = forecast.FORECAST_COLUMNS
     return (forecast.baseline_forecasts(grid, windows).select(*cols)
             .unionByName(forecast.linear_trend_forecasts(grid, windows).select(*cols))
             .unionByName(statistical_candidates(grid, windows).select(*cols))
-            .unionByName(regression.fit_and_forecast(features, windows).select(*cols)))
+            .unionByName(regression.fit_and_forecast(predictors, windows).select(*cols)))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +92,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     grid = materialize(_grid(t), "grid")
     folds = series.backtest_folds(grid)
-    features = materialize(_regression_inputs(t), "features")
-    errors = forecast.forecast_errors(all_candidates(spark, t, grid, folds, features), grid)
+    predictors = materialize(_regression_inputs(t), "features")
+    errors = forecast.forecast_errors(all_candidates(spark, t, grid, folds, predictors), grid)
     return forecast.leaderboard(errors).select("store_nbr", "model", "folds", "mean_rmsle", "rank", "is_best")
 
 
@@ -141,7 +149,7 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = materialize(_grid(t), "grid")
     folds = series.backtest_folds(grid)
     future = _future_days(t)
-    features = materialize(_regression_inputs(t, future), "features")
+    predictors = materialize(_regression_inputs(t, future), "features")
     last = grid.groupBy("store_nbr").agg(F.max("date").alias("cutoff"))
     end = future.groupBy("store_nbr").agg(F.max("date").alias("test_end"))
     sales_end = grid.agg(F.max("date").alias("d")).first()["d"]
@@ -153,7 +161,7 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = folds.select(*refit.columns).unionByName(refit)
     # One run of every candidate over the backtest folds and the refit
     # window (fold 0) together, written once and read twice.
-    forecasts = materialize(all_candidates(spark, t, grid, windows, features), "candidate_forecasts")
+    forecasts = materialize(all_candidates(spark, t, grid, windows, predictors), "candidate_forecasts")
     board = forecast.leaderboard(forecast.forecast_errors(forecasts.filter(F.col("fold") > 0), grid))
     winners = board.filter("is_best").select("store_nbr", F.col("model").alias("winner"))
     requested = future.select("store_nbr", "date")
@@ -204,10 +212,7 @@ def sales_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     answers = request_forecasts(t.train, t.forecast_requests)
-    from retail_panel.plans.output import table_dir
-    path = table_dir(spark, "sales_submission")
-    answers.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema("id long, sales double").option("header", True).csv(path)
+    return save_version(answers, table_dir(spark, f"sales_submission/{source_tag(data_dir)}"), "csv", header=True)
 
 
 #: Days held out when backtesting the request forecaster.

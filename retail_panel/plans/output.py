@@ -1,10 +1,19 @@
-"""Where jobs write the tables they produce."""
+"""Where jobs write the tables they produce.
+
+A produced table keeps every version that was written: each run adds a folder
+of its own and then a marker that names it, so results read earlier stay
+readable, and a run that stops half-way leaves the current version in force.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Session setting naming the folder for produced tables; when absent, a
 #: ``tables`` folder under the shared checkpoint folder is used.
@@ -40,6 +49,35 @@ def table_dir(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}"
 
 
+def source_tag(data_dir: str) -> str:
+    """Short name for a source folder, so that tables made from two sources stay apart."""
+    from retail_panel import __version__
+    return hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
+
+
+def save_version(df: DataFrame, table: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Write ``df`` as the new current version of the table in folder ``table`` and read it back.
+
+    Older versions stay until their owner removes them.
+    """
+    version = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).options(**options).save(f"{table}/{version}")
+    spark = df.sparkSession
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{table}/_versions")
+    return _read_version(spark, table, version, fmt, df.schema, options)
+
+
+def _read_version(spark, table, version, fmt, schema, options) -> DataFrame:
+    reader = spark.read.format(fmt).options(**options)
+    return (reader.schema(schema) if schema else reader).load(f"{table}/{version}")
+
+
+def current_version(spark: SparkSession, table: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    """The version of a table that was completed last."""
+    latest = spark.read.parquet(f"{table}/_versions").agg(F.max("version")).first()[0]
+    return _read_version(spark, table, latest, fmt, schema, options)
+
+
 def materialize(df, name: str = "intermediate"):
     """Write ``df`` as Parquet under the shared output folder and read it back.
 
@@ -48,8 +86,6 @@ def materialize(df, name: str = "intermediate"):
     lineage stays short if an executor is lost.  Each call writes a fresh
     folder.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{output_dir(spark)}/_work/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -12,7 +12,7 @@ from retail_panel.operators import (approx, audit, explore, forecast, geo, hiera
 from retail_panel.operators import holidays as hol
 from retail_panel.operators.enrich import WIDE_COLUMNS
 from retail_panel.plans.enrichment import build_wide_table, clean_wide_table as _clean_wide
-from retail_panel.plans.output import table_dir
+from retail_panel.plans.output import materialize, save_version, source_tag, table_dir
 from retail_panel.sources.tables import TABLE_NAMES, Tables
 
 # --- holiday calendar -------------------------------------------------------
@@ -176,7 +176,7 @@ def numeric_downcast(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = profile.downcast_plan(clean)
     chosen = [(r["column_name"], r["chosen_type"]) for r in plan.collect()]
     narrow = profile.apply_downcast(clean, chosen).select(*WIDE_COLUMNS)
-    narrow.write.mode("overwrite").parquet(table_dir(spark, "clean_wide_table_narrow"))
+    save_version(narrow, table_dir(spark, f"clean_wide_table_narrow/{source_tag(data_dir)}"))
     return plan
 
 
@@ -232,6 +232,19 @@ def store_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.store_activity(t.store_transactions, t.stores, t.holidays_events)
 
 
+def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which stores were closed, and closed days that have sales all the same."""
+    from retail_panel.operators import closures
+    t = Tables(spark, data_dir)
+    return closures.store_closures(t.store_transactions, t.train, t.stores, t.holidays_events)
+
+
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, month effect, weekday effect and remainder of outlier-treated daily sales."""
+    from retail_panel.operators import seasonal
+    return seasonal.seasonal_decomposition(treat_outliers(spark, data_dir))
+
+
 def store_family_trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     from retail_panel.operators.rolling import with_trailing_means
     from pyspark.sql import functions as F
@@ -245,7 +258,8 @@ def store_family_trailing_averages(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _grid_and_folds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    grid = series.daily_grid(_daily(spark, data_dir))
+    """The daily grid, written once, and the folds; all later steps read the grid, not the sales lines."""
+    grid = materialize(series.daily_grid(_daily(spark, data_dir)), "grid")
     return grid, series.backtest_folds(grid)
 
 

@@ -209,9 +209,9 @@ def test_wide_table_store_day_plan_matches_broadcast_plan(spark, small_dir):
 
 def test_numeric_downcast_writes_narrow_types(spark, small_dir):
     from retail_panel.plans import reports
-    from retail_panel.plans.output import table_dir
+    from retail_panel.plans.output import current_version, source_tag, table_dir
     plan = {r["column_name"]: r["chosen_type"] for r in reports.numeric_downcast(spark, small_dir).collect()}
-    written = spark.read.parquet(table_dir(spark, "clean_wide_table_narrow"))
+    written = current_version(spark, table_dir(spark, f"clean_wide_table_narrow/{source_tag(small_dir)}"))
     types = dict(written.dtypes)
     names = {"TINYINT": "tinyint", "SMALLINT": "smallint", "INT": "int", "BIGINT": "bigint",
              "FLOAT": "float", "DOUBLE": "double"}

@@ -17,6 +17,8 @@ JOBS = {
     "train_ingest": loading.train_ingest,
     "dimension_ingest": loading.dimension_ingest,
     "train_restatement_merge": loading.train_restatement_merge,
+    "sales_revision_history": loading.sales_revision_history,
+    "forecast_features": forecasting.forecast_features,
     "series_autocorrelation": forecasting.series_autocorrelation,
     "submission_backtest": forecasting.submission_backtest,
     "streaming_wide_table": streams.streaming_wide_table,
@@ -34,7 +36,7 @@ JOBS = {
         "oil_sales_correlation", "numeric_downcast", "store_daily_totals", "year_slice", "daily_grid",
         "impute_series", "backtest_folds", "seasonal_box_stats", "treat_outliers", "store_activity",
         "store_family_trailing_averages", "baseline_forecasts", "forecast_errors",
-        "baseline_leaderboard"]},
+        "baseline_leaderboard", "store_closures", "seasonal_decomposition"]},
 }
 
 #: Columns left out of the comparison, per job (none at present).
