@@ -8,7 +8,7 @@ Features of a store-day, all known at forecast time for a 28-day horizon:
 * observed national, regional (the store's state) and local (its city)
   holidays on the day itself -- the calendar is known ahead;
 * items on promotion that day (planned for future days);
-* the oil price, carried forward over non-trading days.
+* the latest oil price of 28 days earlier.
 
 Lags use day-range windows per store, so irregular series and the gap to
 future request dates are handled without a regular grid.  The target is
@@ -25,6 +25,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_panel.functions.asof import latest_known
 from retail_panel.functions.sizing import (DEFAULT_BROADCAST_ROWS, bounded_broadcast, broadcast_when,
                                           has_at_most)
 from retail_panel.operators import holidays as hol
@@ -49,26 +50,6 @@ def holiday_flags(stores: DataFrame, holidays: DataFrame) -> tuple[DataFrame, Da
     return nat, reg, loc
 
 
-#: Days past the last trading day over which the last price is carried.
-OIL_CARRY_DAYS = 400
-
-
-def oil_filled(oil: DataFrame) -> DataFrame:
-    """The latest price on or before each calendar day.
-
-    The oil series is a fixed-size calendar (one row per trading day), so
-    the daily calendar from its first day to ``OIL_CARRY_DAYS`` past its
-    last is small; one ordered window carries the last price forward over
-    weekends, gaps and days after the series ends.
-    """
-    daily = oil.groupBy("date").agg(F.max("dcoilwtico").alias("oil"))
-    span = daily.agg(F.min("date").alias("_a"), F.max("date").alias("_b"))
-    days = span.select(F.explode(F.sequence("_a", F.date_add("_b", OIL_CARRY_DAYS))).alias("date"))
-    w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return (days.join(daily, "date", "left")
-            .select("date", F.last("oil", ignorenulls=True).over(w).alias("oil_price")))
-
-
 FEATURES = (["lag28", "lag35", "lag42", "mean_28_34", "mean_28_55", "has_lag", "tickets_lag28",
              "promo", "oil_price", "hol_national", "hol_regional", "hol_local"]
             + [f"dow_{d}" for d in range(1, 8)] + [f"month_{m}" for m in range(1, 13)])
@@ -83,7 +64,7 @@ def regression_features(days: DataFrame, stores: DataFrame, holidays: DataFrame,
         "_lt", F.log1p(F.greatest(F.col("transactions_sum").cast("double"), F.lit(0.0))))
     lags = [F.max("_ly").over(_day_window(-k, -k)).alias(f"lag{k}") for k in LAG_DAYS]
     feats = base.select(
-        "store_nbr", "date", F.col("_ly").alias("label"), *lags,
+        "store_nbr", "date", "sales_sum", F.col("_ly").alias("label"), *lags,
         F.avg("_ly").over(_day_window(-34, -28)).alias("mean_28_34"),
         F.avg("_ly").over(_day_window(-55, -28)).alias("mean_28_55"),
         F.max("_lt").over(_day_window(-28, -28)).alias("tickets_lag28"),
@@ -91,19 +72,20 @@ def regression_features(days: DataFrame, stores: DataFrame, holidays: DataFrame,
                            F.lit(0.0))).alias("promo"))
     nat, reg, loc = holiday_flags(stores, holidays)
     # The flag tables come from the holiday table and can only be smaller.
-    # The filled oil calendar grows with the date span, so it is counted.
+    # Prices have one row a day.
+    prices = latest_known(days, oil.select("date", F.col("dcoilwtico").alias("oil_price")), "oil_price", LAG_DAYS[0])
     small_calendar = has_at_most(holidays, DEFAULT_BROADCAST_ROWS)
     feats = (feats.join(bounded_broadcast(stores.select("store_nbr", "city", "state")), "store_nbr", "left")
              .join(broadcast_when(nat, small_calendar), "date", "left")
              .join(broadcast_when(reg, small_calendar), ["date", "state"], "left")
              .join(broadcast_when(loc, small_calendar), ["date", "city"], "left")
-             .join(bounded_broadcast(oil_filled(oil)), "date", "left"))
+             .join(prices, "date", "left"))
     fill = {c: 0.0 for c in ["lag28", "lag35", "lag42", "mean_28_34", "mean_28_55", "tickets_lag28",
                              "hol_national", "hol_regional", "hol_local", "oil_price"]}
     dow, month = F.dayofweek("date"), F.month("date")
     return (feats.withColumn("has_lag", F.col("mean_28_55").isNotNull().cast("double"))
             .fillna(fill)
-            .select("store_nbr", "date", "label", *[c for c in FEATURES if not c.startswith(("dow_", "month_"))],
+            .select("store_nbr", "date", "sales_sum", "label", *[c for c in FEATURES if not c.startswith(("dow_", "month_"))],
                     *[(dow == d).cast("double").alias(f"dow_{d}") for d in range(1, 8)],
                     *[(month == m).cast("double").alias(f"month_{m}") for m in range(1, 13)]))
 

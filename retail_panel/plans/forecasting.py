@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
-from retail_panel.operators import diagnostics, features, forecast, regression, series, statistical
+from retail_panel.operators import (diagnostics, drivers, features, forecast, reconcile, regression, series,
+                                    statistical)
 from retail_panel.plans.output import materialize, python_parallelism, save_version, source_tag, table_dir
 from retail_panel.session import ship_package
 from retail_panel.sources.tables import Tables
@@ -58,12 +59,11 @@ def statistical_candidates(grid: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def statistical_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = _grid(Tables(spark, data_dir))
+    grid = materialize(_grid(Tables(spark, data_dir)), "grid")
     return statistical_candidates(grid, series.backtest_folds(grid))
 
 
-def _regression_inputs(t: Tables, future: DataFrame | None = None) -> DataFrame:
-    grid = _grid(t)
+def _regression_inputs(t: Tables, grid: DataFrame, future: DataFrame | None = None) -> DataFrame:
     days = grid.select("store_nbr", "date", "sales_sum", "onpromotion_sum", "transactions_sum")
     if future is not None:
         days = days.unionByName(future)
@@ -72,8 +72,8 @@ def _regression_inputs(t: Tables, future: DataFrame | None = None) -> DataFrame:
 
 def regression_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    grid = _grid(t)
-    predictors = materialize(_regression_inputs(t), "features")
+    grid = materialize(_grid(t), "grid")
+    predictors = materialize(_regression_inputs(t, grid), "features")
     return regression.fit_and_forecast(predictors, series.backtest_folds(grid))
 
 
@@ -86,14 +86,20 @@ def all_candidates(spark: SparkSession, t: Tables, grid: DataFrame, windows: Dat
             .unionByName(regression.fit_and_forecast(predictors, windows).select(*cols)))
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate (baselines, statistical models, the regression) ranked
-    per store by mean backtest RMSLE."""
+def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The daily grid, and the forecasts of every candidate for its folds."""
     t = Tables(spark, data_dir)
     grid = materialize(_grid(t), "grid")
     folds = series.backtest_folds(grid)
-    predictors = materialize(_regression_inputs(t), "features")
-    errors = forecast.forecast_errors(all_candidates(spark, t, grid, folds, predictors), grid)
+    predictors = materialize(_regression_inputs(t, grid), "features")
+    return grid, all_candidates(spark, t, grid, folds, predictors)
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate (baselines, statistical models, the regression) ranked
+    per store by mean backtest RMSLE."""
+    grid, forecasts = _backtest(spark, data_dir)
+    errors = forecast.forecast_errors(forecasts, grid)
     return forecast.leaderboard(errors).select("store_nbr", "model", "folds", "mean_rmsle", "rank", "is_best")
 
 
@@ -104,16 +110,14 @@ def _mae(actual: Column, forecast_col: Column) -> Column:
 def custom_metric_leaderboard(spark: SparkSession, data_dir: str,
                               metric: tuple[str, Callable[[Column, Column], Column], bool] = ("mae", _mae, False)
                               ) -> DataFrame:
-    """Baselines ranked per store by a caller's metric ``(name, fn,
+    """Every candidate ranked per store by a caller's metric ``(name, fn,
     greater_is_better)``, with mean RMSLE alongside.  ``fn(actual,
     forecast)`` returns an aggregate Column.  The default is mean absolute
     error, lower being better."""
     from retail_panel.functions.metrics import rmsle
     name, fn, greater = metric
-    t = Tables(spark, data_dir)
-    grid = _grid(t)
-    fc = forecast.baseline_forecasts(grid, series.backtest_folds(grid))
-    scores = forecast.metric_errors(fc, grid, {name: fn, "rmsle": rmsle})
+    grid, forecasts = _backtest(spark, data_dir)
+    scores = materialize(forecast.metric_errors(forecasts, grid, {name: fn, "rmsle": rmsle}), "scores")
     board = forecast.leaderboard(scores, score=name, greater_is_better=greater)
     rm = scores.groupBy("store_nbr", "model").agg(F.avg("rmsle").alias("mean_rmsle"))
     return (board.join(rm, ["store_nbr", "model"], "left")
@@ -122,6 +126,20 @@ def custom_metric_leaderboard(spark: SparkSession, data_dir: str,
                     "mean_rmsle", "rank", "is_best"))
 
 
+def reconciled_hierarchy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 28 days of sales for the country and every state, city and store, adding up."""
+    t = Tables(spark, data_dir)
+    return reconcile.reconciled_forecast(t.train, t.stores)
+
+
+def forecast_driver_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the 28-day forecast gets without promotions, holidays, oil prices or transactions."""
+    t = Tables(spark, data_dir)
+    days = materialize(series.store_daily_totals(t.train, t.store_transactions), "store_day_totals")
+    predictors = materialize(_regression_inputs(t, days), "features")
+    return drivers.driver_value(predictors, days.agg(F.max("date")).first()[0])
+
+
 def _future_days(t: Tables) -> DataFrame:
     """Requested store-days after the sales period, with planned promotions."""
     return (t.forecast_requests.groupBy("store_nbr", "date")
@@ -149,7 +167,7 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = materialize(_grid(t), "grid")
     folds = series.backtest_folds(grid)
     future = _future_days(t)
-    predictors = materialize(_regression_inputs(t, future), "features")
+    predictors = materialize(_regression_inputs(t, grid, future), "features")
     last = grid.groupBy("store_nbr").agg(F.max("date").alias("cutoff"))
     end = future.groupBy("store_nbr").agg(F.max("date").alias("test_end"))
     sales_end = grid.agg(F.max("date").alias("d")).first()["d"]
