@@ -1,8 +1,8 @@
 """Approximate aggregates for very large sales tables.
 
 Each runs in one map-side-combined aggregate with bounded memory per group:
-HyperLogLog++ sketches for distinct counts, Greenwald-Khanna summaries for
-quantiles.
+HyperLogLog sketches for distinct counts (which hold small groups exactly),
+Greenwald-Khanna summaries for quantiles.
 """
 
 from __future__ import annotations
@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
 
-#: Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+#: Binary logarithm of the distinct-count sketches' size; 14 errs by 0.8% on large groups.
+DISTINCT_LOG_SIZE = 14
 #: Rank accuracy of the quantile summaries (error at most n / accuracy).
 QUANTILE_ACCURACY = 10_000
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
-def approx_family_counts(train: DataFrame, stores: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_family_counts(train: DataFrame, stores: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct families per store and distinct stores per city."""
     per_store = (train.groupBy("store_nbr")
-                 .agg(F.approx_count_distinct("family", rsd).alias("approx_count"))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("family", log_size)).alias("approx_count"))
                  .select(F.lit("families_per_store").alias("kind"),
                          F.col("store_nbr").cast("string").alias("member"),
                          F.col("approx_count").cast("bigint").alias("approx_count")))
@@ -30,7 +30,7 @@ def approx_family_counts(train: DataFrame, stores: DataFrame, rsd: float = DISTI
     per_city = (train.select("store_nbr").distinct()
                 .join(bounded_broadcast(stores.select("store_nbr", "city")), "store_nbr")
                 .groupBy("city")
-                .agg(F.approx_count_distinct("store_nbr", rsd).alias("approx_count"))
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("store_nbr", log_size)).alias("approx_count"))
                 .select(F.lit("stores_per_city").alias("kind"), F.col("city").alias("member"),
                         F.col("approx_count").cast("bigint").alias("approx_count")))
     return per_store.unionByName(per_city)

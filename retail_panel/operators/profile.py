@@ -1,15 +1,14 @@
 """Column profiles, correlations and numeric narrowing.
 
-Profiles reshape a table into ``(table_name, column_name, value)`` pairs so
-that one grouped aggregate computes every column's statistics at once; the
-quartiles use the bracketed exact quantiles, since a whole column is one
-group.  Moments follow the population forms ``m3 / m2^1.5`` and
+Profiles count how often every value of every column occurs, and compute all
+statistics from these counts, quartiles included.  Moments follow the population forms ``m3 / m2^1.5`` and
 ``m4 / m2^2 - 3`` (Spark's ``skewness`` and ``kurtosis``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from retail_panel.functions.metrics import pearson
 from retail_panel.functions.sizing import bounded_broadcast
 from retail_panel.operators.quantiles import exact_quantiles
+from retail_panel.plans.output import materialize
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -26,65 +26,44 @@ PROFILE_COLUMNS = ["table_name", "column_name", "n", "n_distinct", "n_zero", "mi
                    "stddev", "q1", "median", "q3", "skewness", "kurtosis"]
 
 
-def _long(tables: Mapping[str, DataFrame], numeric: bool) -> tuple[DataFrame | None, list[tuple[str, str]]]:
-    """``(_col, value)`` rows for every column of one kind, and the
-    ``(table_name, column_name)`` of each ``_col`` index.  A small integer
-    key keeps the exploded rows narrow; names are put back at the end."""
-    parts, names = [], []
-    for name, df in tables.items():
-        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC) == numeric]
-        if not cols:
-            continue
-        vtype = "double" if numeric else "string"
-        entries = []
-        for c in cols:
-            entries.append(F.struct(F.lit(len(names)).alias("_col"), F.col(c).cast(vtype).alias("value")))
-            names.append((name, c))
-        parts.append(df.select(F.explode(F.array(*entries)).alias("s")).select("s.*"))
-    if not parts:
-        return None, names
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, names
-
-
-def _named(df: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
-    tables = F.array(*[F.lit(t) for t, _ in names])
-    columns = F.array(*[F.lit(c) for _, c in names])
-    return df.withColumn("table_name", F.element_at(tables, F.col("_col") + 1)) \
-             .withColumn("column_name", F.element_at(columns, F.col("_col") + 1))
-
-
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Counts, distinct values, zeros, range, moments and quartiles per column.
 
     Date and text columns get only ``n`` and ``n_distinct``.  A column of
     nulls alone has a row with counts of 0.
+
+    Each table is read once, to count how often every value occurs; all
+    statistics come from these counts.
     """
-    parts = []
-    nums, num_names = _long(tables, numeric=True)
-    if nums is not None:
-        stats = nums.groupBy("_col").agg(
-            F.count("value").alias("n"), F.count_distinct("value").alias("n_distinct"),
-            F.count_if(F.col("value") == 0).alias("n_zero"), F.min("value").alias("min"),
-            F.max("value").alias("max"), F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("stddev"), F.skewness("value").alias("skewness"),
-            F.kurtosis("value").alias("kurtosis"))
-        quart = exact_quantiles(nums.filter(F.col("value").isNotNull()), ["_col"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
-        parts.append(_named(stats.join(quart, "_col", "left"), num_names).select(*PROFILE_COLUMNS))
-    texts, text_names = _long(tables, numeric=False)
-    if texts is not None:
-        tstats = (texts.groupBy("_col")
-                  .agg(F.count("value").alias("n"), F.count_distinct("value").alias("n_distinct")))
-        null_d = F.lit(None).cast("double")
-        parts.append(_named(tstats, text_names).select(
-            "table_name", "column_name", "n", "n_distinct", F.lit(None).cast("bigint").alias("n_zero"),
-            *[null_d.alias(c) for c in PROFILE_COLUMNS[5:]]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    columns = [(name, f.name, isinstance(f.dataType, _NUMERIC)) for name, df in tables.items() for f in df.schema.fields]
+    pairs = []
+    for name, df in tables.items():
+        values = [F.struct(F.lit(i).alias("_col"), (F.col(c) if numeric else F.lit(None)).cast("double").alias("_v"),
+                           (F.lit(None) if numeric else F.col(c)).cast("string").alias("_text"))
+                  for i, (table, c, numeric) in enumerate(columns) if table == name]
+        pairs.append(df.select(F.inline(F.array(*values))))
+    v, text, times = F.col("_v"), F.col("_text"), F.col("_n")
+    counts = materialize(reduce(DataFrame.unionByName, pairs).filter(v.isNotNull() | text.isNotNull())
+                         .groupBy("_col", "_v", "_text").agg(F.count(F.lit(1)).alias("_n")), "value_counts")
+    numbers = counts.filter(v.isNotNull()).select("_col", "_v", "_n")
+
+    sums = materialize(counts.groupBy("_col").agg(
+        F.sum(times).alias("n"), F.count(F.lit(1)).alias("n_distinct"), F.sum(F.when(v == 0, times)).alias("n_zero"),
+        F.min(v).alias("min"), F.max(v).alias("max"), (F.sum(v * times) / F.sum(times)).alias("mean")), "column_sums")
+    apart = v - F.col("mean")  # one mean per column
+    powers = numbers.join(F.broadcast(sums.select("_col", "mean")), "_col").groupBy("_col").agg(
+        *[F.sum(times * apart ** k).alias(f"s{k}") for k in (2, 3, 4)])
+    quartiles = exact_quantiles(numbers, ["_col"], [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+    names = counts.sparkSession.createDataFrame(
+        [(i, *column) for i, column in enumerate(columns)], "_col int, table_name string, column_name string, numeric boolean")
+    profile = (names.join(sums, "_col", "left").join(powers, "_col", "left").join(quartiles, "_col", "left")
+               .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n", "n_distinct", "n_zero")}))
+    n, varies = F.col("n"), F.col("min") < F.col("max")
+    return profile.withColumns({
+        "n_zero": F.when(F.col("numeric"), F.col("n_zero")),
+        "stddev": F.when(n > 1, F.when(varies, F.sqrt(F.col("s2") / (n - 1))).when(F.col("min").isNotNull(), 0.0)),
+        "skewness": F.when(varies, F.sqrt(n) * F.col("s3") / F.col("s2") ** 1.5),
+        "kurtosis": F.when(varies, n * F.col("s4") / F.col("s2") ** 2 - 3)}).select(*PROFILE_COLUMNS)
 
 
 def correlation_profile(df: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -4,13 +4,12 @@ Quantiles are linear between order statistics: for ``n`` sorted values and
 probability ``p`` the position is ``p (n - 1)`` counted from 0.
 
 * :func:`series_quantiles` suits groups bounded in size (one store's days):
-  Spark's exact ``percentile`` keeps a per-group value count map.
+  one sort per group ranks its values.
 * :func:`exact_quantiles` suits groups of any size (every Tuesday of every
-  store).  A first pass counts each group and sketches approximate
-  quantiles at ``p +- margin``.  Groups up to ``whole_group_rows`` are
-  ranked whole.  In larger ones the sketch values bracket the exact order
-  statistics, so a second pass only ranks the few values between the
-  brackets -- never a whole group in one task.
+  store, a whole column).  It works on :func:`counted` values: however often a
+  value is repeated, it is one row.  Those rows are sorted by range over all
+  tasks, the sizes of the ranges tell in which ones the order statistics lie,
+  and only these are looked at again.
 * :func:`approx_quantiles` returns ``percentile_approx`` values directly.
 """
 
@@ -21,11 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_panel.functions.sizing import bounded_broadcast
+from retail_panel.functions.sizing import bounded_broadcast, has_at_most
+from retail_panel.plans.output import materialize
 
-#: Groups up to this size are ranked whole in the refinement pass.
-WHOLE_GROUP_ROWS = 200_000
-#: Relative rank accuracy of the bracketing sketch.
+#: Relative rank accuracy of approximate quantiles.
 SKETCH_ACCURACY = 10_000
 
 
@@ -73,164 +71,61 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(cols)])
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, accuracy: int = SKETCH_ACCURACY,
-                    whole_group_rows: int = WHOLE_GROUP_ROWS, max_band: int | None = None) -> DataFrame:
-    """Exact linear quantiles per group, for groups of any size."""
-    from retail_panel.plans.output import materialize
+def counted(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``_n`` rows for each distinct non-null value ``_v`` of every group, written once."""
+    return materialize(df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+                       .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")), "value_counts")
 
-    cols = _names(probs, names)
-    keys = list(keys)
-    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
-            .filter(F.col("_v").isNotNull()))
-    margin = 5.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy)
-    # Pass 1: size and brackets of every group, one row per group, written
-    # once so the routing below does not recompute it.
-    stats = materialize(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_b")),
-                        "quantile_brackets")
-    small_keys = stats.filter(F.col("n") <= whole_group_rows).select(*keys)
-    large = stats.filter(F.col("n") > whole_group_rows)
-    parts = []
-    if not small_keys.isEmpty():
-        parts.append(series_quantiles(vals.join(bounded_broadcast(small_keys), keys, "left_semi"),
-                                      keys, "_v", probs, cols))
-    if not large.isEmpty():
-        band = MAX_BAND_ROWS if max_band is None else max_band
-        parts.append(_bracketed(vals, large, keys, probs, cols, max_band=band))
-    if not parts:
-        return stats.select(*keys, "n", *[F.lit(None).cast("double").alias(c) for c in cols])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-#: Largest bracket ranked in one task; wider brackets are refined first.
-MAX_BAND_ROWS = 1_000_000
-#: Buckets of each refinement histogram, and the most refinement rounds.
-REFINE_BUCKETS = 4096
-MAX_REFINE_ROUNDS = 6
-
-
-def _bracketed(vals: DataFrame, stats: DataFrame, keys: list[str], probs: Sequence[float],
-               cols: list[str], max_band: int = MAX_BAND_ROWS, buckets: int = REFINE_BUCKETS,
-               max_rounds: int = MAX_REFINE_ROUNDS) -> DataFrame:
-    """Exact quantiles of large groups from their sketch brackets ``_b``.
-
-    For each (group, probability) the bracket ``[lo, hi]`` holds the order
-    statistics sought.  One pass counts the values below it and inside it.
-    While a bracket holds more than ``max_band`` distinct-valued rows, an
-    equal-width histogram of its values narrows it to the bucket(s) holding
-    the sought ranks.  The final brackets are ranked with a window.
-    """
-    from retail_panel.plans.output import materialize
-
-    k = len(probs)
-    kp = keys + ["_pi"]
-    bounds = stats.select(*keys, "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_pi"), F.lit(float(p)).alias("_p"),
-                 F.col("_b")[i].alias("_lo"), F.col("_b")[k + i].alias("_hi"))
-        for i, p in enumerate(probs)])).alias("_s")).select(*keys, "n", "_s.*")
-    pos = F.col("_p") * (F.col("n") - 1)
-    bounds = (bounds.withColumn("_r_lo", F.floor(pos).cast("long"))
-              .withColumn("_r_hi", F.ceil(pos).cast("long"))
-              .withColumn("_frac", pos - F.floor(pos)))
-
-    def in_band(v):
-        return (v >= F.col("_lo")) & (v <= F.col("_hi"))
 
-    v = F.col("_v")
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
+                    names: Sequence[str] | None = None, slices: int | None = None) -> DataFrame:
+    """Exact linear quantiles per group of :func:`counted` values, for groups of any size.
 
-    def count_brackets(b: DataFrame) -> DataFrame:
-        joined = vals.join(bounded_broadcast(b.select(*kp, "_lo", "_hi")), keys)
-        counts = joined.groupBy(*kp).agg(
-            F.count_if(v < F.col("_lo")).alias("_below"), F.count_if(in_band(v)).alias("_band_n"),
-            F.min(F.when(in_band(v), v)).alias("_bmin"), F.max(F.when(in_band(v), v)).alias("_bmax"))
-        return b.join(counts, kp)
-
-    state = materialize(count_brackets(bounds), "quantile_state")
-    # A bracket that misses a sought rank (the sketch's error bound is not
-    # met) is widened to the whole group and refined like any other.
-    missed = (F.col("_below") > F.col("_r_lo")) | (F.col("_below") + F.col("_band_n") <= F.col("_r_hi"))
-    if not state.filter(missed).isEmpty():
-        widened = (state.filter(missed).select(*bounds.columns)
-                   .withColumn("_lo", F.lit(float("-inf"))).withColumn("_hi", F.lit(float("inf"))))
-        state = materialize(state.filter(~missed).unionByName(
-            count_brackets(widened).select(*state.columns)), "quantile_state")
-
-    for _ in range(max_rounds):
-        wide = (F.col("_band_n") > max_band) & (F.col("_bmin") < F.col("_bmax"))
-        big = state.filter(wide)
-        if big.isEmpty():
-            break
-        width = (F.col("_bmax") - F.col("_bmin")) / F.lit(float(buckets))
-        bucket = F.least(F.floor((v - F.col("_bmin")) / width), F.lit(buckets - 1)).cast("int")
-        hist = (vals.join(bounded_broadcast(big.select(*kp, "_bmin", "_bmax")), keys)
-                .filter((v >= F.col("_bmin")) & (v <= F.col("_bmax")))
-                .groupBy(*kp, bucket.alias("_bk"))
-                .agg(F.count(F.lit(1)).alias("_c"), F.min(v).alias("_cmin"), F.max(v).alias("_cmax")))
-        before = F.coalesce(F.sum("_c").over(Window.partitionBy(*kp).orderBy("_bk")
-                                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        hist = hist.withColumn("_before", before).join(
-            big.select(*kp, "_below", "_r_lo", "_r_hi"), kp)
-        # Buckets that hold a sought rank; ranks are consecutive, so they
-        # are one bucket or two adjacent non-empty ones.
-        local_lo = F.col("_r_lo") - F.col("_below")
-        local_hi = F.col("_r_hi") - F.col("_below")
-        holds = ((F.col("_before") <= local_hi) & (F.col("_before") + F.col("_c") > local_lo))
-        narrowed = (hist.filter(holds).groupBy(*kp).agg(
-            F.min("_cmin").alias("_bmin"), F.max("_cmax").alias("_bmax"),
-            F.min("_before").alias("_skip"), F.sum("_c").alias("_band_n")))
-        refined = (big.drop("_bmin", "_bmax", "_band_n").join(narrowed, kp)
-                   .withColumn("_below", F.col("_below") + F.col("_skip")).drop("_skip")
-                   .withColumn("_lo", F.col("_bmin")).withColumn("_hi", F.col("_bmax")))
-        state = materialize(state.filter(~wide).unionByName(refined.select(*state.columns)),
-                            "quantile_state")
-
-    # Brackets of one repeated value need no ranking.
-    single = state.filter(F.col("_bmin") == F.col("_bmax")).select(*kp, F.col("_bmin").alias("_q"))
-    to_rank = state.filter(F.col("_bmin") < F.col("_bmax"))
-    band = (vals.join(bounded_broadcast(to_rank.select(*kp, "_bmin", "_bmax", "_below", "_r_lo", "_r_hi",
-                                                       "_frac")), keys)
-            .filter((v >= F.col("_bmin")) & (v <= F.col("_bmax"))))
-    rank = F.row_number().over(Window.partitionBy(*kp).orderBy("_v")) - 1 + F.col("_below")
-    picked = (band.withColumn("_rank", rank)
-              .filter((F.col("_rank") == F.col("_r_lo")) | (F.col("_rank") == F.col("_r_hi")))
-              .groupBy(*kp)
-              .agg(F.max(F.when(F.col("_rank") == F.col("_r_lo"), v)).alias("_a"),
-                   F.max(F.when(F.col("_rank") == F.col("_r_hi"), v)).alias("_z"),
-                   F.first("_frac").alias("_frac"))
-              .select(*kp, (F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a"))).alias("_q")))
-    per_p = single.unionByName(picked)
-    wide_q = per_p.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(c) for i, c in enumerate(cols)])
-    return stats.select(*keys, "n").join(wide_q, keys, "left").select(*keys, "n", *cols)
-
-
-def box_stats(values: DataFrame, keys: Sequence[str], value: str, quartiles: DataFrame) -> DataFrame:
+    ``slices`` sets the number of ranges (default: as many as Spark sees fit).
+    """
+    cols, keys, place = _names(probs, names), list(keys), [*keys, "_slice"]
+    ranged = counts.repartitionByRange(*([slices] if slices else []), *keys, "_v")
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "value_slices")
+    # One row per group and range: how many values lie before it and in it.
+    sizes = sliced.groupBy(*place).agg(F.sum("_n").alias("_in"))
+    group = Window.partitionBy(*keys)
+    sizes = sizes.select(*place, "_in", (F.sum("_in").over(group.orderBy("_slice")) - F.col("_in")).alias("_before"),
+                         F.sum("_in").over(group).alias("n"))
+    ranks = [rank(F.lit(float(p)) * (F.col("n") - 1)).cast("long") for p in probs for rank in (F.floor, F.ceil)]
+
+    def holds(start: Column, size: Column) -> list[Column]:
+        return [(rank >= start) & (rank < start + size) for rank in ranks]
+
+    sought = sizes.filter(F.array_contains(F.array(*holds(F.col("_before"), F.col("_in"))), True))
+    ahead = F.sum("_n").over(Window.partitionBy(*place).orderBy("_v")) - F.col("_n")
+    rows = (sliced.join(F.broadcast(sought) if has_at_most(sought, 100_000) else sought, place)
+            .withColumn("_start", F.col("_before") + ahead))
+    found = rows.groupBy(*keys).agg(F.first("n").alias("n"), *[
+        F.max(F.when(hit, F.col("_v"))).alias(f"_r{i}") for i, hit in enumerate(holds(F.col("_start"), F.col("_n")))])
+    out = []
+    for i, (p, name) in enumerate(zip(probs, cols)):
+        position, low, high = F.lit(float(p)) * (F.col("n") - 1), F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}")
+        out.append((low + (position - F.floor(position)) * (high - low)).alias(name))
+    return found.select(*keys, "n", *out)
+
+
+def box_stats(counts: DataFrame, keys: Sequence[str], quartiles: DataFrame) -> DataFrame:
     """Tukey box statistics from per-group quartiles ``q1``, ``median``, ``q3``.
 
     Fences are ``q1 - 1.5 iqr`` and ``q3 + 1.5 iqr``; whiskers are the most
     extreme values inside the fences (fences included); outliers are the
-    values outside.  One more aggregate pass over the values, joined to the
-    per-group fences.
+    values outside.  One more aggregate pass over the :func:`counted` values.
     """
     keys = list(keys)
-    fences = (quartiles
-              .withColumn("_iqr", F.col("q3") - F.col("q1"))
-              .withColumn("lower_fence", F.col("q1") - 1.5 * F.col("_iqr"))
-              .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("_iqr")))
-    v = F.col(value).cast("double")
+    low, high = fence_columns(F.col("q1"), F.col("q3"))
+    fences = materialize(quartiles.withColumns({"lower_fence": low, "upper_fence": high}), "fences")
+    v = F.col("_v")
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
-    extent = (values.select(*keys, v.alias(value)).filter(F.col(value).isNotNull())
-              .join(bounded_broadcast(fences.select(*keys, "lower_fence", "upper_fence")), keys)
+    extent = (counts.join(bounded_broadcast(fences.select(*keys, "lower_fence", "upper_fence")), keys)
               .groupBy(*keys)
               .agg(F.min(F.when(inside, v)).alias("whisker_low"),
                    F.max(F.when(inside, v)).alias("whisker_high"),
-                   F.count_if(~inside).alias("outliers")))
+                   F.sum(F.when(~inside, F.col("_n"))).alias("outliers")))
     return (fences.join(extent, keys, "left")
             .select(*keys, "n", "q1", "median", "q3", "lower_fence", "upper_fence",
                     "whisker_low", "whisker_high",

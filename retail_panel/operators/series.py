@@ -4,7 +4,7 @@ imputation, backtest folds, box statistics and outlier treatment.
 A series is one store's days.  Its length is bounded by the calendar (a few
 thousand days) however many stores there are, so per-series windows and
 exact per-store quantiles stay small; parallelism grows with the number of
-stores.  Groupings that span all stores (weekday, month) use the bracketed
+stores.  Groupings that span all stores (weekday, month) use the
 exact quantiles of :mod:`retail_panel.operators.quantiles`.
 """
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from retail_panel.functions.calendar import in_year, weekday_name
 from retail_panel.operators import holidays as hol
 from retail_panel.operators.enrich import transactions_by_store_day
-from retail_panel.operators.quantiles import (approx_quantiles, box_stats, exact_quantiles,
+from retail_panel.operators.quantiles import (approx_quantiles, box_stats, counted, exact_quantiles,
                                               series_quantiles)
+from retail_panel.plans.output import materialize
 
 MEASURES = ("sales_sum", "onpromotion_sum", "transactions_sum")
 HORIZON = 28
@@ -103,21 +104,20 @@ def seasonal_box_stats(daily: DataFrame, approximate: bool = False,
                        accuracy: int = 10_000) -> DataFrame:
     """Box statistics of the store-day measures by weekday, month and store.
 
-    Weekday and month groups span every store, so quartiles come from
-    bracketed exact quantiles (or ``percentile_approx`` when
-    ``approximate``), never from one task holding a whole group.
+    Weekday and month groups span every store, so quartiles come from counted
+    values (or ``percentile_approx`` when ``approximate``), never from one task
+    holding a whole group.
     """
-    from retail_panel.plans.output import materialize
     keys = ["grouping", "grp", "measure"]
-    # The store-day totals feed the count, quantile and whisker passes:
-    # write them once instead of re-aggregating the sales lines each pass.
-    longv = _long_measures(materialize(daily, "store_day_totals")).filter(F.col("value").isNotNull())
     probs, names = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
     if approximate:
-        quart = approx_quantiles(longv, keys, "value", probs, names, accuracy)
+        values = _long_measures(materialize(daily, "store_day_totals")).filter(F.col("value").isNotNull())
+        counts = values.select(*keys, F.col("value").alias("_v"), F.lit(1).alias("_n"))
+        quartiles = approx_quantiles(values, keys, "value", probs, names, accuracy)
     else:
-        quart = exact_quantiles(longv, keys, "value", probs, names)
-    return box_stats(longv, keys, "value", quart)
+        counts = counted(_long_measures(daily), keys, "value")
+        quartiles = exact_quantiles(counts, keys, probs, names)
+    return box_stats(counts, keys, quartiles)
 
 
 def treat_outliers(daily: DataFrame) -> DataFrame:

@@ -22,33 +22,32 @@ def _linear_quantile(values, p):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-def test_bracketed_quantiles_equal_brute_force(spark):
+def test_exact_quantiles_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     vals = {"g1": rng.lognormal(3, 1, 3000).round(3), "g2": rng.integers(0, 20, 2500).astype(float),
             "g3": np.array([5.0])}
     rows = [(g, float(x)) for g, xs in vals.items() for x in xs]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.25, 0.5, 0.75]
-    # whole_group_rows=100 forces the bracket path on the large groups.
-    got = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", probs, ["a", "b", "c"],
-                                                        whole_group_rows=100).collect()}
+    counts = quantiles.counted(df, ["g"], "v")
+    got = {r["g"]: r for r in quantiles.exact_quantiles(counts, ["g"], probs, ["a", "b", "c"]).collect()}
     for g, xs in vals.items():
         for col, p in zip("abc", probs):
             assert math.isclose(got[g][col], _linear_quantile(xs, p), rel_tol=1e-12), (g, p)
         assert got[g]["n"] == len(xs)
 
 
-def test_refined_brackets_equal_brute_force(spark):
+@pytest.mark.parametrize("slices", [1, 7, 300])
+def test_quantiles_over_many_ranges_equal_brute_force(spark, slices):
     rng = np.random.default_rng(11)
     vals = {"smooth": rng.normal(100, 15, 4000).round(2), "ties": rng.integers(0, 5, 3000).astype(float),
             "skewed": np.concatenate([np.full(2000, 1.0), rng.lognormal(0, 3, 2000)])}
     rows = [(g, float(x)) for g, xs in vals.items() for x in xs]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    # Tiny bounds force the sketch brackets and several histogram rounds.
-    got = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", probs, [f"p{i}" for i in range(5)],
-                                                        accuracy=100, whole_group_rows=10,
-                                                        max_band=20).collect()}
+    counts = quantiles.counted(df, ["g"], "v")
+    assert counts.filter("g = 'ties'").count() == 5  # repeated values are one row
+    got = {r["g"]: r for r in quantiles.exact_quantiles(counts, ["g"], probs, [f"p{i}" for i in range(5)], slices).collect()}
     for g, xs in vals.items():
         for i, p in enumerate(probs):
             assert math.isclose(got[g][f"p{i}"], _linear_quantile(xs, p), rel_tol=1e-12), (g, p)
@@ -133,14 +132,3 @@ def test_models_on_known_series():
     gaps = _group(np.where(np.arange(60) % 3 == 0, np.nan, 5.0))
     assert len(statistical.forecast_group(gaps, 7)) == 7 * len(statistical.STAT_MODELS)
     assert statistical.forecast_group(_group(np.full(10, np.nan)), 7).empty
-
-
-def test_missed_brackets_are_widened(spark):
-    from retail_panel.operators.quantiles import _bracketed
-    rng = np.random.default_rng(3)
-    xs = rng.normal(0, 1, 500)
-    vals = spark.createDataFrame([("g", float(x)) for x in xs], "g string, _v double")
-    # Made-up wrong brackets: both far above every value.
-    stats = spark.createDataFrame([("g", 500, [10.0, 11.0])], "g string, n long, _b array<double>")
-    got = _bracketed(vals, stats, ["g"], [0.5], ["m"], max_band=30).first()
-    assert math.isclose(got["m"], _linear_quantile(xs, 0.5), rel_tol=1e-12)
