@@ -45,6 +45,8 @@ BITS = [f"bits_{i}" for i in range(8)]
 MAY_LINK = " AND ".join([
     "of_a <> of_b", "4 * n_a >= 3 * n_b", "4 * n_b >= 3 * n_a",
     f"7 * ({' + '.join(f'bit_count({name}_a ^ {name}_b)' for name in BITS)}) <= n_a + n_b"])
+#: Groups that each set names; a pair that names a common one is let through in the first such group alone.
+NAMED_GROUPS = 16
 #: Odd factor of the polynomial that joins the word hashes of a shingle.
 FACTOR = np.uint64(0xD1342543DE82EF95)
 
@@ -302,7 +304,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     In groups that share a signature, each member is first compared with the
     next one, in two orders, which joins most copies.  Only pairs still apart
     are then compared, and the join that finds them keeps no pair whose sizes
-    or parities differ too much.
+    or parities differ too much.  Sets that are almost similar share hundreds of
+    groups; the join lets such a pair through once.
     """
     texts = _texts(documents)
     docs = materialize(_set_table(texts), "shingle_sets")
@@ -329,8 +332,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         split = labels.groupBy("group").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high")
         apart = materialize(labels.join(split.select("group"), "group", "left_semi").join(known, "set_key"), f"apart_{step}")
 
-    side = lambda name: apart.select("group", *[F.col(c).alias(f"{c}_{name}") for c in ("set_key", "of", "n", *BITS)])
-    pairs = side("a").join(side("b"), "group").where(f"set_key_a < set_key_b AND {MAY_LINK}")
+    named = apart.groupBy("set_key").agg(F.slice(F.array_sort(F.collect_set("group")), 1, NAMED_GROUPS).alias("named"))
+    apart = materialize(apart.join(named, "set_key"), "apart_with_groups")
+    side = lambda name: apart.select("group", *[F.col(c).alias(f"{c}_{name}") for c in ("set_key", "of", "n", "named", *BITS)])
+    first_common = "coalesce(array_min(array_intersect(named_a, named_b)), group) = group"
+    pairs = side("a").join(side("b").withColumnRenamed("group", "group_b"), F.expr(
+        f"group = group_b AND set_key_a < set_key_b AND {MAY_LINK} AND {first_common}"))
     more = _linked(pairs.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct(), members, texts)
     found = components(links.unionByName(more))
 
