@@ -293,20 +293,8 @@ def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame
             .where(F.pandas_udf(_similar, "boolean")("left", "right")).select("a", "b"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Return ``doc_id``, ``n_shingles`` and ``component_id`` of every document.
-
-    Documents link when their shingle sets have a Jaccard similarity of 0.75 or
-    more; ``component_id`` is the smallest ``doc_id`` reachable by links.
-    Equal sets are handled as one.  Texts without a word (null and empty ones
-    too) have no shingles and link with nothing.  Repeated rows stay.
-
-    In groups that share a signature, each member is first compared with the
-    next one, in two orders, which joins most copies.  Only pairs still apart
-    are then compared, and the join that finds them keeps no pair whose sizes
-    or parities differ too much.  Sets that are almost similar share hundreds of
-    groups; the join lets such a pair through once.
-    """
+def _with_components(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``row_key`` and ``n_shingles`` of every document, and the ``component`` of its set."""
     texts = _texts(documents)
     docs = materialize(_set_table(texts), "shingle_sets")
     groups = materialize(_groups(texts), "signature_groups")
@@ -340,9 +328,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         f"group = group_b AND set_key_a < set_key_b AND {MAY_LINK} AND {first_common}"))
     more = _linked(pairs.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct(), members, texts)
     found = components(links.unionByName(more))
+    return (docs.join(found, F.col("set_key") == F.col("node"), "left")
+            .select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_key").alias("component")))
+
 
-    labelled = (docs.join(found, F.col("set_key") == F.col("node"), "left")
-                .withColumn("component", F.coalesce("component", "set_key")).drop("node", "set_key", "row_key", "sketch", *BITS))
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Return ``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Documents link when their shingle sets have a Jaccard similarity of 0.75 or
+    more; ``component_id`` is the smallest ``doc_id`` reachable by links.
+    Equal sets are handled as one.  Texts without a word (null and empty ones
+    too) have no shingles and link with nothing.  Repeated rows stay.
+
+    In groups that share a signature, each member is first compared with the
+    next one, in two orders, which joins most copies.  Only pairs still apart
+    are then compared, and the join that finds them keeps no pair whose sizes
+    or parities differ too much.  Sets that are almost similar share hundreds of
+    groups; the join lets such a pair through once.
+    """
+    labelled = _with_components(documents).drop("row_key")
     names = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(names, (F.col("n_shingles") > 0) & (labelled["component"] == names["component"]), "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -351,8 +355,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, as nothing tells them apart.
+    Texts without a word are groups of their own.  Documents are told apart by
+    id and text, so different texts under one id stay both.  Rows without a
+    ``doc_id`` stay, as nothing tells them apart.
     """
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where(F.col("doc_id").isNull()))
+    has_words = F.col("n_shingles") > 0
+    kept = (_with_components(documents).where("doc_id IS NOT NULL")
+            .groupBy(has_words.alias("has_words"), F.when(has_words, F.col("component")).otherwise(F.col("row_key")).alias("set"))
+            .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select(F.col("first.row_key").alias("kept_row_key")))
+    named = documents.where(F.col("doc_id").isNotNull())
+    named = named.withColumn("kept_row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    return (named.join(kept, "kept_row_key", "left_semi").dropDuplicates(["kept_row_key"]).drop("kept_row_key")
+            .unionByName(documents.where(F.col("doc_id").isNull())))

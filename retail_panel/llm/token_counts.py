@@ -8,7 +8,9 @@ may have begun, the last token before it and the count there.  States and
 steps are compiled when first met and kept.
 
 No token of such a model has a ``▁`` after another character, so each ``▁``
-that follows one brings the machine back to one of its first states.  A chunk
+that follows one brings the machine back to one of its first states.  So does a
+change of alphabet: characters that tokens join, directly or through others,
+form an alphabet, and most models join no letters with marks or digits.  A chunk
 of text therefore maps the state before it to the state after it in a short
 form: the characters up to the first such place, the tokens counted from there
 on, and the characters after the last.  Maps of neighbouring chunks compose,
@@ -18,7 +20,7 @@ in any grouping, which lets a text be counted chunk by chunk.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -68,6 +70,18 @@ class State(dict):
         return step
 
 
+def alphabets(tokens: Iterable[str]) -> list[str]:
+    """The characters that tokens join, in groups that no token reaches across; ``▁`` is in none."""
+    group: dict[str, set[str]] = {}
+    for token in tokens:
+        chars = set(token) - {"▁"}
+        if len(token.lstrip("▁")) > 1:
+            merged = chars.union(*(group.get(char, ()) for char in chars))
+            if any(group.get(char) != merged for char in chars):
+                group.update(dict.fromkeys(merged, merged))
+    return sorted({"".join(sorted(chars)) for chars in group.values()})
+
+
 class TokenTransducer:
     """Counts tokens as the sentencepiece model ``model`` (its serialized bytes) would."""
 
@@ -81,6 +95,10 @@ class TokenTransducer:
         self.score = {self.processor.id_to_piece(i): self.processor.get_score(i) for i in ordinary}
         if any(re.search("[^▁]▁", piece) for piece in self.score):
             raise ValueError("the model has tokens that reach across a space")
+        # The ``▁`` before a part belong to it; characters of no alphabet are never merged.
+        known = alphabets(self.score)
+        parts = "|".join([f"[{re.escape(chars)}]+" for chars in known] + [f"[^▁{re.escape(''.join(known))}]+"])
+        self.split = re.compile(f"▁*(?:{parts})|▁+").findall
         self.prefixes = {piece[:n] for piece in self.score for n in range(1, len(piece))}
         self.fits: dict[tuple[str, str], bool] = {}
         self.states: dict[tuple, State] = {}
@@ -135,7 +153,7 @@ class TokenTransducer:
         first = re.search("(?<=[^▁])▁", chunk)
         if not first:
             return ChunkMap(chunk, None, "")
-        *words, tail = split_words(chunk[first.start():])
+        *words, tail = self.split(chunk[first.start():])
         return ChunkMap(chunk[:first.start()], sum(map(self.words.__getitem__, words)), tail)
 
     def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
@@ -157,7 +175,7 @@ class TokenTransducer:
             return 0
         text = "▁" + text.replace(" ", "▁")
         if len(text) <= CHUNK:
-            return sum(map(self.words.__getitem__, split_words(text)))
+            return sum(map(self.words.__getitem__, self.split(text)))
         maps = [self.chunk_map(text[i:i + CHUNK]) for i in range(0, len(text), CHUNK)]
         while len(maps) > 1:
             maps = [self.compose(*maps[i:i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
@@ -165,10 +183,6 @@ class TokenTransducer:
         return self.words[head] + (count or 0) + self.words[tail]
 
 
-#: Splits where the machine's state is reset: before the first of a run of ``▁`` that follows another character.
-split_words = re.compile("▁+[^▁]*|[^▁]+").findall
-
-
 @lru_cache(maxsize=1)
 def transducer_of(model: bytes) -> TokenTransducer:
     """The worker process's transducer, which later tasks find compiled."""
