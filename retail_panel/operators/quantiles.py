@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_panel.functions.sizing import bounded_broadcast, has_at_most
+from retail_panel.functions.sizing import bounded_broadcast
 from retail_panel.plans.output import materialize
 
 #: Relative rank accuracy of approximate quantiles.
@@ -96,9 +96,9 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], probs: Sequence[floa
     def holds(start: Column, size: Column) -> list[Column]:
         return [(rank >= start) & (rank < start + size) for rank in ranks]
 
-    sought = sizes.filter(F.array_contains(F.array(*holds(F.col("_before"), F.col("_in"))), True))
+    sought = materialize(sizes.filter(F.array_contains(F.array(*holds(F.col("_before"), F.col("_in"))), True)), "sought_slices")
     ahead = F.sum("_n").over(Window.partitionBy(*place).orderBy("_v")) - F.col("_n")
-    rows = (sliced.join(F.broadcast(sought) if has_at_most(sought, 100_000) else sought, place)
+    rows = (sliced.join(bounded_broadcast(sought), place)
             .withColumn("_start", F.col("_before") + ahead))
     found = rows.groupBy(*keys).agg(F.first("n").alias("n"), *[
         F.max(F.when(hit, F.col("_v"))).alias(f"_r{i}") for i, hit in enumerate(holds(F.col("_start"), F.col("_n")))])

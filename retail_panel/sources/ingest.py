@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
+from retail_panel.plans.output import materialize
 from retail_panel.sources.tables import SCHEMAS
 
 #: Columns that must be non-null for a dimension row to load.
@@ -44,21 +45,19 @@ def split_train(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A line is valid when all its columns are non-null.  Exact copies of a
     valid line load once.  When valid lines share an id but differ
-    elsewhere, every line of that id is quarantined.  One aggregate by id
-    (with a map-side partial) finds both cases: an id loads when the
-    smallest and largest of its rows are the same row.
+    elsewhere, every line of that id is quarantined.  Such ids are found
+    first and written, so that both results need one more pass each.
     """
     cols = raw.columns
-    invalid = _any_null(cols)
+    invalid, row = _any_null(cols), F.struct(*cols)
     valid = raw.filter(~invalid)
-    per_id = valid.groupBy("id").agg(F.min(F.struct(*cols)).alias("_lo"),
-                                     F.max(F.struct(*cols)).alias("_hi"))
-    loaded = per_id.filter(F.col("_lo") == F.col("_hi")).select("_lo.*")
-    conflicts = per_id.filter(F.col("_lo") != F.col("_hi")).select("id")
-    null_rows = raw.filter(invalid).withColumn("reason", F.lit("null_column"))
-    conflict_rows = (valid.join(bounded_broadcast(conflicts), "id", "left_semi")
-                     .withColumn("reason", F.lit("conflicting_id")))
-    return loaded.select(*cols), null_rows.unionByName(conflict_rows)
+    conflicts = materialize(valid.groupBy("id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+                            .filter(F.col("_lo") != F.col("_hi")).select("id"), "conflicting_ids")
+    conflicts = bounded_broadcast(conflicts)
+    marked = raw.join(conflicts.withColumn("_conflict", F.lit(True)), "id", "left")
+    reason = F.when(invalid, F.lit("null_column")).when(F.col("_conflict"), F.lit("conflicting_id"))
+    quarantined = marked.select(*cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return valid.join(conflicts, "id", "left_anti").select(*cols).dropDuplicates(["id"]), quarantined
 
 
 def ingest_train(spark: SparkSession, raw_path: str, out_path: str, quarantine_path: str,

@@ -19,7 +19,7 @@ once it is completely written.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_panel.sources.tables import TRAIN
@@ -52,14 +52,21 @@ def committed_batches(spark: SparkSession, target: str) -> set[int]:
     return {mark["batch"] for mark in _progress(spark, target)}
 
 
+def _count_up_to(sorted_values: list[int], value: Column) -> Column:
+    """How many of the sorted values are at most ``value``, by halving steps."""
+    values = F.array(*map(F.lit, sorted_values)).cast("array<long>")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(sorted_values).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(values, found + step - 1) <= value, found + step).otherwise(found))
+
+
 def _range_totals(source: DataFrame, ranges: list[tuple[int, int]]) -> list:
     """Count, digest and id bounds of the lines in each of the sorted ``ranges`` and in the gaps between.
 
     ``place`` is the number of ranges that start at or before the lines; ``inside`` tells
     whether they lie in the last of these or in the gap after it.
     """
-    starts, ends = (F.array(*[F.lit(r[side]) for r in ranges]).cast("array<long>") for side in (0, 1))
-    placed = source.withColumn("_place", F.size(F.filter(starts, lambda start: start <= F.col("id"))))
+    ends = F.array(*[F.lit(r[1]) for r in ranges]).cast("array<long>")
+    placed = source.withColumn("_place", _count_up_to([r[0] for r in ranges], F.col("id")))
     inside = F.coalesce(F.col("id") < F.get(ends, F.col("_place") - 1), F.lit(False))
     return (placed.groupBy(F.col("_place").alias("place"), inside.alias("inside"))
             .agg(F.count(F.lit(1)).alias("n_lines"), F.min("id").alias("lo"), F.max("id").alias("hi"),
