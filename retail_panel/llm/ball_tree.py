@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_panel.plans.output import materialize
 
-#: Vectors in a tree's leaf, in a shard, and queries that are searched together.
-LEAF, SHARD, QUERIES = 64, 16_384, 1_024
+#: Vectors in a tree's leaf and in a shard.
+LEAF, SHARD = 64, 16_384
 
 
 class BallTree:
     """Balls around halves of halves of the vectors, cut where they spread most."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors.astype(np.float64)
+        self.ids, self.whole, self.vectors = ids, vectors, vectors.astype(np.float64)
+        self.longest = np.sqrt((self.vectors ** 2).sum(axis=1).max())
         self.balls: list[tuple[np.ndarray, float, np.ndarray | None, int, int]] = []  # centre, radius, leaf's rows, children
         self.root = self.build(np.arange(len(ids)))
 
@@ -36,8 +38,15 @@ class BallTree:
             self.balls.append((centre, distance.max(), None, left, right))
         return len(self.balls) - 1
 
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products; floating point holds them up to 2 ** 53, Python's integers beyond."""
+        if self.longest * np.sqrt((query.astype(np.float64) ** 2).sum()) < 2 ** 52:
+            return (self.vectors[rows] @ query).astype(np.int64)
+        return self.whole[rows].astype(object) @ query.astype(object)
+
     def search(self, query_id: int, query: np.ndarray, k: int, least: float) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id) for the query, leaving out what cannot reach ``least``."""
+        """The ``k`` best (score, id) for the whole-number query, leaving out what cannot reach ``least``."""
+        whole, query = query, query.astype(np.float64)
         norm, found = np.sqrt(query @ query), []
         bound = lambda ball: self.balls[ball][0] @ query + norm * self.balls[ball][1]
         stack = [(bound(self.root), self.root)]
@@ -49,9 +58,9 @@ class BallTree:
             if rows is None:
                 stack += sorted([(bound(left), left), (bound(right), right)])
                 continue
-            scores = self.vectors[rows] @ query
+            scores = self.scores(rows, whole)
             near = (scores >= least) & (self.ids[rows] != query_id)
-            found += zip((-scores[near]).astype(np.int64).tolist(), self.ids[rows[near]].tolist(), strict=True)
+            found += zip((-scores[near]).tolist(), self.ids[rows[near]].tolist(), strict=True)
             if len(found) > k:
                 found = sorted(found)[:k]
             if len(found) == k:
@@ -64,48 +73,57 @@ def scaled(vector: Column) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * 1024).cast("long"))
 
 
+def _searched(rows: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Search sorted rows: the vectors of each shard, and after them the queries that it is asked."""
+    shard, ids, vectors, tree = None, [], [], None
+    for batch in rows:
+        found: list[tuple[int, int, int]] = []
+        for *place, is_query, vec_id, vector, least in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if place != shard:
+                shard, ids, vectors, tree = place, [], [], None
+            if not is_query:
+                ids.append(vec_id)
+                vectors.append(vector)
+            elif ids:
+                tree = tree or BallTree(np.array(ids), np.array(vectors, np.int64))
+                least = float("-inf") if least is None else least
+                found += [(vec_id, other, score) for score, other in tree.search(vec_id, np.array(vector, np.int64), k, least)]
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        yield pa.record_batch([pa.array(list(column), pa.int64()) for column in columns], ["query_id", "vec_id", "score"])
+
+
 def top_by_inner_product(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     """For each vector whose ``vec_id`` is divisible by ``every``, the ``k`` best others.
 
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller
-    ``vec_id``.  Vectors are compared as :func:`scaled`; their scores must stay
-    below 2 ** 53.  A row without an id or with a null, empty or non-finite
-    vector takes no part, and vectors of different lengths never meet.
-    Repeated rows of one ``vec_id`` and vector count once.
-
-    Vectors are spread over shards of bounded size, and queries over blocks.
-    In a first round each query looks at one shard, which gives a score that
-    its k-th best reaches at least; all shards then search with that score.
+    ``vec_id``.  Vectors are compared as :func:`scaled`; scores must fit a long.
+    A row without an id or with a null, empty or non-finite vector takes no
+    part, and vectors of different lengths never meet.  Repeated rows of one
+    ``vec_id`` and vector count once.
+
+    Vectors are spread over shards of bounded size.  In a first round each query
+    looks at one shard, which gives a score that its k-th best reaches at least;
+    all shards then search with that score.  A shard's tree is built once a
+    round, and its queries stream past it.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = materialize(vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
                          .select("vec_id", scaled(F.col("embedding")).alias("vector")).distinct(), "vectors")
     n_shards = usable.count() // SHARD + 1
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
-    sharded = usable.select(F.size("vector").alias("length"), shard.alias("shard"), "vec_id", "vector")
+    place = [F.size("vector").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int").alias("shard")]
+    nothing = F.lit(None).cast("long").alias("least")
+    held = usable.select(*place, F.lit(False).alias("is_query"), "vec_id", "vector", nothing)
     queries = usable.where(F.col("vec_id") % every == 0)
-    n_blocks = queries.count() // QUERIES + 1
-    queries = queries.select(F.size("vector").alias("length"), F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(n_blocks)).cast("int").alias("block"),
-                             F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-
-    def search(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        rows: list[tuple[int, int, int]] = []
-        if len(asked) and len(held):
-            tree = BallTree(held["vec_id"].to_numpy(), np.stack(held["vector"].to_numpy()))
-            for query_id, query, least in zip(asked["query_id"], asked["query"], asked["least"], strict=True):
-                rows += [(query_id, vec_id, score) for score, vec_id in tree.search(query_id, np.asarray(query, np.float64), k, least)]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     def searched(asked: DataFrame) -> DataFrame:
-        held = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        keys = ("length", "shard", "block")
-        return asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+        rows = held.unionByName(asked).repartition("length", "shard").sortWithinPartitions("length", "shard", "is_query")
+        return rows.mapInArrow(lambda batches: _searched(batches, k), "query_id long, vec_id long, score long")
 
-    first = queries.withColumns({"shard": F.pmod("block", F.lit(n_shards)).cast("int"), "least": F.lit(float("-inf"))})
+    first = queries.select(*place, F.lit(True).alias("is_query"), "vec_id", "vector", nothing)
     reached = (searched(first).groupBy("query_id").agg(F.min("score").alias("lowest"), F.count("*").alias("n"))
-               .select("query_id", F.when(F.col("n") >= k, F.col("lowest").cast("double")).alias("reached")))
-    second = (queries.join(reached, "query_id", "left").withColumn("least", F.coalesce("reached", F.lit(float("-inf"))))
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(int(n_shards) - 1)))))
+               .select(F.col("query_id").alias("vec_id"), F.when(F.col("n") >= k, F.col("lowest")).alias("least")))
+    second = queries.join(reached, "vec_id", "left").select(
+        place[0], F.explode(F.sequence(F.lit(0), F.lit(int(n_shards) - 1))).alias("shard"), F.lit(True).alias("is_query"), "vec_id", "vector", "least")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (searched(second).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

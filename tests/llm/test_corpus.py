@@ -166,13 +166,15 @@ def test_components_of_a_chain(spark):
     assert {row.node: row.component for row in components(links).collect()} == {**dict.fromkeys(range(21), 0), 40: 40, 50: 40}
 
 
-def test_top_k_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("scale", [1, 2**18])
+def test_top_k_equals_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(ball_tree, "SHARD", 90)
     pick = np.random.default_rng(3)
-    vectors = {i: pick.normal(size=6).round(1 if i % 2 else 3).tolist() for i in range(600)}
+    vectors = {i: (scale * pick.normal(size=6).round(1 if i % 2 else 3)).tolist() for i in range(600)}
     odd = [(700, None), (800, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (900, [float("nan")] * 6), (None, [1.0] * 6), (0, vectors[0])]
     got = ball_tree.top_by_inner_product(spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<double>")).collect()
     whole = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in vectors.items()}
+    assert (max(int(v @ v) for v in whole.values()) > 2**53) == (scale > 1)
     expected = {(q, rank, i, -s) for q in range(0, 600, 100)
                 for rank, (s, i) in enumerate(sorted((-int(whole[q] @ w), i) for i, w in whole.items() if i != q)[:10], 1)}
     assert {tuple(row) for row in got} == expected and len(got) == 60
