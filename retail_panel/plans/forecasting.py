@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_panel.functions.sizing import bounded_broadcast
-from retail_panel.operators import (diagnostics, drivers, features, forecast, reconcile, regression, series,
-                                    statistical)
+from retail_panel.operators import (diagnostics, drivers, features, forecast, level_periods, ranges, reconcile, regression,
+                                    series, statistical)
+from retail_panel.plans.loading import train_restatement_merge
 from retail_panel.plans.output import materialize, python_parallelism, save_version, source_tag, table_dir
 from retail_panel.session import ship_package
 from retail_panel.sources.tables import Tables
@@ -32,6 +33,12 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_version(rows, table_dir(spark, f"forecast_features/{source_tag(data_dir)}"))
 
 
+def sales_level_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged sales history of every store and family, split where its level shifted lastingly."""
+    ship_package(spark)
+    return level_periods.sales_level_periods(train_restatement_merge(spark, data_dir))
+
+
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.autocorrelation(series.impute_series(_grid(Tables(spark, data_dir))))
 
@@ -233,6 +240,12 @@ def sales_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_version(answers, table_dir(spark, f"sales_submission/{source_tag(data_dir)}"), "csv", header=True)
 
 
+def sales_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A low, middle and high sales figure for every forecast request."""
+    t = Tables(spark, data_dir)
+    return ranges.sales_forecast_ranges(t.train, t.forecast_requests)
+
+
 #: Days held out when backtesting the request forecaster.
 HOLDOUT_DAYS = 16
 

@@ -13,6 +13,7 @@ from retail_panel.operators import holidays as hol
 from retail_panel.operators.enrich import WIDE_COLUMNS
 from retail_panel.plans.enrichment import build_wide_table, clean_wide_table as _clean_wide
 from retail_panel.plans.output import materialize, save_version, source_tag, table_dir
+from retail_panel.session import ship_package
 from retail_panel.sources.tables import TABLE_NAMES, Tables
 
 # --- holiday calendar -------------------------------------------------------
@@ -216,6 +217,14 @@ def approx_seasonal_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.seasonal_box_stats(_daily(spark, data_dir), approximate=True)
 
 
+def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store numbers, families and holiday places that the table they refer to lacks."""
+    from retail_panel.operators import references
+    ship_package(spark)
+    t = Tables(spark, data_dir)
+    return references.unmatched_references(t.train, t.stores, t.store_transactions, t.forecast_requests, t.holidays_events)
+
+
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lift per store and holiday scope against nearby same weekdays."""
     from retail_panel.operators.holiday_effect import holiday_effect as effect
@@ -239,6 +248,13 @@ def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     return closures.store_closures(t.store_transactions, t.train, t.stores, t.holidays_events)
 
 
+def comparable_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each store, the ten stores whose daily sales move most alike."""
+    from retail_panel.operators import comparable
+    ship_package(spark)
+    return comparable.comparable_stores(_daily(spark, data_dir))
+
+
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, month effect, weekday effect and remainder of outlier-treated daily sales."""
     from retail_panel.operators import seasonal

@@ -36,7 +36,8 @@ JOBS = {
         "oil_sales_correlation", "numeric_downcast", "store_daily_totals", "year_slice", "daily_grid",
         "impute_series", "backtest_folds", "seasonal_box_stats", "treat_outliers", "store_activity",
         "store_family_trailing_averages", "baseline_forecasts", "forecast_errors",
-        "baseline_leaderboard", "store_closures", "seasonal_decomposition"]},
+        "baseline_leaderboard", "store_closures", "seasonal_decomposition", "comparable_stores",
+        "unmatched_references"]},
 }
 
 #: Columns left out of the comparison, per job (none at present).
