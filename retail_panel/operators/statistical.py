@@ -150,7 +150,8 @@ def forecast_group(pdf: pd.DataFrame, horizon: int, models=STAT_MODELS) -> pd.Da
     """Fit every model on one (store, fold) training window and forecast.
 
     ``pdf`` holds ``store_nbr, fold, date, value, cutoff`` for the training
-    days; the test days are ``cutoff + 1 .. cutoff + horizon``.
+    days; the test days are ``cutoff + 1 .. cutoff + horizon``.  A model that
+    cannot be fitted has null forecasts, so it stays visible and ranks last.
     """
     empty = pd.DataFrame({"store_nbr": pd.Series(dtype="int64"), "fold": pd.Series(dtype="int32"),
                           "model": pd.Series(dtype="object"), "date": pd.Series(dtype="object"),
@@ -168,12 +169,10 @@ def forecast_group(pdf: pd.DataFrame, horizon: int, models=STAT_MODELS) -> pd.Da
         try:
             f = np.asarray(FITTERS[name](y, horizon), dtype=float)
         except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-            continue
-        f = np.where(np.isfinite(f), np.clip(f, 0.0, None), np.nan)
-        if np.isnan(f).any():
-            continue
+            f = np.full(horizon, np.nan)
+        f = np.clip(f, 0.0, None) if np.isfinite(f).all() else np.full(horizon, np.nan)
         frames.append(pd.DataFrame({
             "store_nbr": int(pdf["store_nbr"].iloc[0]), "fold": int(pdf["fold"].iloc[0]),
             "model": name, "date": dates, "h": np.arange(1, horizon + 1, dtype="int32"),
             "forecast": f}))
-    return pd.concat(frames, ignore_index=True) if frames else empty
+    return pd.concat(frames, ignore_index=True)

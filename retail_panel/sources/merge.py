@@ -52,6 +52,11 @@ def committed_batches(spark: SparkSession, target: str) -> set[int]:
     return {mark["batch"] for mark in _progress(spark, target)}
 
 
+def _latest_by_range(marks: list) -> dict[tuple[int, int], int]:
+    """The last batch of each id range; earlier ones held lines that have changed since."""
+    return {(m["id_from"], m["id_to"]): m["batch"] for m in sorted(marks, key=lambda m: m["batch"])}
+
+
 def _count_up_to(sorted_values: list[int], value: Column) -> Column:
     """How many of the sorted values are at most ``value``, by halving steps."""
     values = F.array(*map(F.lit, sorted_values)).cast("array<long>")
@@ -126,9 +131,9 @@ def merge_in_batches(spark: SparkSession, source: DataFrame, target: str,
                                F.lit(end).cast("long").alias("id_to"), F.lit(n_lines).cast("long").alias("n_lines"),
                                F.lit(digest).cast("string").alias("digest"))
          .write.mode("overwrite").parquet(f"{target}/_progress/b={b}"))
-    done = committed_batches(spark, target)
-    snaps = [s for s in _snapshots(spark, target) if s in done]
-    if len([b for b in done if b > (snaps[-1] if snaps else -1)]) > compact_after:
+    marks = _progress(spark, target)
+    through = _valid_snapshot(spark, target, marks)
+    if sum(batch > through for batch in _latest_by_range(marks).values()) > compact_after:
         return compact(spark, target)
     return current_table(spark, target)
 
@@ -137,12 +142,23 @@ def _snapshots(spark: SparkSession, target: str) -> list[int]:
     return sorted({mark["through_batch"] for mark in _marks(spark, f"{target}/_snapshots", "through_batch int")})
 
 
+def _valid_snapshot(spark: SparkSession, target: str, marks: list) -> int:
+    """The last batch in the latest snapshot that holds no range merged again since; -1 without one."""
+    live = set(_latest_by_range(marks).values())
+    done = {m["batch"] for m in marks}
+    return max((through for through in _snapshots(spark, target) if through in done and live.issuperset(
+        _latest_by_range([m for m in marks if m["batch"] <= through]).values())), default=-1)
+
+
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """Newest row per key across the latest snapshot and later batches."""
-    done = committed_batches(spark, target)
-    snaps = [s for s in _snapshots(spark, target) if s in done]
-    through = snaps[-1] if snaps else -1
-    paths = [f"{target}/batches/batch={b}" for b in sorted(done) if b > through]
+    """Newest row per key across the latest snapshot and later batches.
+
+    Batches whose range was merged again do not count, so a line that changed
+    or lost its sales leaves the table.
+    """
+    marks = _progress(spark, target)
+    through = _valid_snapshot(spark, target, marks)
+    paths = [f"{target}/batches/batch={b}" for b in sorted(_latest_by_range(marks).values()) if b > through]
     if through >= 0:
         paths.append(f"{target}/snapshots/through={through}")
     if not paths:
@@ -156,10 +172,10 @@ def compact(spark: SparkSession, target: str) -> DataFrame:
     The snapshot is written first and recorded afterwards, so a stop in
     between leaves the previous state in force; compacting again redoes it.
     """
-    done = committed_batches(spark, target)
-    if not done:
+    marks = _progress(spark, target)
+    through = max((mark["batch"] for mark in marks), default=-1)
+    if through == _valid_snapshot(spark, target, marks):  # nothing merged since, or nothing at all
         return current_table(spark, target)
-    through = max(done)
     path = f"{target}/snapshots/through={through}"
     current_table(spark, target).write.mode("overwrite").parquet(path)
     (spark.range(1).select(F.lit(through).alias("through_batch"))

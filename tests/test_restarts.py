@@ -161,6 +161,23 @@ def test_merge_compacts_when_batches_pile_up(spark):
     assert_same_rows(spark_rows(out), want)
 
 
+def test_merge_drops_a_line_that_lost_its_sales(spark):
+    lines = _lines(spark)
+    withdrawn = lines.withColumn("sales", F.when(F.col("id") != 6, F.col("sales")))
+    for compacted in (False, True):
+        target = tempfile.mkdtemp(prefix="rp-merge-")
+        merge.merge_in_batches(spark, lines, target, n_batches=3)
+        if compacted:
+            merge.compact(spark, target)
+        # The older line of the same day, store and family counts again.
+        found = {r.id for r in merge.merge_in_batches(spark, withdrawn, target, n_batches=3).collect()}
+        assert found == {1, 2, 3, 5, 7}
+        for _ in range(2):
+            assert {r.id for r in merge.compact(spark, target).collect()} == found
+        back = merge.merge_in_batches(spark, lines, target, n_batches=3)
+        assert {r.id for r in back.collect()} == {2, 3, 5, 6, 7}
+
+
 def test_streams_read_a_folder_of_files(spark, small_dir, tmp_path):
     import os
 

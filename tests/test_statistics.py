@@ -132,3 +132,12 @@ def test_models_on_known_series():
     gaps = _group(np.where(np.arange(60) % 3 == 0, np.nan, 5.0))
     assert len(statistical.forecast_group(gaps, 7)) == 7 * len(statistical.STAT_MODELS)
     assert statistical.forecast_group(_group(np.full(10, np.nan)), 7).empty
+
+
+def test_a_model_that_fails_keeps_its_rows(monkeypatch):
+    def fails(y, horizon):
+        raise ValueError("made up for the test")
+    monkeypatch.setitem(statistical.FITTERS, "holt", fails)
+    monkeypatch.setitem(statistical.FITTERS, "theta", lambda y, horizon: [np.inf] * horizon)
+    found = statistical.forecast_group(_group(np.arange(100, dtype=float)), 7).groupby("model")["forecast"].count()
+    assert found.to_dict() == {name: 0 if name in ("holt", "theta") else 7 for name in statistical.STAT_MODELS}
