@@ -139,6 +139,17 @@ def test_repeats_equal_brute_force(spark):
     assert sorted(got) == sorted(expected)
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    pick, held = random.Random(6), []
+    text, other = ("".join(pick.choices("abcdefgh", k=300)) for _ in range(2))
+    monkeypatch.setattr(repeats, "materialize", lambda df, name: held.append(df.cache()) or held[-1])
+    table = documents(spark, [*[text] * 200, text[:150] + other, other[:30]])
+    removed = {row.n_bytes: row.n_removed for row in repeats.remove_repeats(table, 40).collect()}
+    assert removed == {300: 300, 450: 150, 30: 0, 0: 0}
+    rows = held[0].collect()
+    assert len(rows) == 2 and all(len(b"".join(row.copied)) <= 16 * 300 for row in rows)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = random_texts(400)
     got = {row.doc_id: (row.n_shingles, row.component_id) for row in jaccard_join.near_duplicates(documents(spark, texts)).collect()}
