@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from retail_panel.operators import rolling
+from retail_panel.operators import features, rolling
 from retail_panel.sources.tables import Tables
 
 
@@ -26,3 +26,9 @@ def test_trailing_means_use_running_totals(spark):
         for row in means.collect():
             week = [v for day, v in series.items() if v is not None and row.date - dt.timedelta(days=7) <= day < row.date]
             assert row.weekly_avg == (sum(week) / len(week) if week else None)
+
+
+def test_features_use_running_totals(spark, small_dir):
+    t = Tables(spark, small_dir)
+    plan = physical_plan(features._past_sales(features.series_days(t.train, t.forecast_requests), 28))
+    assert "Window" not in plan and "Generate" not in plan
