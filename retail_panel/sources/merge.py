@@ -29,9 +29,12 @@ COLUMNS = [f.name for f in TRAIN.fields]
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    """Highest-id row per key; copies of one id count once."""
-    return (rows.groupBy(*KEY).agg(F.max_by(F.struct(*COLUMNS), F.col("id")).alias("_r"))
-            .select("_r.*"))
+    """Highest-id row per key; copies of one id count once.
+
+    Few lines share a key, so they are dealt by key as they are, each value once.
+    """
+    line = F.max(F.struct("id", "sales", "onpromotion")).alias("_line")
+    return rows.repartition(*KEY).groupBy(*KEY).agg(line).select("*", "_line.*").select(*COLUMNS)
 
 
 def _marks(spark: SparkSession, path: str, schema: str) -> list:

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from retail_panel.operators import features, rolling
+from retail_panel.sources import merge
 from retail_panel.sources.tables import Tables
 
 
@@ -32,3 +33,8 @@ def test_features_use_running_totals(spark, small_dir):
     t = Tables(spark, small_dir)
     plan = physical_plan(features._past_sales(features.series_days(t.train, t.forecast_requests), 28))
     assert "Window" not in plan and "Generate" not in plan
+
+
+def test_merge_deals_lines_before_it_compares_them(spark, small_dir):
+    plan = physical_plan(merge._winners(Tables(spark, small_dir).train))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
