@@ -6,6 +6,8 @@ hundred weeks), which is split at the lowest cost in one pass from its end.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -54,15 +56,15 @@ def _period_lengths(series: pd.Series) -> pd.Series:
     return series.map(period_lengths)
 
 
-def sales_level_periods(history: DataFrame) -> DataFrame:
+def sales_level_periods(history: DataFrame, last: dt.date | None = None) -> DataFrame:
     """One row per store, family and period of a steady sales level.
 
     ``history`` has one line per store, family and day.  Weeks count back from its
-    latest date; weeks without sales figures are skipped.  ``level`` is the mean of
+    latest date, which is looked up unless given as ``last``; weeks without sales figures are skipped.  ``level`` is the mean of
     ``ln(1 + mean daily sales)`` over the period's weeks.
     """
     lines = history.filter(F.col("sales").isNotNull())
-    last = F.lit(lines.agg(F.max("date")).first()[0]).cast("date")
+    last = F.lit(last or lines.agg(F.max("date")).first()[0]).cast("date")
     week_end = F.date_sub(last, F.floor(F.datediff(last, "date") / 7).cast("int") * 7)
     mean = F.sum("sales").cast("double") / F.count("sales")
     weeks = (lines.groupBy("store_nbr", "family", week_end.alias("week_end"))

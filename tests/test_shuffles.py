@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from retail_panel.operators import features, rolling
+from retail_panel.operators import features, level_periods, rolling
 from retail_panel.sources import merge
 from retail_panel.sources.tables import Tables
 
@@ -38,3 +38,16 @@ def test_features_use_running_totals(spark, small_dir):
 def test_merge_deals_lines_before_it_compares_them(spark, small_dir):
     plan = physical_plan(merge._winners(Tables(spark, small_dir).train))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_level_periods_read_the_history_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    line = spark.createDataFrame([(1, "BOOKS", dt.date(2017, 1, 2), 3.0)], "store_nbr long, family string, date date, sales double")
+    history = line.coalesce(1).mapInPandas(counted, line.schema)
+    rows = level_periods.sales_level_periods(history, dt.date(2017, 1, 2)).collect()
+    assert len(rows) == 1 and reads.value == 1
