@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from retail_panel.operators import features, level_periods, rolling
+from retail_panel.operators import enrich, features, level_periods, rolling
 from retail_panel.sources import merge
 from retail_panel.sources.tables import Tables
 
@@ -51,3 +51,10 @@ def test_level_periods_read_the_history_once(spark):
     history = line.coalesce(1).mapInPandas(counted, line.schema)
     rows = level_periods.sales_level_periods(history, dt.date(2017, 1, 2)).collect()
     assert len(rows) == 1 and reads.value == 1
+
+
+def test_lines_are_short_when_they_are_shuffled_for_transactions(spark, small_dir):
+    t = Tables(spark, small_dir)
+    wide = enrich.wide_table(t.train, t.stores, t.holidays_events, t.oil_prices, t.store_transactions, broadcast_rows=100, streaming=True)
+    joins = [line for line in wide._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert "date#" in joins[-1] and "store_nbr#" in joins[-1]
