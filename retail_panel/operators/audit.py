@@ -33,7 +33,9 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         # One shuffle: group by every column (nulls group together), then the
         # group sizes give the row count and the groups the distinct rows.
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # Nearly all rows differ, so counting them before the shuffle would
+        # only hold a whole split in memory.
+        groups = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct_rows")).select(

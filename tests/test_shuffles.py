@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from retail_panel.operators import enrich, features, level_periods, rolling
+from retail_panel.operators import audit, enrich, features, level_periods, rolling
 from retail_panel.sources import merge
 from retail_panel.sources.tables import Tables
 
@@ -58,3 +58,8 @@ def test_lines_are_short_when_they_are_shuffled_for_transactions(spark, small_di
     wide = enrich.wide_table(t.train, t.stores, t.holidays_events, t.oil_prices, t.store_transactions, broadcast_rows=100, streaming=True)
     joins = [line for line in wide._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
     assert "date#" in joins[-1] and "store_nbr#" in joins[-1]
+
+
+def test_table_shapes_hold_no_split_in_memory(spark, small_dir):
+    plan = physical_plan(audit.table_shapes({"train": Tables(spark, small_dir).train}))
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
