@@ -31,10 +31,11 @@ COLUMNS = [f.name for f in TRAIN.fields]
 def _winners(rows: DataFrame) -> DataFrame:
     """Highest-id row per key; copies of one id count once.
 
-    Few lines share a key, so they are dealt by key as they are, each value once.
+    Few lines share a key, so they are dealt as they are, each value once.  Lines of
+    a store and family stay together, so that jobs on whole series need no further shuffle.
     """
     line = F.max(F.struct("id", "sales", "onpromotion")).alias("_line")
-    return rows.repartition(*KEY).groupBy(*KEY).agg(line).select("*", "_line.*").select(*COLUMNS)
+    return rows.repartition("store_nbr", "family").groupBy(*KEY).agg(line).select("*", "_line.*").select(*COLUMNS)
 
 
 def _marks(spark: SparkSession, path: str, schema: str) -> list:

@@ -53,6 +53,11 @@ def test_level_periods_read_the_history_once(spark):
     assert len(rows) == 1 and reads.value == 1
 
 
+def test_weeks_of_merged_series_need_no_further_shuffle(spark, small_dir):
+    history = merge._winners(Tables(spark, small_dir).train)
+    assert physical_plan(level_periods.sales_level_periods(history, dt.date(2017, 8, 15))).count("Exchange") == 1
+
+
 def test_lines_are_short_when_they_are_shuffled_for_transactions(spark, small_dir):
     t = Tables(spark, small_dir)
     wide = enrich.wide_table(t.train, t.stores, t.holidays_events, t.oil_prices, t.store_transactions, broadcast_rows=100, streaming=True)
