@@ -224,6 +224,15 @@ def test_toxicity_reads_signs_gaps_and_repeats_both_ways(spark):
     assert [text for i, text in enumerate([*toxic, *clean]) if predicted[1000 + i]] == toxic
 
 
+def test_restored_words_carry_the_toxicity_score():
+    # Mild insults in deliberately distorted spelling; made up for the test.
+    features = toxicity.Features({"loser ": 1.0})
+    evidence = toxicity.Evidence(features, toxicity.Restorer({"closer": 50, "loser": 50, "a": 50}, np.ones(28**3)))
+    assert features.strongest("c l o s e r") == 1  # one reading ends a word after the c
+    assert evidence["c l o s e r"] == evidence["c.l0ser"] == 0
+    assert evidence["l o s e r"] == evidence["a l o s e r"] == evidence["looo$er"] == 1
+
+
 def test_long_disguised_words_are_read_to_their_end():
     # Mild insults in deliberately distorted spelling; made up for the test.
     speller = toxicity.Speller(np.ones(28**3, np.int64))
