@@ -15,4 +15,4 @@ Subpackages:
 * ``streaming`` -- Structured Streaming variants of the enrichment and totals.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"

@@ -8,8 +8,9 @@
   that batch's own folder, replacing any earlier attempt of the same
   batch, so a replayed batch cannot count twice.  The totals table is the
   newest row per key over the batch folders.
-* Validation splits lines into a de-duplicated valid stream (state keeps
-  the ids seen) and a quarantine stream, each with its own file sink.
+* Validation splits lines into a valid stream, from which each batch writes
+  the ids that no earlier batch has written to a folder of its own, and a
+  quarantine stream with a file sink.
 """
 
 from __future__ import annotations
@@ -91,17 +92,37 @@ def city_sales_stream(lines: DataFrame, stores: DataFrame, sink: str, checkpoint
     return latest_per_key(lines.sparkSession, sink, ["city", "date"], ["city", "date", "sales"])
 
 
+def _new_lines_writer(sink: str):
+    """Write each batch's lines whose id neither an earlier batch nor the batch itself has passed already."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        new = batch.dropDuplicates(["id"])
+        if epoch_id > 0:
+            # Ids grow over time, so their range spares most of the earlier files.
+            low, high = batch.agg(F.min("id"), F.max("id")).first()
+            passed = (batch.sparkSession.read.parquet(sink)
+                      .filter((F.col("epoch") < epoch_id) & F.col("id").between(low, high)).select("id"))
+            new = new.join(passed, "id", "left_anti").select(*batch.columns)
+        new.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+    return write
+
+
 def validate_stream(lines: DataFrame, sink: str, quarantine: str, checkpoint: str) -> DataFrame:
-    """Pass each valid line once (by id); send lines with a null to quarantine."""
+    """Pass each valid line once (by id); send lines with a null to quarantine.
+
+    The table of passed lines itself says which ids were seen, so memory does
+    not grow with it.
+    """
+    spark = lines.sparkSession
     complete = F.lit(True)
     for c in lines.columns:
         complete = complete & F.col(c).isNotNull()
-    valid = lines.filter(complete).dropDuplicates(["id"])
-    invalid = lines.filter(~complete)
-    q_valid = (valid.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/valid")
-               .outputMode("append").trigger(availableNow=True).start(sink))
-    q_bad = (invalid.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
+    # Batches count from 0; the empty one before them makes the table readable when no file has come yet.
+    (spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in TRAIN])
+     .write.mode("ignore").parquet(f"{sink}/epoch=-1"))
+    q_valid = (lines.filter(complete).writeStream.option("checkpointLocation", f"{checkpoint}/valid")
+               .foreachBatch(_new_lines_writer(sink)).trigger(availableNow=True).start())
+    q_bad = (lines.filter(~complete).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
              .outputMode("append").trigger(availableNow=True).start(quarantine))
     _run(q_valid)
     _run(q_bad)
-    return lines.sparkSession.read.schema(TRAIN).parquet(sink)
+    return spark.read.schema(TRAIN).parquet(sink).select(*TRAIN.names)

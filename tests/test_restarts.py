@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -86,6 +87,18 @@ def test_streams_are_split_and_restart_invariant(spark):
     assert valid3.count() == valid.count()
 
 
+def test_validation_keeps_no_ids_in_memory(spark):
+    # Made-up lines: ids 2 and 3 come again in later files, in and out of the order of ids.
+    src, out = tempfile.mkdtemp(prefix="rp-ids-"), tempfile.mkdtemp(prefix="rp-valid-")
+    for ids in ([3, 5], [2, 3, 2, 9], [1, 2, 5]):
+        rows = [(i, D(2016, 1, i), 1, "A", Decimal(i), 0) for i in ids]
+        spark.createDataFrame(rows, TRAIN).coalesce(1).write.mode("append").parquet(src)
+    lines = jobs.read_sales_stream(spark, src, files_per_batch=1)
+    valid = jobs.validate_stream(lines, f"{out}/valid", f"{out}/quarantine", f"{out}/ck")
+    assert sorted(row["id"] for row in valid.collect()) == [1, 2, 3, 5, 9]
+    assert len(os.listdir(f"{out}/ck/valid/commits")) >= 3 and not os.path.exists(f"{out}/ck/valid/state")
+
+
 def test_merge_independent_of_batches_and_restarts(spark):
     data = _lines(spark)
     results = []
