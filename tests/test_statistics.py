@@ -141,3 +141,17 @@ def test_a_model_that_fails_keeps_its_rows(monkeypatch):
     monkeypatch.setitem(statistical.FITTERS, "theta", lambda y, horizon: [np.inf] * horizon)
     found = statistical.forecast_group(_group(np.arange(100, dtype=float)), 7).groupby("model")["forecast"].count()
     assert found.to_dict() == {name: 0 if name in ("holt", "theta") else 7 for name in statistical.STAT_MODELS}
+
+
+def test_series_are_smoothed_together_as_if_alone(monkeypatch):
+    # Made-up series of different lengths, with gaps, and one without a value.
+    pick = np.random.default_rng(3)
+    series = [np.where(pick.random(n) < 0.1, np.nan, pick.gamma(2, 50, n)) for n in (90, 1, 13, 14, 200, 90, 29)]
+    series[1][0] = 4.0
+    alone = [statistical.forecast_series([y], [h])[0] for h, y in enumerate(series, 5)]
+    calls, smoothed = [], statistical.smoothed
+    monkeypatch.setattr(statistical, "smoothed", lambda ys: calls.append(len(ys)) or smoothed(ys))
+    *together, nothing = statistical.forecast_series([*series, np.full(9, np.nan)], [*range(5, 12), 5])
+    assert calls == [7] and nothing is None
+    for one, other in zip(alone, together, strict=True):
+        np.testing.assert_array_equal(one, other)
