@@ -19,7 +19,6 @@ rows however many series there are.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -126,11 +125,7 @@ def fit_and_forecast(features: DataFrame, windows: DataFrame, model_name: str =
         train = assembler.transform(rows.filter((F.col("date") <= F.col("cutoff"))
                                                 & F.col("label").isNotNull()))
         test = assembler.transform(rows.filter(F.col("date").between(F.col("test_start"), F.col("test_end"))))
-        # MLlib passes over the training rows more than once (summary, then
-        # the fit itself); keep the assembled rows for the length of the fit.
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
         model = estimator(model_name, reg_param).fit(train)
-        train.unpersist()
         pred = model.transform(test)
         outputs.append(pred.select(
             "store_nbr", F.col("fold").cast("int").alias("fold"), F.lit(model_name).alias("model"), "date",
