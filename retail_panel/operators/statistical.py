@@ -121,18 +121,24 @@ def smoothed(ys: list[np.ndarray]) -> list[Smoothed]:
     return [Smoothed(*states) for _, *states in sorted(found, key=lambda one: one[0])]
 
 
-def fit_ses(s: Smoothed, horizon: int) -> np.ndarray:
-    return np.full(horizon, s.ses[0])
+def _states(series: Smoothed | np.ndarray) -> Smoothed:
+    """A series given as plain values is smoothed by itself."""
+    return series if isinstance(series, Smoothed) else smoothed([series])[0]
 
 
-def fit_holt(s: Smoothed, horizon: int) -> np.ndarray:
+def fit_ses(series: Smoothed | np.ndarray, horizon: int) -> np.ndarray:
+    return np.full(horizon, _states(series).ses[0])
+
+
+def fit_holt(series: Smoothed | np.ndarray, horizon: int) -> np.ndarray:
     """Damped additive trend."""
-    level, trend = s.holt
+    level, trend = _states(series).holt
     return level + np.cumsum(PHI ** np.arange(1, horizon + 1)) * trend
 
 
-def fit_holt_winters(s: Smoothed, horizon: int) -> np.ndarray:
+def fit_holt_winters(series: Smoothed | np.ndarray, horizon: int) -> np.ndarray:
     """Additive trend and weekly season; a series under two weeks has the trend only."""
+    s = _states(series)
     if s.holt_winters is None:
         return fit_holt(s, horizon)
     level, trend, season = s.holt_winters
@@ -140,8 +146,8 @@ def fit_holt_winters(s: Smoothed, horizon: int) -> np.ndarray:
     return level + h * trend + season[(h - 1) % SEASON]
 
 
-def fit_theta(s: Smoothed, horizon: int) -> np.ndarray:
-    y, (level, alpha) = s.y, s.ses
+def fit_theta(series: Smoothed | np.ndarray, horizon: int) -> np.ndarray:
+    y, (level, alpha), *_ = _states(series)
     n = len(y)
     t = np.arange(n, dtype=float)
     slope = np.polyfit(t, y, 1)[0] if n > 1 else 0.0
@@ -149,11 +155,12 @@ def fit_theta(s: Smoothed, horizon: int) -> np.ndarray:
     return level + 0.5 * slope * (h - 1 + (1 - (1 - alpha) ** n) / alpha)
 
 
-def fit_croston(s: Smoothed, horizon: int, alpha: float = 0.1) -> np.ndarray:
-    nz = np.flatnonzero(s.y > 0).tolist()
+def fit_croston(series: Smoothed | np.ndarray, horizon: int, alpha: float = 0.1) -> np.ndarray:
+    y = _states(series).y
+    nz = np.flatnonzero(y > 0).tolist()
     if len(nz) == 0:
         return np.zeros(horizon)
-    y = s.y.tolist()
+    y = y.tolist()
     size, interval, last = y[nz[0]], float(nz[0] + 1), nz[0]
     for i in nz[1:]:
         size += alpha * (y[i] - size)
@@ -162,11 +169,12 @@ def fit_croston(s: Smoothed, horizon: int, alpha: float = 0.1) -> np.ndarray:
     return np.full(horizon, size / max(interval, 1.0))
 
 
-def fit_ar7(s: Smoothed, horizon: int, p: int = 7) -> np.ndarray:
-    z = np.log1p(np.clip(s.y, 0, None))
+def fit_ar7(series: Smoothed | np.ndarray, horizon: int, p: int = 7) -> np.ndarray:
+    y = _states(series).y
+    z = np.log1p(np.clip(y, 0, None))
     n = len(z)
     if n < 4 * p:
-        return np.full(horizon, s.y[-1])
+        return np.full(horizon, y[-1])
     rows = np.lib.stride_tricks.sliding_window_view(z[:-1], p)[:, ::-1]
     design = np.column_stack([np.ones(len(rows)), rows])
     coef, *_ = np.linalg.lstsq(design, z[p:], rcond=None)
