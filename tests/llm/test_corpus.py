@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from retail_panel.llm import ball_tree, byte_bpe, chat, jaccard_join, line_spread, mixing, quality, repeats, token_counts, toxicity
+from retail_panel.llm import ball_tree, byte_bpe, chat, jaccard_join, line_spread, mixing, quality, queries, repeats, token_counts, toxicity
 from retail_panel.llm.components import components
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -150,6 +150,16 @@ def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
     assert len(rows) == 2 and all(len(b"".join(row.copied)) <= 16 * 300 for row in rows)
 
 
+def test_text_without_repeats_is_returned(spark, tmp_path):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    texts = ["first " + passage + " end", "other: " + passage + "!", "only here é", None, "é" + passage[::-1], "ĩ" + passage[::-1]]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.documents_without_repeats(spark, str(tmp_path)).where("doc_id > 0").collect()
+    # The last two characters differ in their first byte only; the second one goes with the passage.
+    assert {row.doc_id: row.text for row in rows} == {1: "other:!", 2: "only here é", 3: "", 4: "\ufffd", 5: "\ufffd"}
+    assert all(row.kept_sha256 == hashlib.sha256(row.text.encode()).hexdigest() for row in rows if row.doc_id < 4)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = random_texts(400)
     got = {row.doc_id: (row.n_shingles, row.component_id) for row in jaccard_join.near_duplicates(documents(spark, texts)).collect()}
