sales_level_periods: split each series into periods once

Symptom: sales_level_periods ran its Python function that splits a series into periods twice for every series.
Evidence: The plan had two ArrowEvalPython nodes. posexplode makes Spark filter out empty lists first, and that filter called the function a second time.
Fix: Use posexplode_outer, which needs no such filter. Every series has at least one period, so the rows stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2697 -> 2111 s, shuffle 4.57 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.49 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 15968 -> 10102 s, shuffle 28.70 -> 28.71 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 15.16 GB, longest task 77 -> 46 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2965 -> 1922 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.35 GB, longest task 79 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -73,7 +73,8 @@ def sales_level_periods(history: DataFrame, last: dt.date | None = None) -> Data
               .agg(F.sort_array(F.collect_list(F.struct("week_end", "value"))).alias("weeks"))
               .withColumn("lengths", _period_lengths("weeks.value")))
     before = F.aggregate(F.slice("lengths", 1, F.col("place")), F.lit(0), lambda total, length: total + length)
-    return (series.select("*", F.posexplode("lengths").alias("place", "length"))
+    # Every series has a period. A plain posexplode would first filter out empty lists, and split each series twice for it.
+    return (series.select("*", F.posexplode_outer("lengths").alias("place", "length"))
             .withColumn("part", F.slice("weeks", before + 1, F.col("length")))
             .select("store_nbr", "family", (F.col("place") + 1).alias("period"),
                     F.date_sub(F.element_at("part", 1)["week_end"], 6).alias("start_date"),

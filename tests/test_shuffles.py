@@ -58,6 +58,11 @@ def test_weeks_of_merged_series_need_no_further_shuffle(spark, small_dir):
     assert physical_plan(level_periods.sales_level_periods(history, dt.date(2017, 8, 15))).count("Exchange") == 1
 
 
+def test_each_series_is_split_into_periods_once(spark, small_dir):
+    plan = physical_plan(level_periods.sales_level_periods(Tables(spark, small_dir).train, dt.date(2017, 8, 15)))
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_lines_are_short_when_they_are_shuffled_for_transactions(spark, small_dir):
     t = Tables(spark, small_dir)
     wide = enrich.wide_table(t.train, t.stores, t.holidays_events, t.oil_prices, t.store_transactions, broadcast_rows=100, streaming=True)
