sales_level_periods: merge new lines without an extra pass over them

Symptom: Before it merged anything, sales_level_periods read the sales lines in full twice, once to plan the batches and once to take the size and digest of each batch.
Evidence: Over 10.7 million lines the query read 54,783,932 rows. Two stages scanned every column of all lines and returned a few rows each.
Fix: The restatement merge, which this query and train_restatement_merge share, now takes size and digest while it writes a batch. A first merge plans its batches from the ids alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2697 -> 2111 s, shuffle 4.57 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.49 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 15968 -> 10102 s, shuffle 28.70 -> 28.71 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 15.16 GB, longest task 77 -> 46 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2965 -> 1922 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.35 GB, longest task 79 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -19,7 +19,7 @@ once it is completely written.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retail_panel.sources.tables import TRAIN
@@ -28,14 +28,24 @@ KEY = ["date", "store_nbr", "family"]
 COLUMNS = [f.name for f in TRAIN.fields]
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """Highest-id row per key; copies of one id count once.
+def _size_and_digest() -> list[Column]:
+    """Aggregates that tell whether a range still has the same lines."""
+    return [F.count(F.lit(1)).alias("n_lines"), F.sum(F.xxhash64(*COLUMNS).cast("decimal(38,0)")).cast("string").alias("digest")]
+
+
+def _winners(rows: DataFrame, totals: Observation | None = None) -> DataFrame:
+    """Highest-id row per key among the rows with sales; copies of one id count once.
 
     Few lines share a key, so they are dealt as they are, each value once.  Lines of
     a store and family stay together, so that jobs on whole series need no further shuffle.
+    ``totals`` takes the size and digest of all ``rows`` once the result is written.  It counts
+    after the shuffle, where Spark adds up each task once even if it has to repeat some.
     """
     line = F.max(F.struct("id", "sales", "onpromotion")).alias("_line")
-    return rows.repartition("store_nbr", "family").groupBy(*KEY).agg(line).select("*", "_line.*").select(*COLUMNS)
+    dealt = rows.repartition("store_nbr", "family")
+    if totals:
+        dealt = dealt.observe(totals, *_size_and_digest())
+    return dealt.filter(F.col("sales").isNotNull()).groupBy(*KEY).agg(line).select("*", "_line.*").select(*COLUMNS)
 
 
 def _marks(spark: SparkSession, path: str, schema: str) -> list:
@@ -72,14 +82,15 @@ def _range_totals(source: DataFrame, ranges: list[tuple[int, int]]) -> list:
     """Count, digest and id bounds of the lines in each of the sorted ``ranges`` and in the gaps between.
 
     ``place`` is the number of ranges that start at or before the lines; ``inside`` tells
-    whether they lie in the last of these or in the gap after it.
+    whether they lie in the last of these or in the gap after it.  Without ranges there is
+    nothing to compare a digest with, and only the ids are read.
     """
     ends = F.array(*[F.lit(r[1]) for r in ranges]).cast("array<long>")
     placed = source.withColumn("_place", _count_up_to([r[0] for r in ranges], F.col("id")))
     inside = F.coalesce(F.col("id") < F.get(ends, F.col("_place") - 1), F.lit(False))
+    n_lines, digest = _size_and_digest()
     return (placed.groupBy(F.col("_place").alias("place"), inside.alias("inside"))
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.min("id").alias("lo"), F.max("id").alias("hi"),
-                 F.sum(F.xxhash64(*COLUMNS).cast("decimal(38,0)")).cast("string").alias("digest")).collect())
+            .agg(n_lines, F.min("id").alias("lo"), F.max("id").alias("hi"), *([digest] if ranges else [])).collect())
 
 
 def _open_ranges(source: DataFrame, marks: list, n_batches: int | None, rows_per_batch: int) -> list[tuple[int, int]]:
@@ -124,13 +135,12 @@ def merge_in_batches(spark: SparkSession, source: DataFrame, target: str,
     """
     marks = _progress(spark, target)
     ranges = _open_ranges(source, marks, n_batches, rows_per_batch)[:stop_after]
-    totals = {t["place"] - 1: t for t in _range_totals(source, ranges) if t["inside"]} if ranges else {}
     first = max((mark["batch"] for mark in marks), default=-1) + 1
-    for place, (start, end) in enumerate(ranges):
-        b = first + place
-        rows = source.filter((F.col("id") >= start) & (F.col("id") < end) & F.col("sales").isNotNull())
-        _winners(rows).write.mode("overwrite").parquet(f"{target}/batches/batch={b}")
-        n_lines, digest = (totals[place]["n_lines"], totals[place]["digest"]) if place in totals else (0, None)
+    for b, (start, end) in enumerate(ranges, first):
+        totals = Observation()
+        rows = source.filter((F.col("id") >= start) & (F.col("id") < end))
+        _winners(rows, totals).write.mode("overwrite").parquet(f"{target}/batches/batch={b}")
+        n_lines, digest = totals.get["n_lines"], totals.get["digest"]
         (spark.range(1).select(F.lit(b).alias("batch"), F.lit(start).cast("long").alias("id_from"),
                                F.lit(end).cast("long").alias("id_to"), F.lit(n_lines).cast("long").alias("n_lines"),
                                F.lit(digest).cast("string").alias("digest"))

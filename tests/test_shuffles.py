@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from retail_panel.operators import audit, enrich, features, level_periods, rolling
 from retail_panel.sources import merge
-from retail_panel.sources.tables import Tables
+from retail_panel.sources.tables import TRAIN, Tables
 
 
 def physical_plan(df) -> str:
@@ -40,6 +41,26 @@ def test_merge_deals_lines_before_it_compares_them(spark, small_dir):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_merge_reads_new_lines_twice(spark, tmp_path):
+    """Once for the range of their ids, and once to merge them."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    # Made-up lines; the last one has no sales figure but counts for its range.
+    rows = [(i, dt.date(2017, 1, 2), 1, "BOOKS", Decimal(i) if i < 40 else None, 0) for i in range(1, 41)]
+    lines = spark.createDataFrame(rows, TRAIN).coalesce(1).mapInPandas(counted, TRAIN)
+    merged = merge.merge_in_batches(spark, lines, str(tmp_path), n_batches=1)
+    assert reads.value == 80
+    assert [row.id for row in merged.collect()] == [39]
+    assert [mark["n_lines"] for mark in merge._progress(spark, str(tmp_path))] == [40]
+    merge.merge_in_batches(spark, lines, str(tmp_path), n_batches=1)
+    assert reads.value == 120 and merge.committed_batches(spark, str(tmp_path)) == {0}
+
+
 def test_level_periods_read_the_history_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
