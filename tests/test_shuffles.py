@@ -30,6 +30,19 @@ def test_trailing_means_use_running_totals(spark):
             assert row.weekly_avg == (sum(week) / len(week) if week else None)
 
 
+def test_trailing_means_shuffle_each_column_once(spark):
+    days = [dt.date(2016, 2, 28), dt.date(2016, 2, 29), None]
+    rows = [(store, family, day, sales) for store, family in ((1, "A"), (None, None))
+            for day, sales in zip(days, (Decimal("-0.001"), None, Decimal("9000000000000.125")))]
+    daily = spark.createDataFrame(rows, "store_nbr long, family string, date date, sales decimal(20,3)")
+    means = rolling.with_trailing_means(daily, ["store_nbr", "family"])
+    grouping = physical_plan(means).split("FlatMapGroupsInArrow")[1].split("Exchange")[0]
+    assert "Project" in grouping  # the second copy of the keys is made after the shuffle
+    assert means.schema["sales"].dataType == daily.schema["sales"].dataType
+    assert {tuple(row)[:4] for row in means.collect()} == set(rows)
+    assert {row.weekly_avg for row in means.filter("date = '2016-02-29'").collect()} == {-0.001}
+
+
 def test_features_use_running_totals(spark, small_dir):
     t = Tables(spark, small_dir)
     plan = physical_plan(features._past_sales(features.series_days(t.train, t.forecast_requests), 28))
@@ -41,8 +54,8 @@ def test_merge_deals_lines_before_it_compares_them(spark, small_dir):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
 
 
-def test_merge_reads_new_lines_twice(spark, tmp_path):
-    """Once for the range of their ids, and once to merge them."""
+def counted_lines(spark):
+    """Made-up sales lines, the last one without a sales figure, and a counter of the lines read."""
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -50,12 +63,16 @@ def test_merge_reads_new_lines_twice(spark, tmp_path):
             reads.add(len(batch))
             yield batch
 
-    # Made-up lines; the last one has no sales figure but counts for its range.
-    rows = [(i, dt.date(2017, 1, 2), 1, "BOOKS", Decimal(i) if i < 40 else None, 0) for i in range(1, 41)]
-    lines = spark.createDataFrame(rows, TRAIN).coalesce(1).mapInPandas(counted, TRAIN)
+    rows = [(i, dt.date(2017, 1 + i % 2, 2), 1, "BOOKS", Decimal(i) if i < 40 else None, 0) for i in range(1, 41)]
+    return spark.createDataFrame(rows, TRAIN).coalesce(1).mapInPandas(counted, TRAIN), reads
+
+
+def test_merge_reads_new_lines_twice(spark, tmp_path):
+    """Once for the range of their ids, and once to merge them."""
+    lines, reads = counted_lines(spark)
     merged = merge.merge_in_batches(spark, lines, str(tmp_path), n_batches=1)
     assert reads.value == 80
-    assert [row.id for row in merged.collect()] == [39]
+    assert sorted(row.id for row in merged.collect()) == [38, 39]
     assert [mark["n_lines"] for mark in merge._progress(spark, str(tmp_path))] == [40]
     merge.merge_in_batches(spark, lines, str(tmp_path), n_batches=1)
     assert reads.value == 120 and merge.committed_batches(spark, str(tmp_path)) == {0}
